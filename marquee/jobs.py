@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.catalog import Catalog
-from marquee.plans import cleaning, episodes, people, ratings, regions, titles
+from marquee.plans import cleaning, episodes, people, profiling, quality, ratings, regions, titles
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -89,3 +89,31 @@ akas_by_region_language = catalog_job(regions.akas_by_region_language)
 credits_by_category = catalog_job(people.credits_by_category)
 actor_episode_ranking = catalog_job(episodes.actor_episode_ranking)
 most_voted_per_region = catalog_job(regions.most_voted_per_region)
+
+# Profiles.
+profile_shape = catalog_job(profiling.profile_shape)
+profile_missing = catalog_job(profiling.profile_missing)
+profile_stats = catalog_job(profiling.profile_stats)
+profile_quartiles = catalog_job(profiling.profile_quartiles)
+profile_top_values = catalog_job(profiling.profile_top_values)
+profile_histogram = catalog_job(profiling.profile_histogram)
+profile_density = catalog_job(profiling.profile_density)
+profile_cleaning_impact = catalog_job(profiling.profile_cleaning_impact)
+preview_rows = catalog_job(profiling.preview_titles)
+
+# Data quality.
+validate_catalog_references = catalog_job(quality.validate_catalog_references)
+titles_without_ratings = catalog_job(quality.titles_without_ratings)
+duplicate_person_names = catalog_job(quality.duplicate_person_names)
+
+# Trends, rollups and summaries.
+genre_trend_by_decade = catalog_job(ratings.genre_trend_by_decade)
+rating_rollup_by_type_decade = catalog_job(ratings.rating_rollup_by_type_decade)
+approx_vote_quantiles_by_type = catalog_job(ratings.approx_vote_quantiles_by_type)
+approx_titles_per_region = catalog_job(regions.approx_titles_per_region)
+localized_display_title = catalog_job(regions.localized_display_title)
+series_season_summary = catalog_job(episodes.series_season_summary)
+episode_numbering_gaps = catalog_job(episodes.episode_numbering_gaps)
+top_billed_cast = catalog_job(people.top_billed_cast)
+person_known_for_titles = catalog_job(people.person_known_for_titles)
+director_career_summary = catalog_job(people.director_career_summary)

@@ -204,3 +204,61 @@ def titles_by_director(cat: Catalog, director_name: str = "Tamsin Whitlock") ->
 def credits_by_category(cat: Catalog) -> DataFrame:
     """Credit rows per category (not job); a NULL category is its own group."""
     return cat.principals.groupBy("category").agg(F.count(F.lit(1)).alias("entry_count"))
+
+
+def top_billed_cast(cat: Catalog, top_n: int = 3, categories: tuple[str, ...] = ("actor", "actress", "self")) -> DataFrame:
+    """The first ``top_n`` billed performers of each title, by the numeric value of ``ordering``.
+
+    Exact repeated credit rows count once. ``billing`` is 1..top_n in billing order.
+    """
+    performers = (
+        cat.principals.where(F.col("category").isin(*categories))
+        .select("tconst", "ordering", "nconst", "category", "characters")
+        .distinct()
+        .withColumn("_order", F.col("ordering").try_cast("long"))
+    )
+    order = [F.col("_order").asc_nulls_last(), F.col("ordering").asc(), F.col("nconst").asc()]
+    return top_k_per_group(performers, ["tconst"], order, top_n, "row_number", rank_col="billing").select(
+        "tconst", "billing", "nconst", "category", "characters"
+    )
+
+
+def person_known_for_titles(cat: Catalog) -> DataFrame:
+    """Each person's known-for list resolved to the titles it names; ids naming no title drop out.
+
+    A title listed twice for one person gives one row.
+    """
+    known = cat.people.select(
+        "nconst", "primaryName", F.explode(F.array_distinct(list_items("knownForTitles"))).alias("tconst")
+    )
+    return known.join(cat.titles.select("tconst", "primaryTitle", "startYear"), on="tconst").select(
+        "nconst", "primaryName", "tconst", "primaryTitle", "startYear"
+    )
+
+
+def director_career_summary(cat: Catalog) -> DataFrame:
+    """Per director id: titles directed, first and last start year, rated titles and their exact
+    mean rating, with the director's name (NULL when the id names nobody).
+
+    Each (title, director) counts once even if a crew list repeats the director.
+    """
+    credits = clean_crew(cat.crew).select(
+        "tconst", F.explode(F.array_distinct(list_items("directors"))).alias("director")
+    )
+    titles = clean_titles(cat.titles).select("tconst", "startYear")
+    ratings = cat.ratings.select("tconst", "averageRating", F.lit(1).alias("_rated"))
+    stats = (
+        credits.join(titles, on="tconst").join(ratings, on="tconst", how="left")
+        .groupBy("director")
+        .agg(
+            F.count(F.lit(1)).alias("titles"),
+            F.min("startYear").alias("first_year"),
+            F.max("startYear").alias("last_year"),
+            F.count("_rated").alias("rated_titles"),
+            exact_mean(F.sum(tenths("averageRating")), F.count("averageRating")).alias("avg_rating"),
+        )
+    )
+    names = cat.people.select(F.col("nconst").alias("director"), "primaryName")
+    return stats.join(names, on="director", how="left").select(
+        "director", "primaryName", "titles", "first_year", "last_year", "rated_titles", "avg_rating"
+    )

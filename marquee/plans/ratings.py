@@ -114,3 +114,49 @@ def movie_rating_by_decade(cat: Catalog, min_movies: int = 50) -> DataFrame:
         .select("decade", "movie_count", round_half_up_mean(F.col("_s"), F.col("_n")).alias("avg_rating"))
         .orderBy("decade")
     )
+
+
+def genre_trend_by_decade(cat: Catalog) -> DataFrame:
+    """Per decade and single genre: titles, how many are rated, and their exact mean rating.
+
+    Each distinct genre of a title counts once; titles without a start year are left out.
+    """
+    titles = clean_titles(cat.titles).where(F.col("startYear").isNotNull()).select(
+        "tconst", decade("startYear").alias("decade"), F.explode(F.array_distinct(F.split("genres", ","))).alias("genre")
+    )
+    ratings = cat.ratings.select("tconst", "averageRating", F.lit(1).alias("_rated"))
+    return (
+        titles.join(ratings, on="tconst", how="left")
+        .groupBy("decade", "genre")
+        .agg(
+            F.count(F.lit(1)).alias("titles"),
+            F.count("_rated").alias("rated"),
+            exact_mean(F.sum(tenths("averageRating")), F.count("averageRating")).alias("avg_rating"),
+        )
+    )
+
+
+def rating_rollup_by_type_decade(cat: Catalog) -> DataFrame:
+    """Rated title counts and exact mean ratings per (titleType, decade), per titleType, and in
+    total. ``level`` is 0, 1 or 2 for those three, telling a subtotal's NULL from a NULL group."""
+    rated = rated_titles(cat).select("titleType", decade("startYear").alias("decade"), "averageRating")
+    return rated.rollup("titleType", "decade").agg(
+        (F.grouping("titleType") + F.grouping("decade")).cast("int").alias("level"),
+        F.count(F.lit(1)).alias("titles"),
+        exact_mean(F.sum(tenths("averageRating")), F.count("averageRating")).alias("avg_rating"),
+    ).select("titleType", "decade", "level", "titles", "avg_rating")
+
+
+def approx_vote_quantiles_by_type(
+    cat: Catalog, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 10_000
+) -> DataFrame:
+    """Approximate quantiles of vote counts per title type (NULL type a group), one row per
+    (titleType, quantile). The rank error is at most n / ``accuracy``; groups with no votes give
+    NULL values."""
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    per_type = rated_titles(cat).groupBy("titleType").agg(
+        F.percentile_approx("numVotes", qs, accuracy).alias("_values")
+    )
+    return per_type.select("titleType", F.posexplode(qs).alias("_i", "quantile"), "_values").select(
+        "titleType", "quantile", F.element_at("_values", F.col("_i") + 1).cast("int").alias("value")
+    )

@@ -88,3 +88,33 @@ def most_voted_per_region(cat: Catalog, top_n: int = 3) -> DataFrame:
     return top_k_per_group(
         joined, ["region"], [F.col("numVotes").desc_nulls_last()], top_n, "dense_rank", rank_col="dense_rank"
     ).select("titleId", "region", "tconst", "numVotes", "dense_rank")
+
+
+def approx_titles_per_region(cat: Catalog, relative_sd: float = 0.01) -> DataFrame:
+    """Approximate number of distinct titles with an alternative title in each region.
+
+    HyperLogLog++ sketches are merged map-side, so a region holding most rows costs no more
+    than any other; the expected relative error is ``relative_sd``.
+    """
+    return clean_akas(cat.akas).groupBy("region").agg(
+        F.approx_count_distinct("titleId", rsd=relative_sd).alias("titles_estimate")
+    )
+
+
+def localized_display_title(cat: Catalog, preferred_type: str = "display") -> DataFrame:
+    """The display title of each title in each region.
+
+    Among the title's akas in that region (region and title present), prefer those whose types
+    mention ``preferred_type``, then the lowest ordering by numeric value, then the title text in
+    binary order. The choice is a ``min`` over a struct, an ordinary aggregate that combines
+    map-side, so no per-group sort is needed.
+    """
+    akas = cat.akas.where(F.col("region").isNotNull() & F.col("title").isNotNull())
+    preference = F.struct(
+        F.when(F.coalesce(F.col("types").contains(preferred_type), F.lit(False)), 0).otherwise(1).alias("p"),
+        F.coalesce(F.col("ordering").try_cast("long"), F.lit(2**62)).alias("o"),
+        F.col("title").alias("t"),
+    )
+    return akas.groupBy("titleId", "region").agg(F.min(preference).alias("_best")).select(
+        "titleId", "region", F.col("_best.t").alias("title")
+    )
