@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.catalog import Catalog
-from marquee.plans import cleaning, episodes, people, profiling, quality, ratings, regions, titles
+from marquee.plans import cleaning, episodes, network, people, profiling, quality, ratings, regions, titles
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -117,3 +117,8 @@ episode_numbering_gaps = catalog_job(episodes.episode_numbering_gaps)
 top_billed_cast = catalog_job(people.top_billed_cast)
 person_known_for_titles = catalog_job(people.person_known_for_titles)
 director_career_summary = catalog_job(people.director_career_summary)
+
+# Collaboration network.
+co_star_pairs = catalog_job(network.co_star_pairs)
+collaboration_components = catalog_job(network.collaboration_components)
+degrees_of_separation = catalog_job(network.degrees_of_separation)
