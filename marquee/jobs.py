@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.catalog import Catalog
+from marquee.sources.paths import table_stream_location
+from marquee.streaming import feed
 from marquee.plans import cleaning, episodes, network, people, profiling, quality, ratings, regions, titles
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -122,3 +124,33 @@ director_career_summary = catalog_job(people.director_career_summary)
 co_star_pairs = catalog_job(network.co_star_pairs)
 collaboration_components = catalog_job(network.collaboration_components)
 degrees_of_separation = catalog_job(network.degrees_of_separation)
+
+
+# Rating feed (Structured Streaming).
+def _feed_events(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return feed.ingested_events(spark, *table_stream_location(spark, catalog_dir, "rating_feed"))
+
+
+def feed_event_dedup(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Ingest the rating feed as a stream and return each event once with its delivery count."""
+    return _feed_events(spark, catalog_dir)
+
+
+def current_ratings_upsert(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The ratings table with the newest feed snapshot of each title merged in."""
+    return feed.current_ratings(Catalog.from_parquet(spark, catalog_dir).ratings, _feed_events(spark, catalog_dir))
+
+
+def rating_history_scd2(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Validity-interval history of each title's rating from the feed."""
+    return feed.rating_history(_feed_events(spark, catalog_dir))
+
+
+def daily_vote_gain(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per title and day, the highest vote count and its gain over the previous day with data."""
+    return feed.daily_vote_gain(_feed_events(spark, catalog_dir))
+
+
+def late_drop_window_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Hourly event-time snapshot counts from a watermarked stream over the feed."""
+    return feed.late_drop_window_counts(spark, *table_stream_location(spark, catalog_dir, "rating_feed"))
