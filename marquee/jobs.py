@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.catalog import Catalog
+from marquee.session import stable_key, work_path
+from marquee.sources import csv_sink
 from marquee.sources.paths import table_stream_location
 from marquee.streaming import feed
 from marquee.plans import cleaning, episodes, network, people, profiling, quality, ratings, regions, titles
@@ -154,3 +156,12 @@ def daily_vote_gain(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def late_drop_window_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Hourly event-time snapshot counts from a watermarked stream over the feed."""
     return feed.late_drop_window_counts(spark, *table_stream_location(spark, catalog_dir, "rating_feed"))
+
+
+# Export and preview.
+def export_csv(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Export the titles table as CSV under the session's work folder and read it back as text."""
+    titles = Catalog.from_parquet(spark, catalog_dir).titles
+    target = work_path(spark, "exports", stable_key(catalog_dir), "titles")
+    csv_sink.export_csv(titles, target)
+    return csv_sink.read_csv_text(spark, target, titles.columns)

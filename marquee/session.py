@@ -26,3 +26,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under ``<checkpoint folder>/marquee`` for a job's stored tables and stream state."""
     return "/".join([checkpoint_root(spark), "marquee", *parts])
+
+
+def stable_key(*parts: str | None) -> str:
+    """A short name derived from its inputs, so a rerun over the same inputs finds its earlier state."""
+    import hashlib
+
+    return hashlib.sha1("|".join("" if p is None else p for p in parts).encode()).hexdigest()[:16]

@@ -18,13 +18,11 @@ events and no row is ever dropped for being late. The readers:
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.catalog import RATING_FEED_SCHEMA
-from marquee.session import work_path
+from marquee.session import stable_key, work_path
 
 PAYLOAD = ("tconst", "averageRating", "numVotes", "computed_at")
 
@@ -176,18 +174,13 @@ def write_hourly_counts(counts: DataFrame, table_path: str, checkpoint_path: str
     query.awaitTermination()
 
 
-def feed_location_key(folder: str, file_glob: str | None) -> str:
-    """A stable name for a feed source, so reruns over the same feed resume the same stream."""
-    return hashlib.sha1(f"{folder}|{file_glob}".encode()).hexdigest()[:16]
-
-
 def ingested_events(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
     """Ingest any new feed files in ``folder`` into the event table, then read each event once.
 
     The event table and stream checkpoint live under the session's checkpoint folder, keyed by
     the feed location, so calling this again only processes files not seen before.
     """
-    key = feed_location_key(folder, file_glob)
+    key = stable_key(folder, file_glob)
     table = work_path(spark, "rating_feed", key, "events")
     ingest_feed(read_feed_stream(spark, folder, file_glob), table, work_path(spark, "rating_feed", key, "checkpoint"))
     return delivered_events(spark, table)
@@ -198,7 +191,7 @@ def late_drop_window_counts(
     allowed_lateness: str = "2 hours", window: str = "1 hour", max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Run the watermarked hourly count stream over the feed files and read the final windows."""
-    key = feed_location_key(folder, file_glob) + "-" + hashlib.sha1(f"{allowed_lateness}|{window}".encode()).hexdigest()[:8]
+    key = stable_key(folder, file_glob, allowed_lateness, window)
     table = work_path(spark, "rating_feed", key, "hourly_counts")
     feed = read_feed_stream(spark, folder, file_glob, max_files_per_trigger)
     write_hourly_counts(hourly_counts_stream(feed, allowed_lateness, window), table,
