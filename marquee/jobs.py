@@ -17,7 +17,7 @@ from marquee.session import stable_key, work_path
 from marquee.sources import csv_sink
 from marquee.sources.paths import table_stream_location
 from marquee.streaming import feed
-from marquee.plans import cleaning, episodes, network, people, profiling, quality, ratings, regions, titles
+from marquee.plans import cleaning, episodes, network, people, profiling, quality, ratings, regions, report, titles
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -165,3 +165,10 @@ def export_csv(spark: SparkSession, catalog_dir: str) -> DataFrame:
     target = work_path(spark, "exports", stable_key(catalog_dir), "titles")
     csv_sink.export_csv(titles, target)
     return csv_sink.read_csv_text(spark, target, titles.columns)
+
+
+def catalog_report(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Profile, clean, profile again and answer all 45 questions, writing each answer once as CSV
+    under the session's work folder; returns the manifest."""
+    out = work_path(spark, "reports", stable_key(catalog_dir))
+    return report.catalog_report(Catalog.from_parquet(spark, catalog_dir), out)

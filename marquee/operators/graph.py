@@ -2,15 +2,20 @@
 
 Two members are linked when they share a group. The algorithms never build the member-member
 edge list (a title with k people would give k^2 edges); they hop member -> group -> member with
-joins and aggregates, and cut lineage with reliable checkpoints between rounds.
+joins and aggregates, and cut lineage between rounds by writing each round as a table in the
+session's checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_root
+from marquee.session import work_path
+from marquee.sources.paths import remove_own_folder
 
 
 def distinct_memberships(df: DataFrame, group: str, member: str) -> DataFrame:
@@ -41,61 +46,83 @@ def shared_group_pairs(pairs: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
+def _store(df: DataFrame, path: str, observation: Observation | None = None, *metrics: Column) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and read it back, cutting the lineage.
+
+    With an ``observation``, ``metrics`` are computed during the same write.
+    """
+    if observation is not None:
+        df = df.observe(observation, *metrics)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _run_folder(pairs: DataFrame, name: str) -> str:
+    return work_path(pairs.sparkSession, "iterations", f"{name}-{uuid.uuid4().hex}")
+
+
 def connected_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every member with the smallest member id of its connected component: m, label.
 
     Each round moves labels member -> group -> member (a min per group, then a min per member)
     and then jumps every label to its own label (label of the label), which halves the remaining
-    distance to the component's minimum. Rounds stop when no label changes. Min aggregates
-    combine map-side, so a member in a third of all groups is no hotter than any other.
+    distance to the component's minimum. Min aggregates combine map-side, so a member in a third
+    of all groups is no hotter than any other. Each round is written once as a Parquet table in
+    the session's checkpoint folder, counting changed labels during that write; rounds stop when
+    none changed. Earlier rounds' tables are removed as soon as the next one is written.
     """
-    checkpoint_root(pairs.sparkSession)
-    labels = pairs.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
-    for _ in range(max_rounds):
+    spark = pairs.sparkSession
+    run = _run_folder(pairs, "components")
+    pairs = _store(pairs.select("g", "m"), f"{run}/pairs")
+    labels = _store(pairs.select("m").distinct().withColumn("label", F.col("m")), f"{run}/labels-0")
+    for r in range(1, max_rounds + 1):
         group_min = pairs.join(labels, on="m").groupBy("g").agg(F.min("label").alias("_gl"))
         reached = pairs.join(group_min, on="g").groupBy("m").agg(F.min("_gl").alias("_ml"))
         step = labels.join(reached, on="m", how="left").select(
-            "m", F.least("label", F.coalesce("_ml", "label")).alias("label")
+            "m", F.least("label", F.coalesce("_ml", "label")).alias("label"), F.col("label").alias("_old")
         )
         parent = step.select(F.col("m").alias("label"), F.col("label").alias("_pl"))
         jumped = step.join(parent, on="label", how="left").select(
-            "m", F.least("label", F.coalesce("_pl", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), on="m").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels
+            "m", F.least("label", F.coalesce("_pl", "label")).alias("label"), "_old"
+        )
+        changes = Observation(f"components-{r}")
+        labels = _store(
+            jumped, f"{run}/labels-{r}", changes, F.count_if(F.col("label") != F.col("_old")).alias("changed")
+        ).select("m", "label")
+        remove_own_folder(spark, f"{run}/labels-{r - 1}")
+        if changes.get["changed"] == 0:
+            return labels
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def hop_distances(pairs: DataFrame, source: str, max_rounds: int = 1000) -> DataFrame:
     """Fewest links from ``source`` to every reachable member: m, distance (source has 0).
 
-    Breadth-first: each round takes the groups of the newest members not expanded before and
-    their members not reached before. Empty when the source is in no group.
+    Breadth-first: each round takes the groups of the members reached last round and their
+    members not reached before, written once as that round's Parquet table. Empty when the
+    source is in no group.
     """
-    checkpoint_root(pairs.sparkSession)
-    frontier = pairs.where(F.col("m") == source).select("m").distinct().withColumn("distance", F.lit(0))
-    reached = frontier.checkpoint()
-    frontier = reached
-    seen_groups = pairs.limit(0).select("g")
+    run = _run_folder(pairs, "hops")
+    pairs = _store(pairs.select("g", "m"), f"{run}/pairs")
+    frontier = _store(
+        pairs.where(F.col("m") == source).select("m").distinct().withColumn("distance", F.lit(0)),
+        f"{run}/reached-0",
+    )
+    rounds = [frontier]
+    reached = frontier
     for depth in range(1, max_rounds + 1):
         groups = pairs.join(frontier.select("m"), on="m", how="left_semi").select("g").distinct()
-        groups = groups.join(seen_groups, on="g", how="left_anti").checkpoint()
-        if groups.limit(1).count() == 0:
-            break
-        seen_groups = seen_groups.unionByName(groups).checkpoint()
-        frontier = (
+        new = (
             pairs.join(groups, on="g", how="left_semi").select("m").distinct()
             .join(reached.select("m"), on="m", how="left_anti")
             .withColumn("distance", F.lit(depth))
-            .checkpoint()
         )
-        reached = reached.unionByName(frontier).checkpoint()
+        found = Observation(f"hops-{depth}")
+        frontier = _store(new, f"{run}/reached-{depth}", found, F.count(F.lit(1)).alias("new"))
+        if found.get["new"] == 0:
+            break
+        rounds.append(frontier)
+        reached = reduce(DataFrame.unionByName, rounds)
     else:
         raise RuntimeError(f"search did not finish within {max_rounds} rounds")
     return reached.select("m", F.col("distance").cast("int").alias("distance"))

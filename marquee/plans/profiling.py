@@ -43,10 +43,6 @@ def _is_text(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, T.StringType)
 
 
-def _is_numeric(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, T.NumericType)
-
-
 def _row_counts(cat: Catalog, tables: Sequence[str]) -> DataFrame:
     return _union([
         cat.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
@@ -72,18 +68,27 @@ def profile_shape(cat: Catalog, tables: Sequence[str] = CATALOG_TABLES) -> DataF
     )
 
 
+def _q(name: str) -> str:
+    """A column name quoted for Spark SQL expressions."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text_literal(value: str) -> str:
+    """A string literal for Spark SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def missing_counts(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows whose value is NULL or, for text columns only, exactly the empty string.
 
     One aggregate over the table computes every column's count; whitespace and NaN are values.
+    The expressions are given as SQL text, one call for the whole table.
     """
-    def missing(c: str):
-        cond = F.col(c).isNull()
-        if _is_text(df, c):
-            cond = cond | (F.col(c) == "")
-        return F.count_if(cond).alias(c)
+    def missing(c: str) -> str:
+        cond = f"{_q(c)} IS NULL" + (f" OR {_q(c)} = ''" if _is_text(df, c) else "")
+        return f"count_if({cond}) AS {_q(c)}"
 
-    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *[missing(c) for c in df.columns])
+    wide = df.selectExpr("count(1) AS _rows", *[missing(c) for c in df.columns])
     return wide.unpivot(["_rows"], list(df.columns), "column_name", "missing_count").select(
         F.lit(table_name).alias("table_name"), "column_name", "missing_count", F.col("_rows").alias("row_count")
     )
@@ -94,61 +99,79 @@ def profile_missing(cat: Catalog, tables: Sequence[str] = CATALOG_TABLES) -> Dat
     return _union([missing_counts(cat.table(t), t) for t in tables])
 
 
-def column_stats(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
-    """Non-NULL count, mean, sample standard deviation, min and max of each column, in one pass.
+def _kind(df: DataFrame, column: str) -> str:
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, T.StringType):
+        return "text"
+    if isinstance(dtype, T.IntegralType):
+        return "integer"
+    return "fractional"
+
 
-    Numeric columns: statistics of their values, min and max shown as decimal text. Text
-    columns: min and max in binary text order; mean and standard deviation over the values whose
-    trimmed text parses as a number (NULL if none).
+def long_profile_values(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
+    """Rows (table_name, column_name, kind, present, txt, num), one per value of each column.
+
+    ``txt`` is the value of a text column; ``num`` is a number column's value as a double, or for
+    a text column the number its trimmed text parses as (else NULL).
     """
-    aggs, stacked = [], []
-    for i, c in enumerate(columns):
-        numeric = F.col(c).cast("double") if _is_numeric(df, c) else F.trim(F.col(c)).try_cast("double")
-        aggs += [
-            F.count(c).alias(f"n{i}"),
-            F.avg(numeric).alias(f"m{i}"),
-            F.stddev_samp(numeric).alias(f"s{i}"),
-            F.min(c).cast("string").alias(f"lo{i}"),
-            F.max(c).cast("string").alias(f"hi{i}"),
-        ]
-        stacked.append(F.struct(
-            F.lit(c).alias("column_name"), F.col(f"n{i}").alias("non_null"), F.col(f"m{i}").alias("mean"),
-            F.col(f"s{i}").alias("stddev"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"),
-        ))
+    kinds = {c: _kind(df, c) for c in columns}
+    parts = []
+    for c in columns:
+        q = _q(c)
+        if kinds[c] == "text":
+            # Only text that starts like a number is cast; a failed cast is far costlier than a match.
+            txt = q
+            num = f"CASE WHEN trim({q}) RLIKE '^[+-]?[.]?[0-9]' THEN try_cast(trim({q}) AS DOUBLE) END"
+        else:
+            txt, num = "CAST(NULL AS STRING)", f"CAST({q} AS DOUBLE)"
+        parts.append(f"{_text_literal(c)}, {_text_literal(kinds[c])}, {q} IS NOT NULL, {txt}, {num}")
+    stacked = f"stack({len(columns)}, {', '.join(parts)}) AS (column_name, kind, present, txt, num)"
+    return df.selectExpr(f"{_text_literal(table_name)} AS table_name", stacked)
+
+
+def _as_text(value: str, kind: str) -> str:
     return (
-        df.agg(*aggs)
-        .select(F.explode(F.array(*stacked)).alias("s"))
-        .select(F.lit(table_name).alias("table_name"), "s.*")
+        f"CASE {kind} WHEN 'text' THEN {value}_txt "
+        f"WHEN 'integer' THEN CAST(CAST({value}_num AS BIGINT) AS STRING) "
+        f"ELSE CAST({value}_num AS STRING) END"
     )
 
 
 def profile_stats(cat: Catalog, columns: Mapping[str, Sequence[str]] = PROFILED_COLUMNS) -> DataFrame:
-    """Summary statistics of each table's profiled columns."""
-    return _union([column_stats(cat.table(t), t, cols) for t, cols in columns.items()])
+    """Non-NULL count, mean, sample standard deviation, min and max of each profiled column.
+
+    Number columns: statistics of their values, min and max shown as decimal text. Text columns:
+    min and max in binary text order; mean and standard deviation over the values whose trimmed
+    text parses as a number (NULL if none). All tables' values are unpivoted into one long table
+    and summarised by one aggregate, whatever the number of columns.
+    """
+    long = _union([long_profile_values(cat.table(t), t, cols) for t, cols in columns.items()])
+    return long.groupBy("table_name", "column_name", "kind").agg(
+        F.count_if("present").alias("non_null"),
+        F.avg("num").alias("mean"),
+        F.stddev_samp("num").alias("stddev"),
+        F.min("txt").alias("lo_txt"), F.max("txt").alias("hi_txt"),
+        F.min("num").alias("lo_num"), F.max("num").alias("hi_num"),
+    ).selectExpr(
+        "table_name", "column_name", "non_null", "mean", "stddev",
+        f"{_as_text('lo', 'kind')} AS min", f"{_as_text('hi', 'kind')} AS max",
+    )
 
 
-def column_quartiles(
-    df: DataFrame, table_name: str, columns: Sequence[str],
+def profile_quartiles(
+    cat: Catalog, columns: Mapping[str, Sequence[str]] = NUMERIC_PROFILED,
     quantiles: Sequence[float] = (0.25, 0.5, 0.75), accuracy: int = 10_000,
 ) -> DataFrame:
-    """Approximate quantiles of numeric columns: each value is one of the column's values whose
-    rank is within n / ``accuracy`` of q * n. All columns come from one aggregate."""
+    """Approximate quantiles of each profiled number column: each value is one of the column's
+    values whose rank is within n / ``accuracy`` of q * n (NULL when the column has no values)."""
+    long = _union([long_profile_values(cat.table(t), t, cols) for t, cols in columns.items()])
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    wide = df.agg(*[
-        F.percentile_approx(F.col(c).cast("double"), qs, accuracy).alias(c) for c in columns
-    ])
-    long = wide.unpivot([], list(columns), "column_name", "values")
-    return long.select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        F.posexplode(qs).alias("_i", "quantile"),
-        "values",
-    ).select("table_name", "column_name", "quantile", F.element_at("values", F.col("_i") + 1).alias("value"))
-
-
-def profile_quartiles(cat: Catalog, columns: Mapping[str, Sequence[str]] = NUMERIC_PROFILED) -> DataFrame:
-    """Approximate quartiles (0.25, 0.5, 0.75) of each table's profiled numeric columns."""
-    return _union([column_quartiles(cat.table(t), t, cols) for t, cols in columns.items()])
+    per_column = long.groupBy("table_name", "column_name").agg(
+        F.percentile_approx("num", qs, accuracy).alias("_values")
+    )
+    return per_column.select(
+        "table_name", "column_name", F.posexplode(qs).alias("_i", "quantile"), "_values"
+    ).select("table_name", "column_name", "quantile", F.element_at("_values", F.col("_i") + 1).alias("value"))
 
 
 def profile_top_values(

@@ -32,3 +32,10 @@ def table_stream_location(spark: SparkSession, catalog_dir: str, table: str) ->
     if is_directory(spark, path):
         return path, None
     return catalog_dir.rstrip("/"), f"{table}.parquet"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run (never an input)."""
+    fs, hpath = _status(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
