@@ -17,7 +17,7 @@ from marquee.session import stable_key, work_path
 from marquee.sources import csv_sink
 from marquee.sources.paths import table_stream_location
 from marquee.streaming import feed
-from marquee.plans import cleaning, episodes, network, people, profiling, quality, ratings, regions, report, titles
+from marquee.plans import cleaning, episodes, network, people, prediction, profiling, quality, ratings, regions, report, titles
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -172,3 +172,6 @@ def catalog_report(spark: SparkSession, catalog_dir: str) -> DataFrame:
     under the session's work folder; returns the manifest."""
     out = work_path(spark, "reports", stable_key(catalog_dir))
     return report.catalog_report(Catalog.from_parquet(spark, catalog_dir), out)
+
+
+rating_prediction = catalog_job(prediction.rating_prediction)

@@ -39,3 +39,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _status(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` (empty if it does not exist)."""
+    fs, hpath = _status(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
