@@ -30,6 +30,10 @@ def export_csv(df: DataFrame, path: str) -> int:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A CSV folder written by :func:`export_csv` read back with every column as text."""
+    """A CSV folder written by :func:`export_csv` read back with every column as text.
+
+    Without a NULL token, an unquoted empty field reads as NULL and a quoted one (``""``) as the
+    empty string, mirroring how they were written.
+    """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("nullValue", None).schema(schema).csv(path)
