@@ -1,9 +1,16 @@
-SELECT event_id,
-       arg_min(tconst, arrived_at) AS tconst,
-       arg_min(averageRating, arrived_at) AS averageRating,
-       arg_min(numVotes, arrived_at) AS numVotes,
-       CAST(arg_min(computed_at, arrived_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS computed_at,
-       CAST(min(arrived_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_arrived_at,
-       count(*) AS deliveries
-FROM rating_feed
-GROUP BY event_id
+WITH ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY event_id
+                            ORDER BY arrived_at, tconst NULLS FIRST, averageRating NULLS FIRST,
+                                     numVotes NULLS FIRST, computed_at NULLS FIRST) AS delivery,
+         count(*) OVER (PARTITION BY event_id) AS deliveries
+  FROM rating_feed
+),
+ev AS (
+  SELECT event_id, tconst, averageRating, numVotes,
+         CAST(computed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS computed_at,
+         CAST(arrived_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_arrived_at,
+         deliveries
+  FROM ranked WHERE delivery = 1
+)
+SELECT event_id, tconst, averageRating, numVotes, computed_at, first_arrived_at, deliveries FROM ev

@@ -39,13 +39,19 @@ def read_feed_stream(
     return reader.parquet(folder)
 
 
+def _first_delivery(arrived: str) -> Column:
+    """Ordering key of a delivery: arrival time, then the payload (NULLs first), so the first
+    delivery of an event is well defined even if a repeated event_id carries another payload."""
+    return F.struct(F.col(arrived).alias("first_arrived_at"), *[F.col(c) for c in PAYLOAD])
+
+
 def batch_partials(batch: DataFrame) -> DataFrame:
-    """One row per event_id of a batch: payload, earliest arrival, deliveries in the batch."""
+    """One row per event_id of a batch: the first delivery's payload and arrival time, and the
+    number of deliveries in the batch."""
     return batch.groupBy("event_id").agg(
-        F.min_by(F.struct(*PAYLOAD), F.col("arrived_at")).alias("payload"),
-        F.min("arrived_at").alias("first_arrived_at"),
+        F.min(_first_delivery("arrived_at")).alias("first"),
         F.count(F.lit(1)).alias("deliveries"),
-    ).select("event_id", "payload.*", "first_arrived_at", "deliveries")
+    ).select("event_id", *[f"first.{c}" for c in PAYLOAD], "first.first_arrived_at", "deliveries")
 
 
 def write_batch(partials: DataFrame, table_path: str, batch_id: int) -> None:
@@ -71,13 +77,13 @@ def ingest_feed(feed: DataFrame, table_path: str, checkpoint_path: str) -> None:
 
 
 def delivered_events(spark: SparkSession, table_path: str) -> DataFrame:
-    """Each event once: payload, earliest arrival over all deliveries, number of deliveries."""
+    """Each event once: the payload of its first delivery, its earliest arrival over all
+    deliveries, and its number of deliveries."""
     stored = spark.read.parquet(table_path)
     return stored.groupBy("event_id").agg(
-        F.min_by(F.struct(*PAYLOAD), F.col("first_arrived_at")).alias("payload"),
-        F.min("first_arrived_at").alias("first_arrived_at"),
+        F.min(_first_delivery("first_arrived_at")).alias("first"),
         F.sum("deliveries").alias("deliveries"),
-    ).select("event_id", "payload.*", "first_arrived_at", "deliveries")
+    ).select("event_id", *[f"first.{c}" for c in PAYLOAD], "first.first_arrived_at", "deliveries")
 
 
 def _newest_first() -> list[Column]:
