@@ -74,7 +74,7 @@ def connected_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
     spark = pairs.sparkSession
     run = _run_folder(pairs, "components")
     pairs = _store(pairs.select("g", "m"), f"{run}/pairs")
-    labels = _store(pairs.select("m").distinct().withColumn("label", F.col("m")), f"{run}/labels-0")
+    labels = pairs.select("m").distinct().withColumn("label", F.col("m"))
     for r in range(1, max_rounds + 1):
         group_min = pairs.join(labels, on="m").groupBy("g").agg(F.min("label").alias("_gl"))
         reached = pairs.join(group_min, on="g").groupBy("m").agg(F.min("_gl").alias("_ml"))
@@ -89,7 +89,8 @@ def connected_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = _store(
             jumped, f"{run}/labels-{r}", changes, F.count_if(F.col("label") != F.col("_old")).alias("changed")
         ).select("m", "label")
-        remove_own_folder(spark, f"{run}/labels-{r - 1}")
+        if r > 1:
+            remove_own_folder(spark, f"{run}/labels-{r - 1}")
         if changes.get["changed"] == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -97,11 +97,14 @@ def global_row_number(
         score, "_bucket", F.coalesce(F.sum("_nb").over(bucket_before), F.lit(0)).alias("_ob")
     )
     offsets = bucket_offsets.join(score_offsets, on=score).select(
-        score, "_bucket", (F.col("_os") + F.col("_ob")).alias("_offset")
+        F.col(score).alias("_s"), F.col("_bucket").alias("_b"), (F.col("_os") + F.col("_ob")).alias("_offset")
     )
     within = Window.partitionBy(score, "_bucket").orderBy(F.col(key))
-    return (
-        keyed.join(offsets, on=[score, "_bucket"])
-        .withColumn(rank_col, (F.col("_offset") + F.row_number().over(within)).cast("int"))
-        .drop("_bucket", "_offset")
+    # Null-safe keys keep Spark from pushing an inferred not-NULL filter into only this branch,
+    # so all three uses of ``df`` stay identical plans and share one shuffle of it.
+    joined = keyed.join(
+        offsets, on=keyed[score].eqNullSafe(offsets["_s"]) & keyed["_bucket"].eqNullSafe(offsets["_b"])
+    )
+    return joined.withColumn(rank_col, (F.col("_offset") + F.row_number().over(within)).cast("int")).drop(
+        "_bucket", "_offset", "_s", "_b"
     )

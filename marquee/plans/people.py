@@ -40,16 +40,18 @@ def actor_credit_ranking(cat: Catalog, category: str = "actor", prefix_len: int
     """Every named actor numbered 1..n by actor credit rows (most first, ties by id).
 
     People missing from the cleaned people table are dropped before numbering, so they leave no
-    gap. Numbering uses whole-table offsets rather than a single-partition window.
+    gap. Numbering uses whole-table offsets rather than a single-partition window; the counts it
+    reads twice are the same (nconst, movie_count) plan, so Spark shares that shuffle, and the
+    name is looked up after numbering.
     """
+    people = clean_people(cat.people).select("nconst", "primaryName")
     counts = (
         cat.principals.where(F.col("category") == category)
         .groupBy("nconst").agg(F.count(F.lit(1)).alias("movie_count"))
+        .join(people.select("nconst"), on="nconst", how="left_semi")
     )
-    named = counts.join(clean_people(cat.people).select("nconst", "primaryName"), on="nconst")
-    return global_row_number(named, "movie_count", "nconst", prefix_len=prefix_len).select(
-        "rank", "primaryName", "movie_count"
-    )
+    ranked = global_row_number(counts, "movie_count", "nconst", prefix_len=prefix_len)
+    return ranked.join(people, on="nconst").select("rank", "primaryName", "movie_count")
 
 
 def _director_credits(cat: Catalog, titles: DataFrame) -> DataFrame:
@@ -209,16 +211,19 @@ def credits_by_category(cat: Catalog) -> DataFrame:
 def top_billed_cast(cat: Catalog, top_n: int = 3, categories: tuple[str, ...] = ("actor", "actress", "self")) -> DataFrame:
     """The first ``top_n`` billed performers of each title, by the numeric value of ``ordering``.
 
-    Exact repeated credit rows count once. ``billing`` is 1..top_n in billing order.
+    Exact repeated credit rows count once. Copies of a credit share its (title, ordering), so a
+    dense rank gives them the same billing and they collapse after the ranking, on data already
+    clustered by title: the credits table is shuffled once, not once to deduplicate and again to
+    rank. ``billing`` is 1..top_n in billing order.
     """
     performers = (
         cat.principals.where(F.col("category").isin(*categories))
         .select("tconst", "ordering", "nconst", "category", "characters")
-        .distinct()
         .withColumn("_order", F.col("ordering").try_cast("long"))
     )
-    order = [F.col("_order").asc_nulls_last(), F.col("ordering").asc(), F.col("nconst").asc()]
-    return top_k_per_group(performers, ["tconst"], order, top_n, "row_number", rank_col="billing").select(
+    order = [F.col("_order").asc_nulls_last(), F.col("ordering").asc()]
+    ranked = top_k_per_group(performers, ["tconst"], order, top_n, "dense_rank", rank_col="billing")
+    return ranked.dropDuplicates(["tconst", "billing", "nconst", "category", "characters"]).select(
         "tconst", "billing", "nconst", "category", "characters"
     )
 
