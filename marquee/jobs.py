@@ -175,3 +175,13 @@ def catalog_report(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 rating_prediction = catalog_job(prediction.rating_prediction)
+
+
+def title_rating_drift(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per title, the stored rating against the rating feed's newest snapshot."""
+    return feed.rating_drift(Catalog.from_parquet(spark, catalog_dir).ratings, _feed_events(spark, catalog_dir))
+
+
+def feed_arrival_delays(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per arrival day, how late the rating feed's deliveries arrived."""
+    return feed.arrival_delays(Catalog.from_parquet(spark, catalog_dir).rating_feed)

@@ -10,6 +10,7 @@ no job to read the header. An unparsable number or an empty field reads as NULL.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -100,18 +101,25 @@ def write_dump(df: DataFrame, path: str, compression: str = "gzip") -> None:
 
 
 def stage_catalog_tables(
-    spark: SparkSession, dumps: Mapping[str, str], out_dir: str, tables: tuple[str, ...] = CATALOG_TABLES
+    spark: SparkSession, dumps: Mapping[str, str], out_dir: str, tables: tuple[str, ...] = CATALOG_TABLES,
+    parallelism: int = 4, partitions: int | None = None,
 ) -> DataFrame:
     """Convert each dump once into a Parquet table ``<out_dir>/<name>.parquet`` (replacing any
     earlier one) and return (table_name, row_count).
 
     Each table is parsed once: the row count is observed while the Parquet file is written, so
-    the text is never read a second time.
+    the text is never read a second time. A gzip file cannot be split, so each file is read by one
+    task; tables are converted side by side, and ``partitions`` spreads each table's rows over
+    that many output files so later jobs read it in parallel.
     """
-    counts = []
-    for name in tables:
+    def stage(name: str) -> tuple[str, int]:
         observed = Observation(f"stage_{name}")
         table = read_dump(spark, name, dumps[name]).observe(observed, F.count(F.lit(1)).alias("rows"))
+        if partitions:
+            table = table.repartition(partitions)
         table.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
-        counts.append((name, int(observed.get["rows"])))
+        return name, int(observed.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(stage, tables))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -152,6 +152,42 @@ def daily_vote_gain(events: DataFrame) -> DataFrame:
     )
 
 
+def rating_drift(ratings: DataFrame, events: DataFrame) -> DataFrame:
+    """Per title in both the ratings table and the feed: the stored rating and votes next to the
+    feed's newest snapshot, and the differences (newest minus stored)."""
+    newest = current_ratings(ratings.limit(0), events).select(
+        "tconst", F.col("averageRating").alias("feed_rating"), F.col("numVotes").alias("feed_votes"), "updated_at"
+    )
+    return ratings.join(newest, on="tconst").select(
+        "tconst",
+        F.col("averageRating").alias("stored_rating"),
+        "feed_rating",
+        F.round(F.col("feed_rating") - F.col("averageRating"), 1).alias("rating_change"),
+        F.col("numVotes").alias("stored_votes"),
+        "feed_votes",
+        (F.col("feed_votes").cast("long") - F.col("numVotes").cast("long")).alias("votes_change"),
+        "updated_at",
+    )
+
+
+# Upper bounds (in seconds) of the arrival-delay classes, with their names, shortest first.
+DELAY_CLASSES = (("minute", 60), ("hour", 3600), ("day", 86400), ("week", 7 * 86400))
+
+
+def arrival_delays(feed_rows: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: deliveries, and how many arrived within a minute, an hour, a day,
+    a week of their computed_at or later, with the largest delay in seconds. Every delivery
+    counts, redeliveries included; this is what a watermark's allowed lateness trades against."""
+    delay = F.unix_micros("arrived_at") - F.unix_micros("computed_at")
+    within = [F.count_if(delay <= limit * 1_000_000).alias(f"within_{name}") for name, limit in DELAY_CLASSES]
+    return feed_rows.groupBy(utc_day("arrived_at").alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        *within,
+        F.count_if(delay > DELAY_CLASSES[-1][1] * 1_000_000).alias("later"),
+        (F.max(delay) / 1_000_000).alias("max_delay_seconds"),
+    )
+
+
 def hourly_counts_stream(feed: DataFrame, allowed_lateness: str = "2 hours", window: str = "1 hour") -> DataFrame:
     """Event-time window counts of snapshots with a watermark on computed_at.
 
