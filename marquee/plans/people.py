@@ -36,8 +36,11 @@ def actors_in_top_titles(cat: Catalog, min_rating: float = 9.0, category: str =
     )
 
 
-def actor_credit_ranking(cat: Catalog, category: str = "actor", prefix_len: int = 7) -> DataFrame:
-    """Every named actor numbered 1..n by actor credit rows (most first, ties by id).
+def actor_credit_ranking(
+    cat: Catalog, category: str = "actor", prefix_len: int = 7, distinct: bool = False
+) -> DataFrame:
+    """Every named actor numbered 1..n by actor credit rows (most first, ties by id); with
+    ``distinct=True``, by distinct titles instead of credit rows.
 
     People missing from the cleaned people table are dropped before numbering, so they leave no
     gap. Numbering uses whole-table offsets rather than a single-partition window; the counts it
@@ -47,7 +50,8 @@ def actor_credit_ranking(cat: Catalog, category: str = "actor", prefix_len: int
     people = clean_people(cat.people).select("nconst", "primaryName")
     counts = (
         cat.principals.where(F.col("category") == category)
-        .groupBy("nconst").agg(F.count(F.lit(1)).alias("movie_count"))
+        .groupBy("nconst")
+        .agg((F.count_distinct("tconst") if distinct else F.count(F.lit(1))).alias("movie_count"))
         .join(people.select("nconst"), on="nconst", how="left_semi")
     )
     ranked = global_row_number(counts, "movie_count", "nconst", prefix_len=prefix_len)
@@ -135,13 +139,24 @@ def best_director_per_decade(cat: Catalog, min_movies: int = 3) -> DataFrame:
     )
 
 
-def writer_collaborations(cat: Catalog, min_pairings: int = 1) -> DataFrame:
+def writer_collaborations(cat: Catalog, min_pairings: int = 1, distinct: bool = False) -> DataFrame:
     """Writers with more than ``min_pairings`` (title, director) pairings, counted without
-    deduplication: each writer entry adds the number of director entries of its row."""
+    deduplication: each writer entry adds the number of director entries of its row.
+
+    With ``distinct=True`` each (title, director) pairing counts once per writer, and pairing
+    with oneself does not count.
+    """
     crew = clean_crew(cat.crew).where(F.col("directors").isNotNull() & F.col("writers").isNotNull())
-    pairings = crew.select(
-        F.explode(list_items("writers")).alias("writer"), F.size(list_items("directors")).alias("_d")
-    )
+    if distinct:
+        pairings = (
+            crew.select("tconst", F.explode(F.array_distinct(list_items("writers"))).alias("writer"),
+                        F.array_distinct(list_items("directors")).alias("_ds"))
+            .select("writer", F.size(F.array_remove("_ds", F.col("writer"))).alias("_d"))
+        )
+    else:
+        pairings = crew.select(
+            F.explode(list_items("writers")).alias("writer"), F.size(list_items("directors")).alias("_d")
+        )
     counts = (
         pairings.groupBy("writer").agg(F.sum("_d").alias("director_count"))
         .where(F.col("director_count") > min_pairings)
@@ -177,14 +192,17 @@ def dual_role_comparison(cat: Catalog) -> DataFrame:
     )
 
 
-def director_genre_counts(cat: Catalog, min_titles: int = 3) -> DataFrame:
-    """Every (named director, genre) with at least ``min_titles`` titles of any type."""
+def director_genre_counts(cat: Catalog, min_titles: int = 3, top_n: int | None = None) -> DataFrame:
+    """Every (named director, genre) with at least ``min_titles`` titles of any type; with
+    ``top_n``, only each director's ``top_n`` genres by count (ties kept)."""
     titles = clean_titles(cat.titles).select("tconst", F.explode(list_items("genres")).alias("genre"))
     counts = (
         _director_credits(cat, titles)
         .groupBy("director", "genre").agg(F.count(F.lit(1)).alias("count"))
         .where(F.col("count") >= min_titles)
     )
+    if top_n is not None:
+        counts = top_k_per_group(counts, ["director"], [F.col("count").desc()], top_n, "rank", rank_col="_r")
     return (
         counts.join(_names(cat, "director"), on="director")
         .select("director", "primaryName", "genre", "count")
@@ -192,14 +210,22 @@ def director_genre_counts(cat: Catalog, min_titles: int = 3) -> DataFrame:
     )
 
 
-def titles_by_director(cat: Catalog, director_name: str = "Tamsin Whitlock") -> DataFrame:
+def titles_by_director(
+    cat: Catalog, director_name: str = "Tamsin Whitlock", include_codirected: bool = False
+) -> DataFrame:
     """Crew rows whose sole director's name matches ``%director_name%`` (SQL LIKE, case-sensitive;
     ``%`` and ``_`` in the name act as wildcards), with that person's details.
 
-    The whole directors text must equal the person's id, so co-directed titles never match.
+    The whole directors text must equal the person's id, so co-directed titles never match;
+    ``include_codirected=True`` matches any listed director instead (a row per matching one).
     """
     people = clean_people(cat.people).where(F.col("primaryName").like(f"%{director_name}%"))
     crew = clean_crew(cat.crew)
+    if include_codirected:
+        listed = crew.withColumn("_director", F.explode(list_items("directors")))
+        return listed.join(people, listed["_director"] == people["nconst"]).select(
+            *[listed[c] for c in crew.columns], people["*"]
+        )
     return crew.join(people, crew["directors"] == people["nconst"]).select(crew["*"], people["*"])
 
 

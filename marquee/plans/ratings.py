@@ -88,16 +88,28 @@ def _movies(cat: Catalog) -> DataFrame:
     return rated_titles(cat, F.col("titleType") == "movie")
 
 
-def best_movies_per_genre_set(cat: Catalog, top_n: int = 5) -> DataFrame:
-    """Up to ``top_n`` best-rated movies per genre combination (ties by tconst)."""
+def _movies_by_genre(cat: Catalog, split_genres: bool) -> DataFrame:
+    movies = _movies(cat)
+    if split_genres:
+        movies = movies.withColumn("genres", F.explode(F.array_distinct(F.split("genres", ","))))
+    return movies
+
+
+def best_movies_per_genre_set(cat: Catalog, top_n: int = 5, split_genres: bool = False) -> DataFrame:
+    """Up to ``top_n`` best-rated movies per genre combination (ties by tconst).
+
+    With ``split_genres=True`` the groups are single genres (column ``genres`` holds one genre),
+    so a movie can appear once under each of its genres.
+    """
     order = [F.col("averageRating").desc_nulls_last(), F.col("tconst").asc()]
-    return top_k_per_group(_movies(cat), ["genres"], order, top_n, "row_number")
+    return top_k_per_group(_movies_by_genre(cat, split_genres), ["genres"], order, top_n, "row_number")
 
 
-def most_voted_per_genre_set(cat: Catalog) -> DataFrame:
-    """The most-voted movie of each genre combination (ties by tconst)."""
+def most_voted_per_genre_set(cat: Catalog, split_genres: bool = False) -> DataFrame:
+    """The most-voted movie of each genre combination (ties by tconst); single genres with
+    ``split_genres=True``."""
     order = [F.col("numVotes").desc_nulls_last(), F.col("tconst").asc()]
-    return top_k_per_group(_movies(cat), ["genres"], order, 1, "row_number")
+    return top_k_per_group(_movies_by_genre(cat, split_genres), ["genres"], order, 1, "row_number")
 
 
 def movie_rating_by_decade(cat: Catalog, min_movies: int = 50) -> DataFrame:

@@ -46,7 +46,7 @@ def french_akas(cat: Catalog, language: str = "fr") -> DataFrame:
     )
 
 
-def multilingual_titles(cat: Catalog, min_languages: int = 3, distinct: bool = True) -> DataFrame:
+def multilingual_titles(cat: Catalog, min_languages: int = 3) -> DataFrame:
     """Titles whose alternative titles use at least ``min_languages`` distinct languages.
 
     Languages are counted per title before the join, so the join sees one row per title.
@@ -77,12 +77,15 @@ def akas_by_region_language(cat: Catalog) -> DataFrame:
     return clean_akas(cat.akas).groupBy("region", "language").agg(F.count(F.lit(1)).alias("title_count"))
 
 
-def most_voted_per_region(cat: Catalog, top_n: int = 3) -> DataFrame:
+def most_voted_per_region(cat: Catalog, top_n: int = 3, distinct: bool = False) -> DataFrame:
     """Per region, the aka rows of titles in the top ``top_n`` vote levels (dense rank, no gaps).
 
-    A title repeats once per alternative title it has in that region.
+    A title repeats once per alternative title it has in that region; ``distinct=True`` keeps
+    one row per (title, region) instead.
     """
     akas = clean_akas(cat.akas).select("titleId", "region")
+    if distinct:
+        akas = akas.dropDuplicates(["titleId", "region"])
     ratings = cat.ratings.select("tconst", "numVotes")
     joined = akas.join(ratings, akas["titleId"] == ratings["tconst"])
     return top_k_per_group(

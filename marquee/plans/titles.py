@@ -54,11 +54,17 @@ def titles_per_year(cat: Catalog) -> DataFrame:
     )
 
 
-def runtime_by_genre_set(cat: Catalog) -> DataFrame:
-    """Mean runtime per genre combination (the unsplit genres text), longest first."""
+def runtime_by_genre_set(cat: Catalog, split_genres: bool = False) -> DataFrame:
+    """Mean runtime per genre combination (the unsplit genres text), longest first.
+
+    With ``split_genres=True`` the mean is per single genre instead (column ``genres`` then holds
+    one genre); a title counts once for each genre it lists.
+    """
+    titles = _titles(cat).where(F.col("runtimeMinutes").isNotNull())
+    if split_genres:
+        titles = titles.withColumn("genres", F.explode(list_items("genres")))
     return (
-        _titles(cat).where(F.col("runtimeMinutes").isNotNull())
-        .groupBy("genres").agg(F.avg("runtimeMinutes").alias("avg_runtime"))
+        titles.groupBy("genres").agg(F.avg("runtimeMinutes").alias("avg_runtime"))
         .orderBy(F.col("avg_runtime").desc())
     )
 
