@@ -32,8 +32,10 @@ def validate_catalog_references(cat: Catalog) -> DataFrame:
     """Per reference link: how many non-NULL ids (list elements counted one by one, repeats
     included) were checked and how many name no existing row.
 
-    All links are checked in one pass: the references of every link are unioned and joined once
-    to the union of title and person ids, then counted per link.
+    All links are checked in one pass. References are first counted per (link, id), which
+    combines map-side, so the join to the union of title and person ids moves one row per
+    distinct id rather than every reference, and an id referenced by a third of all rows is
+    one row like any other.
     """
     refs = reduce(DataFrame.unionByName, [
         cat.table(table).select(
@@ -42,7 +44,7 @@ def validate_catalog_references(cat: Catalog) -> DataFrame:
             (F.explode(list_items(column)) if is_list else F.col(column)).alias("id"),
         ).where(F.col("id").isNotNull())
         for link, table, column, is_list, kind in REFERENCES
-    ])
+    ]).groupBy("link", "kind", "id").agg(F.count(F.lit(1)).alias("_refs"))
     ids = cat.titles.select(F.lit("title").alias("kind"), F.col("tconst").alias("id")).unionByName(
         cat.people.select(F.lit("person").alias("kind"), F.col("nconst").alias("id"))
     ).distinct().withColumn("_found", F.lit(True))
@@ -50,7 +52,10 @@ def validate_catalog_references(cat: Catalog) -> DataFrame:
     counts = (
         refs.join(ids, on=["kind", "id"], how="left")
         .groupBy("link")
-        .agg(F.count(F.lit(1)).alias("checked"), F.count_if(F.col("_found").isNull()).alias("orphans"))
+        .agg(
+            F.sum("_refs").alias("checked"),
+            F.sum(F.when(F.col("_found").isNull(), F.col("_refs")).otherwise(0)).alias("orphans"),
+        )
     )
     return links.join(counts, on="link", how="left").select(
         "link",
