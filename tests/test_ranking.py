@@ -12,7 +12,7 @@ from marquee.operators.ranking import global_rank, global_row_number, top_k_per_
 
 def _scores(spark, n=3000, seed=3):
     rnd = random.Random(seed)
-    # Many ties: most ids share score 1, a few have large scores; ids vary in length.
+    # Made-up ids and scores: most ids share score 1, a few have large scores; ids vary in length.
     rows = []
     for i in range(n):
         score = 1 if rnd.random() < 0.6 else rnd.randint(0, 40)
