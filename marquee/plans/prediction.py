@@ -94,15 +94,17 @@ def rating_prediction(
 
     Feature stages are fitted once; only the regression is tuned. Its regularisation strength is
     chosen on a validation split of the training titles, so when the features carry little
-    signal the model shrinks towards the mean rating instead of fitting noise. The training
-    vectors are kept in memory (and on disk if needed) while the candidates are fitted.
+    signal the model shrinks towards the mean rating instead of fitting noise. The per-title
+    features and training vectors are kept in memory (spilling to disk if needed) only while the
+    stages and candidates are fitted; the returned predictions recompute features lazily.
     """
-    features = feature_pipeline().fit(title_features(cat))
+    per_title = title_features(cat).persist(StorageLevel.MEMORY_AND_DISK)
+    features = feature_pipeline().fit(per_title)
     labels = cat.ratings.where(F.col("averageRating").isNotNull()).select(
         "tconst", F.col("averageRating").alias("label")
     )
     training = (
-        features.transform(title_features(cat)).select("tconst", "features")
+        features.transform(per_title).select("tconst", "features")
         .join(labels, "tconst").where(~_held_out(F.col("tconst")))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -116,6 +118,7 @@ def rating_prediction(
     )
     model = search.fit(training).bestModel
     training.unpersist()
+    per_title.unpersist()
     scored = model.transform(features.transform(title_features(cat)))
     return scored.select(
         "tconst", F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(10.0)).alias("predicted_rating")
