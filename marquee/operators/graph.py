@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marquee.session import work_path
+from marquee.session import observation, work_path
 from marquee.sources.paths import remove_own_folder
 
 
@@ -85,7 +85,7 @@ def connected_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
         jumped = step.join(parent, on="label", how="left").select(
             "m", F.least("label", F.coalesce("_pl", "label")).alias("label"), "_old"
         )
-        changes = Observation(f"components-{r}")
+        changes = observation(f"components-{r}")
         labels = _store(
             jumped, f"{run}/labels-{r}", changes, F.count_if(F.col("label") != F.col("_old")).alias("changed")
         ).select("m", "label")
@@ -118,7 +118,7 @@ def hop_distances(pairs: DataFrame, source: str, max_rounds: int = 1000) -> Data
             .join(reached.select("m"), on="m", how="left_anti")
             .withColumn("distance", F.lit(depth))
         )
-        found = Observation(f"hops-{depth}")
+        found = observation(f"hops-{depth}")
         frontier = _store(new, f"{run}/reached-{depth}", found, F.count(F.lit(1)).alias("new"))
         if found.get["new"] == 0:
             break

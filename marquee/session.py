@@ -33,3 +33,13 @@ def stable_key(*parts: str | None) -> str:
     import hashlib
 
     return hashlib.sha1("|".join("" if p is None else p for p in parts).encode()).hexdigest()[:16]
+
+
+def observation(purpose: str):
+    """A named Observation for metrics collected during a write; the name is unique, so jobs
+    running at the same time never read each other's metrics."""
+    import uuid
+
+    from pyspark.sql import Observation
+
+    return Observation(f"{purpose}-{uuid.uuid4().hex}")

@@ -7,10 +7,12 @@ NULL (an empty field) stays distinct from an empty string (``""``). Errors are n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.session import observation
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -24,7 +26,7 @@ CSV_OPTIONS = {
 def export_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` to the folder ``path`` as CSV with a header, replacing it; return the row count
     (observed during the write, so the result is computed once)."""
-    observed = Observation("export_rows")
+    observed = observation("export")
     df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return int(observed.get["rows"])
 

@@ -13,9 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.session import observation
 from marquee.sources.paths import exists, list_subfolders
 
 SUMMARY_SCHEMA = "version int, inserted bigint, updated bigint, deleted bigint, unchanged bigint, row_count bigint"
@@ -66,7 +67,7 @@ def refresh_from_dump(
         changes = classify_changes(read_version(spark, root, earlier[-1]), dump, key)
     else:
         changes = dump.select(F.lit("insert").alias("change"), *dump.columns)
-    counts = Observation(f"refresh-{version}")
+    counts = observation(f"refresh-{version}")
     observed = changes.observe(
         counts, *[F.count_if(F.col("change") == k).alias(k) for k in ("insert", "update", "delete", "unchanged")]
     )

@@ -12,10 +12,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import CATALOG_TABLES, TABLE_SCHEMAS
+from marquee.session import observation
 
 NULL_TOKEN = "\\N"
 
@@ -113,7 +114,7 @@ def stage_catalog_tables(
     that many output files so later jobs read it in parallel.
     """
     def stage(name: str) -> tuple[str, int]:
-        observed = Observation(f"stage_{name}")
+        observed = observation(f"stage-{name}")
         table = read_dump(spark, name, dumps[name]).observe(observed, F.count(F.lit(1)).alias("rows"))
         if partitions:
             table = table.repartition(partitions)
