@@ -121,6 +121,8 @@ episode_numbering_gaps = catalog_job(episodes.episode_numbering_gaps)
 top_billed_cast = catalog_job(people.top_billed_cast)
 person_known_for_titles = catalog_job(people.person_known_for_titles)
 director_career_summary = catalog_job(people.director_career_summary)
+genre_pairs = catalog_job(titles.genre_pairs)
+season_ratings = catalog_job(episodes.season_ratings)
 
 # Collaboration network.
 co_star_pairs = catalog_job(network.co_star_pairs)

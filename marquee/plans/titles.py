@@ -136,3 +136,22 @@ def titles_by_runtime_and_genre(
     for g in genres:
         mentions = mentions | has_genre("genres", g)
     return _titles(cat).where(F.col("runtimeMinutes").between(min_runtime, max_runtime) & mentions)
+
+
+def genre_pairs(cat: Catalog) -> DataFrame:
+    """How often two genres are listed together: per unordered pair (genre_a < genre_b in binary
+    order), the number of cleaned titles listing both, of any type.
+
+    Pairs come from one title's own short genre list (each distinct genre once), never from
+    joining titles to each other.
+    """
+    genres = F.array_sort(F.array_distinct(list_items("genres")))
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.size(genres) - 1),
+        lambda i: F.transform(F.slice(genres, i + 2, F.size(genres)), lambda b: F.struct(genres[i].alias("a"), b.alias("b"))),
+    )
+    return (
+        _titles(cat).select(F.explode(F.flatten(pairs)).alias("p"))
+        .groupBy(F.col("p.a").alias("genre_a"), F.col("p.b").alias("genre_b"))
+        .agg(F.count(F.lit(1)).alias("titles"))
+    )
