@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.catalog import Catalog
+from marquee.catalog import CATALOG_TABLES, Catalog
 from marquee.plans import episodes, people, profiling, ratings, regions, titles
 from marquee.plans.cleaning import cleaned
 from marquee.sources.csv_sink import export_csv
@@ -94,7 +95,8 @@ def _write_all(jobs: list[tuple[str, str, DataFrame]], parallelism: int) -> list
 
 
 def catalog_report(
-    cat: Catalog, output_root: str, parallelism: int = 8, questions: dict[str, Question] | None = None
+    cat: Catalog, output_root: str, parallelism: int = 8, questions: dict[str, Question] | None = None,
+    persist: bool = False,
 ) -> DataFrame:
     """Run the whole report over ``cat`` and write everything under ``output_root``.
 
@@ -102,17 +104,30 @@ def catalog_report(
     to ``questions/<name>``. Questions read the cleaned titles, crew, akas and people and the raw
     ratings, principals and episodes. Returns one row per question: question, output_path and
     row_count, in question order.
+
+    With ``persist=True`` the seven tables are kept in memory (spilling to disk) for the run and
+    released at its end: worth it when the catalog is read from text dumps, which would
+    otherwise be parsed again by every profile and question. Stored Parquet tables are cheaper
+    to scan again than to cache.
     """
     root = output_root.rstrip("/")
     questions = QUESTIONS if questions is None else questions
-    clean = cleaned(cat, episodes=False)
-    profile_jobs = [
-        (f"{stage}/{name}", f"{root}/profiles/{stage}/{name}", profile(c))
-        for stage, c in (("raw", cat), ("cleaned", cleaned(cat, episodes=True)))
-        for name, profile in PROFILES.items()
-    ]
-    _write_all(profile_jobs, parallelism)
-    question_jobs = [(name, f"{root}/questions/{name}", ask(clean)) for name, ask in questions.items()]
-    manifest = _write_all(question_jobs, parallelism)
+    kept = []
+    if persist:
+        kept = [cat.table(name).persist(StorageLevel.MEMORY_AND_DISK) for name in CATALOG_TABLES]
+        cat = cat.replace(**dict(zip(CATALOG_TABLES, kept)))
+    try:
+        clean = cleaned(cat, episodes=False)
+        profile_jobs = [
+            (f"{stage}/{name}", f"{root}/profiles/{stage}/{name}", profile(c))
+            for stage, c in (("raw", cat), ("cleaned", cleaned(cat, episodes=True)))
+            for name, profile in PROFILES.items()
+        ]
+        _write_all(profile_jobs, parallelism)
+        question_jobs = [(name, f"{root}/questions/{name}", ask(clean)) for name, ask in questions.items()]
+        manifest = _write_all(question_jobs, parallelism)
+    finally:
+        for df in kept:
+            df.unpersist()
     spark: SparkSession = cat.titles.sparkSession
     return spark.createDataFrame(manifest, "question string, output_path string, row_count bigint")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -63,3 +65,17 @@ def test_top_k_per_group_rank_keeps_ties(spark):
     assert sorted((r.id, r.rank) for r in out) == [("x1", 1), ("x2", 1), ("y1", 2), ("y2", 1)]
     dense = top_k_per_group(df, ["g"], [F.col("v").desc_nulls_last()], 2, "dense_rank").collect()
     assert sorted(r.id for r in dense) == ["x1", "x2", "x3", "y1", "y2"]
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    scores=st.lists(st.integers(min_value=0, max_value=4), min_size=1, max_size=60),
+    partitions=st.integers(min_value=1, max_value=7),
+)
+def test_numbering_does_not_depend_on_partitioning(spark, scores, partitions):
+    # Made-up ids; scores drawn by hypothesis, with many ties.
+    rows = [(f"nm{i * 7919 % 1000:07d}{i}", s) for i, s in enumerate(scores)]
+    df = spark.createDataFrame(rows, "id string, score long").repartition(partitions)
+    got = {r.id: r.rank for r in global_row_number(df, "score", "id", prefix_len=4).collect()}
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert got == {ident: i + 1 for i, (ident, _) in enumerate(ordered)}

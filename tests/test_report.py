@@ -23,3 +23,19 @@ def test_catalog_report(spark, tiny_dir, scratch_root):
     assert os.path.isdir(os.path.join(out, "profiles", "raw", "missing"))
     again = catalog_report(Catalog.from_parquet(spark, tiny_dir), out).collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in rows]
+
+
+def test_catalog_report_from_dumps_with_persisted_tables(spark, tiny_dir, scratch_root):
+    from marquee.catalog import CATALOG_TABLES
+    from marquee.sources.tsv import write_dump
+
+    parquet = Catalog.from_parquet(spark, tiny_dir)
+    dumps = {}
+    for name in CATALOG_TABLES:
+        dumps[name] = os.path.join(scratch_root, "report-dumps", name)
+        write_dump(parquet.table(name), dumps[name])
+    out = os.path.join(scratch_root, "report-from-dumps")
+    rows = catalog_report(Catalog.from_tsv(spark, dumps), out, persist=True).collect()
+    expected = dict(duckdb_over(tiny_dir).execute(reference_sql("catalog_report_counts")).fetchall())
+    assert {r.question: r.row_count for r in rows} == expected
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
