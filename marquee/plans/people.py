@@ -195,9 +195,10 @@ def dual_role_comparison(cat: Catalog) -> DataFrame:
 def director_genre_counts(cat: Catalog, min_titles: int = 3, top_n: int | None = None) -> DataFrame:
     """Every (named director, genre) with at least ``min_titles`` titles of any type; with
     ``top_n``, only each director's ``top_n`` genres by count (ties kept)."""
-    titles = clean_titles(cat.titles).select("tconst", F.explode(list_items("genres")).alias("genre"))
+    titles = clean_titles(cat.titles).select("tconst", "genres")
     counts = (
         _director_credits(cat, titles)
+        .withColumn("genre", F.explode(list_items("genres")))
         .groupBy("director", "genre").agg(F.count(F.lit(1)).alias("count"))
         .where(F.col("count") >= min_titles)
     )
@@ -273,13 +274,13 @@ def director_career_summary(cat: Catalog) -> DataFrame:
 
     Each (title, director) counts once even if a crew list repeats the director.
     """
-    credits = clean_crew(cat.crew).select(
-        "tconst", F.explode(F.array_distinct(list_items("directors"))).alias("director")
-    )
+    crew = clean_crew(cat.crew).select("tconst", "directors")
     titles = clean_titles(cat.titles).select("tconst", "startYear")
     ratings = cat.ratings.select("tconst", "averageRating", F.lit(1).alias("_rated"))
+    # Join one row per title, then explode the directors of each.
     stats = (
-        credits.join(titles, on="tconst").join(ratings, on="tconst", how="left")
+        crew.join(titles, on="tconst").join(ratings, on="tconst", how="left")
+        .withColumn("director", F.explode(F.array_distinct(list_items("directors"))))
         .groupBy("director")
         .agg(
             F.count(F.lit(1)).alias("titles"),

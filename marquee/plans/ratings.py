@@ -134,11 +134,13 @@ def genre_trend_by_decade(cat: Catalog) -> DataFrame:
     Each distinct genre of a title counts once; titles without a start year are left out.
     """
     titles = clean_titles(cat.titles).where(F.col("startYear").isNotNull()).select(
-        "tconst", decade("startYear").alias("decade"), F.explode(F.array_distinct(F.split("genres", ","))).alias("genre")
+        "tconst", decade("startYear").alias("decade"), "genres"
     )
     ratings = cat.ratings.select("tconst", "averageRating", F.lit(1).alias("_rated"))
+    # Join one row per title, then explode: the join moves titles, not (title, genre) rows.
     return (
         titles.join(ratings, on="tconst", how="left")
+        .withColumn("genre", F.explode(F.array_distinct(F.split("genres", ","))))
         .groupBy("decade", "genre")
         .agg(
             F.count(F.lit(1)).alias("titles"),
