@@ -41,3 +41,23 @@ def test_whole_table_ranks_avoid_single_partition_windows_over_rows(spark, small
     for line in plan.splitlines():
         if "Window [" in line and "row_number()" in line:
             assert "_bucket" in line, line
+
+
+def test_loading_tables_runs_no_job(spark, tiny_dir, scratch_root):
+    import os
+
+    from marquee.catalog import CATALOG_TABLES
+    from marquee.sources.tsv import write_dump
+
+    dumps = {}
+    for name in ("titles", "akas"):
+        dumps[name] = os.path.join(scratch_root, "load-dumps", name)
+        write_dump(Catalog.from_parquet(spark, tiny_dir).table(name), dumps[name])
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    parquet = Catalog.from_parquet(spark, tiny_dir)
+    frames = [parquet.table(name) for name in CATALOG_TABLES]
+    text = Catalog.from_tsv(spark, dumps)
+    frames += [text.titles, text.akas]
+    assert all(df.columns for df in frames)
+    assert set(tracker.getJobIdsForGroup(None)) == before
