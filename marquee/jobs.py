@@ -13,11 +13,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.catalog import Catalog
+from marquee.plans import (
+    cleaning, episodes, network, people, prediction, profiling, quality, ratings, regions, report, titles,
+)
 from marquee.session import stable_key, work_path
 from marquee.sources import csv_sink
 from marquee.sources.paths import table_stream_location
 from marquee.streaming import feed
-from marquee.plans import cleaning, episodes, network, people, prediction, profiling, quality, ratings, regions, report, titles
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -160,7 +162,7 @@ def late_drop_window_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return feed.late_drop_window_counts(spark, *table_stream_location(spark, catalog_dir, "rating_feed"))
 
 
-# Export and preview.
+# Export and the whole report.
 def export_csv(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Export the titles table as CSV under the session's work folder and read it back as text."""
     titles = Catalog.from_parquet(spark, catalog_dir).titles
@@ -176,6 +178,7 @@ def catalog_report(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return report.catalog_report(Catalog.from_parquet(spark, catalog_dir), out)
 
 
+# Rating model.
 rating_prediction = catalog_job(prediction.rating_prediction)
 
 

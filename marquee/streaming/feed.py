@@ -13,7 +13,11 @@ events and no row is ever dropped for being late. The readers:
 * ``delivered_events`` - each event once, with its first arrival and delivery count;
 * ``current_ratings`` - the ratings table merged with the newest snapshot of each title;
 * ``rating_history`` - validity intervals of each title's rating (type 2 history);
-* ``daily_vote_gain`` - per title and day, the top vote count and its gain over the previous day.
+* ``daily_vote_gain`` - per title and day, the top vote count and its gain over the previous day;
+* ``rating_drift`` - stored ratings beside the feed's newest snapshot.
+
+``arrival_delays`` profiles how late deliveries arrive, and ``hourly_counts_stream`` is the one
+job that drops rows on purpose: a watermarked event-time window count.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import RATING_FEED_SCHEMA
 from marquee.session import stable_key, work_path
+from marquee.sources.paths import exists
 
 PAYLOAD = ("tconst", "averageRating", "numVotes", "computed_at")
 
@@ -76,10 +81,19 @@ def ingest_feed(feed: DataFrame, table_path: str, checkpoint_path: str) -> None:
     query.awaitTermination()
 
 
+EVENT_TABLE_SCHEMA = (
+    "event_id bigint, tconst string, averageRating double, numVotes int, computed_at timestamp, "
+    "first_arrived_at timestamp, deliveries bigint, batch_id bigint"
+)
+
+
 def delivered_events(spark: SparkSession, table_path: str) -> DataFrame:
     """Each event once: the payload of its first delivery, its earliest arrival over all
-    deliveries, and its number of deliveries."""
-    stored = spark.read.parquet(table_path)
+    deliveries, and its number of deliveries. Empty if nothing has been ingested yet."""
+    if not exists(spark, table_path):
+        stored = spark.createDataFrame([], EVENT_TABLE_SCHEMA)
+    else:
+        stored = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table_path)
     return stored.groupBy("event_id").agg(
         F.min(_first_delivery("first_arrived_at")).alias("first"),
         F.sum("deliveries").alias("deliveries"),
