@@ -53,8 +53,10 @@ def global_rank(
 
     rank = 1 + number of rows with a better score; dense rank = 1 + number of better distinct
     scores. NULL scores come after all others and tie with each other. Only the table of distinct
-    scores is ordered in one partition; for count-like scores its size is at most about
-    sqrt(2 * total), and adaptive execution broadcasts it back when it is small.
+    scores is ordered in one partition, so the score should be count-like: n rows whose scores
+    are counts of an underlying table of N rows have at most about sqrt(2 * N) distinct values,
+    and adaptive execution broadcasts that short table back when it is small. For a score with
+    as many distinct values as rows, sort with ``orderBy`` instead (range partitioning).
     """
     counts = df.groupBy(score).agg(F.count(F.lit(1)).alias("_n"))
     order = Window.orderBy(_score_order(score, descending))
