@@ -115,6 +115,7 @@ def rating_prediction(
         evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
         trainRatio=0.8,
         seed=seed,
+        parallelism=len(reg_params),
     )
     model = search.fit(training).bestModel
     training.unpersist()

@@ -59,7 +59,9 @@ def _ranks_ok(values, q, v, slack):
     return ranks and min(abs(r - q * n) for r in ranks) <= slack
 
 
-def test_quartiles_within_rank_error(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quartiles_within_rank_error(spark, data_root, folder):
+    small_dir = os.path.join(data_root, folder)
     cat = Catalog.from_parquet(spark, small_dir)
     rows = profiling.profile_quartiles(cat).collect()
     assert len(rows) == 15
@@ -72,7 +74,9 @@ def test_quartiles_within_rank_error(spark, small_dir):
         assert _ranks_ok(values, r.quantile, r.value, 0.01 * len(values)), r
 
 
-def test_vote_quantiles_within_rank_error(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_vote_quantiles_within_rank_error(spark, data_root, folder):
+    small_dir = os.path.join(data_root, folder)
     cat = Catalog.from_parquet(spark, small_dir)
     rows = ratings.approx_vote_quantiles_by_type(cat).collect()
     con = duckdb.connect()
