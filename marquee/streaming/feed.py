@@ -4,7 +4,9 @@ Ingestion is one streaming query. Each micro-batch is reduced to one row per eve
 payload, earliest arrival and number of deliveries in that batch) and written to a Parquet table
 partitioned by ``batch_id``. The write replaces that batch's partition, so a batch replayed after
 a failure overwrites its own output instead of adding to it. Together with the stream's
-checkpoint, every delivery is counted once, even if the job is stopped and restarted.
+checkpoint, every delivery is counted once, even if the job is stopped and restarted. Every so
+many batches the merged events are written as a snapshot; readers then read the snapshot and
+only the batches after it, so reading does not slow down as batches accumulate.
 
 Everything else reads that table. Partials of one event from different batches merge with
 min/sum, an aggregate that combines map-side, so no streaming state grows with the number of
@@ -22,12 +24,14 @@ job that drops rows on purpose: a watermarked event-time window count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.catalog import RATING_FEED_SCHEMA
 from marquee.session import stable_key, work_path
-from marquee.sources.paths import exists
+from marquee.sources.paths import exists, list_subfolders
 
 PAYLOAD = ("tconst", "averageRating", "numVotes", "computed_at")
 
@@ -81,25 +85,81 @@ def ingest_feed(feed: DataFrame, table_path: str, checkpoint_path: str) -> None:
     query.awaitTermination()
 
 
-EVENT_TABLE_SCHEMA = (
-    "event_id bigint, tconst string, averageRating double, numVotes int, computed_at timestamp, "
-    "first_arrived_at timestamp, deliveries bigint, batch_id bigint"
-)
+EVENT_COLUMNS = "event_id bigint, tconst string, averageRating double, numVotes int, computed_at timestamp, " \
+    "first_arrived_at timestamp, deliveries bigint"
+EVENT_TABLE_SCHEMA = EVENT_COLUMNS + ", batch_id bigint"
 
 
-def delivered_events(spark: SparkSession, table_path: str) -> DataFrame:
-    """Each event once: the payload of its first delivery, its earliest arrival over all
-    deliveries, and its number of deliveries. Empty if nothing has been ingested yet."""
-    if not exists(spark, table_path):
-        stored = spark.createDataFrame([], EVENT_TABLE_SCHEMA)
-    else:
-        stored = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table_path)
-    return stored.groupBy("event_id").agg(
+def _merge_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("event_id").agg(
         F.min(_first_delivery("first_arrived_at")).alias("first"),
         F.sum("deliveries").alias("deliveries"),
     ).select("event_id", *[f"first.{c}" for c in PAYLOAD], "first.first_arrived_at", "deliveries")
 
 
+def _compacted_through(spark: SparkSession, snapshots_path: str) -> int | None:
+    """The last batch the newest complete snapshot covers, or None if there is none."""
+    done = [
+        int(name.split("=", 1)[1]) for name in list_subfolders(spark, snapshots_path)
+        if name.startswith("upto=") and exists(spark, f"{snapshots_path}/{name}/_SUCCESS")
+    ]
+    return max(done) if done else None
+
+
+def delivered_events(spark: SparkSession, table_path: str, snapshots_path: str | None = None) -> DataFrame:
+    """Each event once: the payload of its first delivery, its earliest arrival over all
+    deliveries, and its number of deliveries. Empty if nothing has been ingested yet.
+
+    With ``snapshots_path``, the newest compacted snapshot stands in for every batch it covers,
+    and only later batches are read from the event table (a partition filter on batch_id).
+    """
+    parts = []
+    upto = _compacted_through(spark, snapshots_path) if snapshots_path else None
+    if upto is not None:
+        parts.append(spark.read.schema(EVENT_COLUMNS).parquet(f"{snapshots_path}/upto={upto}"))
+    if exists(spark, table_path):
+        batches = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table_path)
+        if upto is not None:
+            batches = batches.where(F.col("batch_id") > upto)
+        parts.append(batches.drop("batch_id"))
+    if not parts:
+        parts.append(spark.createDataFrame([], EVENT_COLUMNS))
+    return _merge_partials(reduce(DataFrame.unionByName, parts))
+
+
+def compact_events(spark: SparkSession, table_path: str, snapshots_path: str) -> int | None:
+    """Write the merged events of every batch so far as a snapshot ``upto=<last batch>``.
+
+    Nothing is deleted: readers switch to the new snapshot and skip the batches it covers. The
+    snapshot only takes batches up to the last one seen when it starts, so a batch committed
+    meanwhile is read from the event table, never counted twice. Returns the batch covered.
+    """
+    if not exists(spark, table_path):
+        return None
+    last = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table_path).agg(F.max("batch_id")).first()[0]
+    if last is None or last == _compacted_through(spark, snapshots_path):
+        return last
+    upto = _compacted_through(spark, snapshots_path)
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.schema(EVENT_COLUMNS).parquet(f"{snapshots_path}/upto={upto}"))
+    batches = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table_path).where(F.col("batch_id") <= last)
+    if upto is not None:
+        batches = batches.where(F.col("batch_id") > upto)
+    parts.append(batches.drop("batch_id"))
+    _merge_partials(reduce(DataFrame.unionByName, parts)).write.mode("overwrite").parquet(
+        f"{snapshots_path}/upto={last}"
+    )
+    return last
+
+
+def uncompacted_batches(spark: SparkSession, table_path: str, snapshots_path: str) -> int:
+    """How many batch partitions the newest snapshot does not cover (from folder names only)."""
+    upto = _compacted_through(spark, snapshots_path)
+    ids = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, table_path) if n.startswith("batch_id=")]
+    return sum(1 for i in ids if upto is None or i > upto)
+
+
 def _newest_first() -> list[Column]:
     return [F.col("computed_at"), F.col("event_id")]
 
@@ -230,16 +290,23 @@ def write_hourly_counts(counts: DataFrame, table_path: str, checkpoint_path: str
     query.awaitTermination()
 
 
-def ingested_events(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+def ingested_events(
+    spark: SparkSession, folder: str, file_glob: str | None = None, compact_after: int = 64
+) -> DataFrame:
     """Ingest any new feed files in ``folder`` into the event table, then read each event once.
 
-    The event table and stream checkpoint live under the session's checkpoint folder, keyed by
-    the feed location, so calling this again only processes files not seen before.
+    The event table, its snapshots and the stream checkpoint live under the session's
+    checkpoint folder, keyed by the feed location, so calling this again only processes files
+    not seen before. Once ``compact_after`` batches are not covered by a snapshot, a new
+    snapshot is written.
     """
     key = stable_key(folder, file_glob)
     table = work_path(spark, "rating_feed", key, "events")
+    snapshots = work_path(spark, "rating_feed", key, "snapshots")
     ingest_feed(read_feed_stream(spark, folder, file_glob), table, work_path(spark, "rating_feed", key, "checkpoint"))
-    return delivered_events(spark, table)
+    if uncompacted_batches(spark, table, snapshots) >= compact_after:
+        compact_events(spark, table, snapshots)
+    return delivered_events(spark, table, snapshots)
 
 
 def late_drop_window_counts(

@@ -103,3 +103,26 @@ def test_watermark_drops_late_rows(spark):
     feed.write_hourly_counts(counts, f"{work}/counts", f"{work}/checkpoint")
     got = {r.window_start.hour: r.snapshots for r in spark.read.parquet(f"{work}/counts").collect()}
     assert got == {10: 2, 11: 1}
+
+
+def test_compaction_keeps_counts_exact(spark):
+    folder = tempfile.mkdtemp(prefix="feed-compact-")
+    work = tempfile.mkdtemp(prefix="feed-compact-work-")
+    table, snapshots, checkpoint = f"{work}/events", f"{work}/snapshots", f"{work}/checkpoint"
+    _write(folder, "part-1.parquet", FILE_1, 1)
+    _write(folder, "part-2.parquet", FILE_2, 2)
+    feed.ingest_feed(feed.read_feed_stream(spark, folder, max_files_per_trigger=1), table, checkpoint)
+    assert feed.uncompacted_batches(spark, table, snapshots) == 2
+    assert feed.compact_events(spark, table, snapshots) == 1
+    assert feed.uncompacted_batches(spark, table, snapshots) == 0
+    # Made-up late batch: event 1 is delivered again and event 7 is new.
+    _write(folder, "part-3.parquet", [(1, "tt1", 7.0, 100, _ts(1, 10), _ts(5, 9)),
+                                      (7, "tt4", 6.5, 8, _ts(5, 1), _ts(5, 2))], 3)
+    feed.ingest_feed(feed.read_feed_stream(spark, folder, max_files_per_trigger=1), table, checkpoint)
+    merged = {r.event_id: (r.deliveries, r.first_arrived_at) for r in feed.delivered_events(spark, table, snapshots).collect()}
+    plain = {r.event_id: (r.deliveries, r.first_arrived_at) for r in feed.delivered_events(spark, table).collect()}
+    assert merged == plain
+    assert merged[1] == (2, datetime(2026, 1, 1, 10, 1)) and merged[2][0] == 2 and merged[7][0] == 1
+    assert feed.compact_events(spark, table, snapshots) == 2
+    again = {r.event_id: (r.deliveries, r.first_arrived_at) for r in feed.delivered_events(spark, table, snapshots).collect()}
+    assert again == plain
