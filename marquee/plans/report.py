@@ -103,7 +103,7 @@ def catalog_report(
     Profiles go to ``profiles/raw/<name>`` and ``profiles/cleaned/<name>``; each question's answer
     to ``questions/<name>``. Questions read the cleaned titles, crew, akas and people and the raw
     ratings, principals and episodes. Returns one row per question: question, output_path and
-    row_count, in question order.
+    row_count, in question order; the same rows are written to ``manifest``.
 
     With ``persist=True`` the seven tables are kept in memory (spilling to disk) for the run and
     released at its end: worth it when the catalog is read from text dumps, which would
@@ -130,4 +130,6 @@ def catalog_report(
         for df in kept:
             df.unpersist()
     spark: SparkSession = cat.titles.sparkSession
-    return spark.createDataFrame(manifest, "question string, output_path string, row_count bigint")
+    result = spark.createDataFrame(manifest, "question string, output_path string, row_count bigint")
+    export_csv(result.coalesce(1), f"{root}/manifest")
+    return result
