@@ -54,20 +54,25 @@ def cleaned(cat: Catalog, episodes: bool = True) -> Catalog:
 
 # The registered cleaning queries: each returns one cleaned table of the catalog.
 def clean_titles_query(cat: Catalog) -> DataFrame:
+    """Cleaned titles: genres present and an adult flag of 0 or 1."""
     return clean_titles(cat.titles)
 
 
 def clean_crew_query(cat: Catalog) -> DataFrame:
+    """Cleaned crew: rows naming at least one director or writer."""
     return clean_crew(cat.crew)
 
 
 def clean_episodes_query(cat: Catalog) -> DataFrame:
+    """Cleaned episodes: rows with all four fields present."""
     return clean_episodes(cat.episodes)
 
 
 def clean_akas_query(cat: Catalog) -> DataFrame:
+    """Cleaned alternative titles: rows with a region."""
     return clean_akas(cat.akas)
 
 
 def clean_people_query(cat: Catalog) -> DataFrame:
+    """Cleaned people: rows with a primary profession."""
     return clean_people(cat.people)
