@@ -123,9 +123,10 @@ def catalog_report(
             for stage, c in (("raw", cat), ("cleaned", cleaned(cat, episodes=True)))
             for name, profile in PROFILES.items()
         ]
-        _write_all(profile_jobs, parallelism)
         question_jobs = [(name, f"{root}/questions/{name}", ask(clean)) for name, ask in questions.items()]
-        manifest = _write_all(question_jobs, parallelism)
+        # Profiles and answers are independent writes; one pool keeps the cluster busy throughout.
+        written = _write_all(profile_jobs + question_jobs, parallelism)
+        manifest = written[len(profile_jobs):]
     finally:
         for df in kept:
             df.unpersist()
