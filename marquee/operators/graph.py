@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from marquee.operators.ranking import top_k_per_group
 from marquee.session import observation, work_path
 from marquee.sources.paths import remove_own_folder
 
@@ -25,27 +26,6 @@ def distinct_memberships(df: DataFrame, group: str, member: str) -> DataFrame:
     ).distinct()
 
 
-def shared_group_pairs(pairs: DataFrame, min_shared: int) -> DataFrame:
-    """Unordered member pairs (a < b) sharing at least ``min_shared`` groups: a, b, shared.
-
-    Members in fewer than ``min_shared`` groups cannot be in a qualifying pair and are removed
-    first, and groups left with a single member are dropped, so pairs are only formed among
-    members that can qualify. Pairs within a group are inherent to the answer; adaptive
-    execution splits a group that holds a large share of the rows across tasks.
-    """
-    active = pairs.groupBy("m").agg(F.count(F.lit(1)).alias("_deg")).where(F.col("_deg") >= min_shared)
-    kept = pairs.join(active.select("m"), on="m", how="left_semi")
-    shared = kept.groupBy("g").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
-    kept = kept.join(shared.select("g"), on="g", how="left_semi")
-    a = kept.select("g", F.col("m").alias("a"))
-    b = kept.select("g", F.col("m").alias("b"))
-    return (
-        a.join(b, on="g").where(F.col("a") < F.col("b"))
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
-
-
 def _store(df: DataFrame, path: str, observation: Observation | None = None, *metrics: Column) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` and read it back, cutting the lineage.
 
@@ -61,6 +41,66 @@ def _run_folder(pairs: DataFrame, name: str) -> str:
     return work_path(pairs.sparkSession, "iterations", f"{name}-{uuid.uuid4().hex}")
 
 
+def shared_group_pairs(pairs: DataFrame, min_shared: int) -> DataFrame:
+    """Unordered member pairs (a < b) sharing at least ``min_shared`` groups: a, b, shared.
+
+    Exact, without forming every pair inside a group (a group holding a large share of all
+    rows would give quadratically many). Prefix filtering (Chaudhuri et al. 2006): order all
+    groups globally by size, smallest first; if two members share t groups, then the groups of
+    each member without its t-1 largest ones (its prefix) have a group in common. Candidates
+    are pairs sharing a prefix group; a giant group is always among its members' largest and
+    never forms candidates. Each candidate's shared groups are then counted exactly, walking the
+    groups of the member in fewer groups.
+
+    Members in fewer than t groups, and groups left with one member, are removed first, and
+    the remaining memberships are written once as a table in the checkpoint folder. The t-1
+    largest groups of each member come from a top-k per member, which keeps at most t-1 rows per
+    member on each side of the shuffle, so a member in a third of all groups is not sorted in
+    one task.
+    """
+    t = max(min_shared, 1)
+    active = pairs.groupBy("m").agg(F.count(F.lit(1)).alias("_deg")).where(F.col("_deg") >= t)
+    kept = pairs.join(active.select("m"), on="m", how="left_semi")
+    sizes = kept.groupBy("g").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
+    # Read by every step below, so written once to the checkpoint folder instead of recomputed.
+    kept = _store(kept.join(sizes, on="g").select("g", "m", "_size"), f"{_run_folder(pairs, 'pairs')}/kept")
+    order_key = F.struct(F.col("_size"), F.col("g"))
+    if t == 1:
+        prefix = kept.select("g", "m")
+    else:
+        largest = top_k_per_group(
+            kept, ["m"], [F.col("_size").desc(), F.col("g").desc()], t - 1, "row_number", rank_col="_r"
+        )
+        cutoff = largest.groupBy("m").agg(F.min(order_key).alias("_cut"), F.count(F.lit(1)).alias("_n"))
+        prefix = (
+            kept.join(cutoff, on="m")
+            .where((F.col("_n") >= t - 1) & (order_key < F.col("_cut")))
+            .select("g", "m")
+        )
+    a = prefix.select("g", F.col("m").alias("a"))
+    b = prefix.select("g", F.col("m").alias("b"))
+    candidates = a.join(b, on="g").where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    degree = kept.groupBy("m").agg(F.count(F.lit(1)).alias("_d"))
+    oriented = (
+        candidates
+        .join(degree.select(F.col("m").alias("a"), F.col("_d").alias("_da")), on="a")
+        .join(degree.select(F.col("m").alias("b"), F.col("_d").alias("_db")), on="b")
+        .select(
+            "a", "b",
+            F.when(F.col("_da") <= F.col("_db"), F.col("a")).otherwise(F.col("b")).alias("_walk"),
+            F.when(F.col("_da") <= F.col("_db"), F.col("b")).otherwise(F.col("a")).alias("_other"),
+        )
+    )
+    walked = oriented.join(kept.select("g", F.col("m").alias("_walk")), on="_walk")
+    shared = walked.join(
+        kept.select("g", F.col("m").alias("_other")), on=["g", "_other"], how="left_semi"
+    )
+    return (
+        shared.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+        .where(F.col("shared") >= t)
+    )
+
+
 def connected_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every member with the smallest member id of its connected component: m, label.
 

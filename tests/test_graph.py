@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from marquee.operators.graph import connected_components, distinct_memberships, hop_distances, shared_group_pairs
 
 # Made-up (title, person) credits: two groups joined through p3, a chain p5-p6-p7-p8, a loner
@@ -62,3 +65,26 @@ def test_hop_distances_match_bfs(spark):
 def test_shared_group_pairs(spark):
     got = {(r.a, r.b): r.shared for r in shared_group_pairs(_pairs(spark), 2).collect()}
     assert got == {("p1", "p2"): 3, ("p2", "p3"): 2}
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    memberships=st.lists(st.tuples(st.integers(0, 12), st.integers(0, 15)), min_size=1, max_size=120),
+    min_shared=st.integers(1, 4),
+)
+def test_shared_group_pairs_match_brute_force(spark, memberships, min_shared):
+    # Made-up memberships, plus one group holding every member.
+    rows = {(f"g{g:02d}", f"m{m:02d}") for g, m in memberships} | {("giant", f"m{m:02d}") for m in range(16)}
+    groups = defaultdict(set)
+    for g, m in rows:
+        groups[m].add(g)
+    want = {}
+    members = sorted(groups)
+    for i, a in enumerate(members):
+        for b in members[i + 1:]:
+            n = len(groups[a] & groups[b])
+            if n >= min_shared:
+                want[(a, b)] = n
+    df = spark.createDataFrame(sorted(rows), "g string, m string")
+    got = {(r.a, r.b): r.shared for r in shared_group_pairs(df, min_shared).collect()}
+    assert got == want
