@@ -56,6 +56,17 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "rating_feed": RATING_FEED_SCHEMA,
 }
 
+# File names of the public tab-separated dumps, per table.
+DUMP_FILE_NAMES: dict[str, str] = {
+    "titles": "title.basics.tsv.gz",
+    "ratings": "title.ratings.tsv.gz",
+    "akas": "title.akas.tsv.gz",
+    "principals": "title.principals.tsv.gz",
+    "crew": "title.crew.tsv.gz",
+    "people": "name.basics.tsv.gz",
+    "episodes": "title.episode.tsv.gz",
+}
+
 # Columns each table's profile looks at in detail (statistics, quartiles, top values, histograms).
 PROFILED_COLUMNS: dict[str, tuple[str, ...]] = {
     "titles": ("startYear", "endYear", "runtimeMinutes"),
@@ -106,6 +117,12 @@ class Catalog:
 
         return cls(loader=load)
 
+    @classmethod
+    def from_dump_folder(cls, spark: SparkSession, folder: str) -> Catalog:
+        """The seven dumps in ``folder`` under their public file names (``title.basics.tsv.gz``...)."""
+        folder = folder.rstrip("/")
+        return cls.from_tsv(spark, {name: f"{folder}/{file}" for name, file in DUMP_FILE_NAMES.items()})
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             if self._loader is None:

@@ -249,3 +249,29 @@ def preview_rows(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("tconst"
 def preview_titles(cat: Catalog, n: int = 10) -> DataFrame:
     """The first ``n`` titles by id with the table's total row count."""
     return preview_rows(cat.titles, n, ("tconst",))
+
+
+def profile(df: DataFrame, name: str, columns: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """Every profile of one DataFrame, keyed by profile name, all lazy.
+
+    ``shape``, ``missing`` and ``preview`` cover all columns. With ``columns``: ``stats`` for
+    all of them, ``quartiles``, ``histogram`` and ``density`` for the numeric ones (histogram and
+    density over rows where all of those are non-NULL), ``top_values`` for the text ones.
+    """
+    cat = Catalog.of(**{name: df})
+    result = {
+        "shape": profile_shape(cat, (name,)),
+        "missing": missing_counts(df, name),
+        "preview": df.limit(5),
+    }
+    if columns:
+        numeric = tuple(c for c in columns if isinstance(df.schema[c].dataType, T.NumericType))
+        text = tuple(c for c in columns if _is_text(df, c))
+        result["stats"] = profile_stats(cat, {name: tuple(columns)})
+        if numeric:
+            result["quartiles"] = profile_quartiles(cat, {name: numeric})
+            result["histogram"] = profile_histogram(cat, {name: numeric})
+            result["density"] = profile_density(cat, {name: numeric})
+        if text:
+            result["top_values"] = profile_top_values(cat, {name: text})
+    return result

@@ -173,3 +173,25 @@ def test_profiles_survive_degenerate_tables(spark, shape):
     hist = profiling.profile_histogram(cat, columns).collect()
     assert len(hist) == (60 if shape == "constant" else 0)
     assert profiling.profile_density(cat, columns).count() == 0
+
+
+def test_profile_any_dataframe(spark):
+    df = spark.createDataFrame([(1, "a", 2.5), (2, None, 3.5), (2, "", None)], "n int, s string, x double")
+    profiles = profiling.profile(df, "sample", ["n", "s", "x"])
+    assert set(profiles) == {"shape", "missing", "preview", "stats", "quartiles", "histogram", "density", "top_values"}
+    assert {r.column_name: r.missing_count for r in profiles["missing"].collect()} == {"n": 0, "s": 2, "x": 1}
+    assert sum(r["count"] for r in profiles["histogram"].where("column_name = 'n'").collect()) == 2
+    for frame in profiles.values():
+        frame.collect()
+
+
+def test_dump_folder_uses_public_file_names(spark, tiny_dir, scratch_root):
+    from marquee.catalog import CATALOG_TABLES, DUMP_FILE_NAMES
+
+    folder = os.path.join(scratch_root, "dump-folder")
+    parquet = Catalog.from_parquet(spark, tiny_dir)
+    for name in CATALOG_TABLES:
+        tsv.write_dump(parquet.table(name), os.path.join(folder, DUMP_FILE_NAMES[name]))
+    dumps = Catalog.from_dump_folder(spark, folder)
+    for name in CATALOG_TABLES:
+        assert dumps.table(name).count() == parquet.table(name).count()
