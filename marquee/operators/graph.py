@@ -104,33 +104,43 @@ def shared_group_pairs(pairs: DataFrame, min_shared: int) -> DataFrame:
 def connected_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every member with the smallest member id of its connected component: m, label.
 
-    Each round moves labels member -> group -> member (a min per group, then a min per member)
-    and then jumps every label to its own label (label of the label), which halves the remaining
-    distance to the component's minimum. Min aggregates combine map-side, so a member in a third
-    of all groups is no hotter than any other. Each round is written once as a Parquet table in
-    the session's checkpoint folder, counting changed labels during that write; rounds stop when
-    none changed. Earlier rounds' tables are removed as soon as the next one is written.
+    Labels start as the members' own ids and only decrease. Each round pushes the labels of the
+    members that changed in the previous round (all members in the first round) to the groups
+    they are in (a min per group) and on to those groups' members (a min per member), then lets
+    every member that improved jump to its new label's own label, which halves the remaining
+    distance to the component's minimum. A member whose label did not change has already
+    passed it on, so later rounds touch only the groups of changed members, typically a small
+    fraction of all rows. Min aggregates combine map-side, so a member in a third of all groups
+    is no hotter than any other. Each round's labels are written once as a Parquet table in the
+    session's checkpoint folder, counting changes during that write; rounds stop when nothing
+    changed. Earlier rounds' tables are removed as soon as the next one is written.
     """
     spark = pairs.sparkSession
     run = _run_folder(pairs, "components")
     pairs = _store(pairs.select("g", "m"), f"{run}/pairs")
     labels = pairs.select("m").distinct().withColumn("label", F.col("m"))
+    changed = labels
     for r in range(1, max_rounds + 1):
-        group_min = pairs.join(labels, on="m").groupBy("g").agg(F.min("label").alias("_gl"))
+        group_min = pairs.join(changed, on="m").groupBy("g").agg(F.min("label").alias("_gl"))
         reached = pairs.join(group_min, on="g").groupBy("m").agg(F.min("_gl").alias("_ml"))
         step = labels.join(reached, on="m", how="left").select(
             "m", F.least("label", F.coalesce("_ml", "label")).alias("label"), F.col("label").alias("_old")
         )
-        parent = step.select(F.col("m").alias("label"), F.col("label").alias("_pl"))
-        jumped = step.join(parent, on="label", how="left").select(
-            "m", F.least("label", F.coalesce("_pl", "label")).alias("label"), "_old"
+        parent = labels.select(F.col("m").alias("label"), F.col("label").alias("_pl"))
+        jumped = (
+            step.where(F.col("label") < F.col("_old")).select("m", "label")
+            .join(parent, on="label", how="left")
+            .select("m", F.least("label", F.coalesce("_pl", "label")).alias("_jl"))
+        )
+        updated = step.join(jumped, on="m", how="left").select(
+            "m", F.coalesce("_jl", "label").alias("label"), (F.coalesce("_jl", "label") != F.col("_old")).alias("_changed")
         )
         changes = observation(f"components-{r}")
-        labels = _store(
-            jumped, f"{run}/labels-{r}", changes, F.count_if(F.col("label") != F.col("_old")).alias("changed")
-        ).select("m", "label")
+        stored = _store(updated, f"{run}/labels-{r}", changes, F.count_if("_changed").alias("changed"))
         if r > 1:
             remove_own_folder(spark, f"{run}/labels-{r - 1}")
+        labels = stored.select("m", "label")
+        changed = stored.where(F.col("_changed")).select("m", "label")
         if changes.get["changed"] == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
