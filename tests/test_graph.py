@@ -88,3 +88,27 @@ def test_shared_group_pairs_match_brute_force(spark, memberships, min_shared):
     df = spark.createDataFrame(sorted(rows), "g string, m string")
     got = {(r.a, r.b): r.shared for r in shared_group_pairs(df, min_shared).collect()}
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    memberships=st.lists(st.tuples(st.integers(0, 30), st.integers(0, 40)), min_size=1, max_size=80),
+    giant=st.booleans(),
+)
+def test_components_and_hops_match_bfs_on_random_graphs(spark, memberships, giant):
+    # Made-up memberships; optionally one group holding a third of the members.
+    rows = {(f"g{g:02d}", f"m{m:02d}") for g, m in memberships}
+    if giant:
+        rows |= {("giant", f"m{m:02d}") for m in range(0, 40, 3)}
+    by_group = defaultdict(set)
+    for g, m in rows:
+        by_group[g].add(m)
+    adj = defaultdict(set)
+    for members in by_group.values():
+        for a in members:
+            adj[a] |= members - {a}
+    df = spark.createDataFrame(sorted(rows), "g string, m string")
+    got = {r.m: r.label for r in connected_components(df).collect()}
+    assert got == {m: min(_bfs(adj, m)) for m in adj}
+    source = min(adj)
+    assert {r.m: r.distance for r in hop_distances(df, source).collect()} == _bfs(adj, source)
