@@ -35,6 +35,10 @@ from marquee.sources.paths import exists, list_subfolders
 
 PAYLOAD = ("tconst", "averageRating", "numVotes", "computed_at")
 
+# Layout version of the stored event table; part of its folder name, so a changed layout
+# starts a fresh table instead of resuming one it cannot read.
+EVENT_TABLE_FORMAT = "events-v2"
+
 
 def read_feed_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
@@ -300,7 +304,7 @@ def ingested_events(
     not seen before. Once ``compact_after`` batches are not covered by a snapshot, a new
     snapshot is written.
     """
-    key = stable_key(folder, file_glob)
+    key = stable_key(folder, file_glob, EVENT_TABLE_FORMAT)
     table = work_path(spark, "rating_feed", key, "events")
     snapshots = work_path(spark, "rating_feed", key, "snapshots")
     ingest_feed(read_feed_stream(spark, folder, file_glob), table, work_path(spark, "rating_feed", key, "checkpoint"))
