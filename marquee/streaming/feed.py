@@ -196,17 +196,33 @@ def current_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:
 def rating_history(events: DataFrame) -> DataFrame:
     """Validity intervals of each title's rating: one row per event, valid from its computed_at
     until the title's next event (NULL for the current one). Late events are placed by
-    computed_at, so intervals never overlap and cover the first to the last snapshot."""
-    w = Window.partitionBy("tconst").orderBy(*_newest_first())
-    nxt = F.lead("computed_at").over(w)
-    return events.select(
-        "tconst",
-        F.col("computed_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
-        "averageRating",
-        "numVotes",
-        "event_id",
+    computed_at, so intervals never overlap and cover the first to the last snapshot.
+
+    The next event is found within each (title, UTC day) by a window; the last event of a day
+    takes the first event of the title's next day with events, from a short table of one row
+    per title and day. So no title, however many snapshots it has, is ordered in one task.
+    """
+    order = [F.col("computed_at"), F.col("event_id")]
+    dated = events.withColumn("_day", utc_day("computed_at"))
+    within_day = Window.partitionBy("tconst", "_day").orderBy(*order)
+    firsts = dated.groupBy("tconst", "_day").agg(F.min(F.struct(*order)).alias("_first"))
+    next_day = firsts.select(
+        "tconst", "_day",
+        F.lead(F.col("_first.computed_at")).over(Window.partitionBy("tconst").orderBy("_day")).alias("_next_day"),
+    )
+    nxt = F.coalesce(F.col("_next_in_day"), F.col("_next_day"))
+    return (
+        dated.withColumn("_next_in_day", F.lead("computed_at").over(within_day))
+        .join(next_day, on=["tconst", "_day"])
+        .select(
+            "tconst",
+            F.col("computed_at").alias("valid_from"),
+            nxt.alias("valid_to"),
+            nxt.isNull().alias("is_current"),
+            "averageRating",
+            "numVotes",
+            "event_id",
+        )
     )
 
 
