@@ -195,3 +195,32 @@ def test_dump_folder_uses_public_file_names(spark, tiny_dir, scratch_root):
     dumps = Catalog.from_dump_folder(spark, folder)
     for name in CATALOG_TABLES:
         assert dumps.table(name).count() == parquet.table(name).count()
+
+
+def test_billing_and_display_title_use_numeric_ordering(spark):
+    from marquee.plans import regions
+
+    credits = [{"tconst": "tt1", "ordering": o, "nconst": f"nm{o}", "category": "actor"} for o in ("10", "9", "2", "1")]
+    credits.append({"tconst": "tt1", "ordering": "1", "nconst": "nm1", "category": "actor"})  # an exact copy
+    credits.append({"tconst": "tt1", "ordering": "3", "nconst": "nm3", "category": "director"})
+    cat = Catalog.of(principals=_table(spark, "principals", credits))
+    got = [(r.billing, r.nconst) for r in people.top_billed_cast(cat).orderBy("billing").collect()]
+    assert got == [(1, "nm1"), (2, "nm2"), (3, "nm9")]
+
+    akas = [{"titleId": "tt1", "ordering": "10", "title": "Ten", "region": "US", "types": None},
+            {"titleId": "tt1", "ordering": "9", "title": "Nine", "region": "US", "types": None},
+            {"titleId": "tt1", "ordering": "12", "title": "Shown", "region": "DE", "types": "display"},
+            {"titleId": "tt1", "ordering": "2", "title": "Zwei", "region": "DE", "types": None},
+            {"titleId": "tt1", "ordering": "1", "title": None, "region": "DE", "types": "display"}]
+    cat = Catalog.of(akas=_table(spark, "akas", akas))
+    got = {(r.region, r.title) for r in regions.localized_display_title(cat).collect()}
+    assert got == {("US", "Nine"), ("DE", "Shown")}
+
+
+def test_episode_numbering_gaps_ignore_junk_and_repeats(spark):
+    eps = [{"tconst": f"tt{i}", "parentTconst": "tt0", "seasonNumber": s, "episodeNumber": e}
+           for i, (s, e) in enumerate([("1", "1"), ("1", "4"), ("1", "4"), (" 1", "007"), ("1", "x"), ("1", "0"),
+                                       ("S01", "2"), ("2", "-3"), (None, "5")], start=1)]
+    cat = Catalog.of(episodes=_table(spark, "episodes", eps))
+    got = [tuple(r) for r in episodes.episode_numbering_gaps(cat).collect()]
+    assert got == [("tt0", 1, 3, 7, 4)]
