@@ -61,3 +61,14 @@ def test_loading_tables_runs_no_job(spark, tiny_dir, scratch_root):
     frames += [text.titles, text.akas]
     assert all(df.columns for df in frames)
     assert set(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_command_line_runs_a_job(spark, tiny_dir, scratch_root):
+    import os
+
+    from marquee.__main__ import _job_names, main
+
+    assert "yearly_vote_chart" in _job_names() and "catalog_job" not in _job_names()
+    out = os.path.join(scratch_root, "cli", "chart")
+    assert main(["run", "yearly_vote_chart", tiny_dir, out]) == 0
+    assert spark.read.parquet(out).count() == jobs.yearly_vote_chart(spark, tiny_dir).count()
