@@ -126,3 +126,18 @@ def test_compaction_keeps_counts_exact(spark):
     assert feed.compact_events(spark, table, snapshots) == 2
     again = {r.event_id: (r.deliveries, r.first_arrived_at) for r in feed.delivered_events(spark, table, snapshots).collect()}
     assert again == plain
+
+
+def test_hourly_counts_job_over_stored_feed(spark, tiny_dir):
+    from pyspark.sql import functions as F
+
+    from marquee import jobs
+
+    counts = jobs.late_drop_window_counts(spark, tiny_dir)
+    rows = spark.read.parquet(f"{tiny_dir}/rating_feed.parquet")
+    latest = rows.agg(F.max("computed_at")).first()[0]
+    # The stored feed is one file, so one micro-batch: nothing is late, and every window that
+    # ends before the final watermark (latest computed_at minus two hours) is emitted in full.
+    closed = rows.where(F.col("computed_at") < F.date_trunc("hour", F.lit(latest) - F.expr("INTERVAL 2 HOURS")))
+    assert counts.agg(F.sum("snapshots")).first()[0] == closed.count()
+    assert counts.agg(F.max("window_end")).first()[0] <= latest
