@@ -108,7 +108,8 @@ def catalog_report(
     With ``persist=True`` the seven tables are kept in memory (spilling to disk) for the run and
     released at its end: worth it when the catalog is read from text dumps, which would
     otherwise be parsed again by every profile and question. Stored Parquet tables are cheaper
-    to scan again than to cache.
+    to scan again than to cache. The join of cleaned titles and ratings, shared by many
+    questions, is always cached for the run.
     """
     root = output_root.rstrip("/")
     questions = QUESTIONS if questions is None else questions
@@ -118,6 +119,9 @@ def catalog_report(
         cat = cat.replace(**dict(zip(CATALOG_TABLES, kept)))
     try:
         clean = cleaned(cat, episodes=False)
+        # Many questions start from cleaned titles joined to ratings; cached for the run, the
+        # join is computed once and Spark substitutes it wherever a question's plan contains it.
+        kept.append(ratings.rated_titles(clean).persist(StorageLevel.MEMORY_AND_DISK))
         profile_jobs = [
             (f"{stage}/{name}", f"{root}/profiles/{stage}/{name}", profile(c))
             for stage, c in (("raw", cat), ("cleaned", cleaned(cat, episodes=True)))
