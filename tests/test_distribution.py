@@ -9,6 +9,8 @@ import os
 import duckdb
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from marquee.catalog import Catalog
 from marquee.operators.distribution import equal_width_histogram, gaussian_kde_curve
@@ -108,3 +110,14 @@ def test_titles_per_region_within_error(spark, data_root, folder):
     assert got.keys() == exact.keys()
     for region, n in exact.items():
         assert abs(got[region] - n) <= 0.05 * n + 2, region
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.integers(-50, 50).map(float), st.floats(0, 10).map(lambda x: round(x, 1))), min_size=1, max_size=60))
+def test_histogram_matches_numpy_on_random_values(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = equal_width_histogram(df, ["x"], bins=30).orderBy("bin").collect()
+    lo, hi = min(values), max(values)
+    edges_range = (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
+    counts, _ = np.histogram(values, bins=30, range=edges_range)
+    assert [r["count"] for r in got] == counts.tolist()
