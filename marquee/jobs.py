@@ -125,6 +125,7 @@ person_known_for_titles = catalog_job(people.person_known_for_titles)
 director_career_summary = catalog_job(people.director_career_summary)
 genre_pairs = catalog_job(titles.genre_pairs)
 season_ratings = catalog_job(episodes.season_ratings)
+people_by_profession = catalog_job(people.people_by_profession)
 
 # Collaboration network.
 co_star_pairs = catalog_job(network.co_star_pairs)

@@ -294,3 +294,15 @@ def director_career_summary(cat: Catalog) -> DataFrame:
     return stats.join(names, on="director", how="left").select(
         "director", "primaryName", "titles", "first_year", "last_year", "rated_titles", "avg_rating"
     )
+
+
+def people_by_profession(cat: Catalog) -> DataFrame:
+    """People per single profession of the cleaned people table; a person listing a profession
+    twice counts once for it. Sorted by count descending, then profession."""
+    professions = clean_people(cat.people).select(
+        "nconst", F.explode(F.array_distinct(list_items("primaryProfession"))).alias("profession")
+    )
+    return (
+        professions.groupBy("profession").agg(F.count(F.lit(1)).alias("people"))
+        .orderBy(F.col("people").desc(), F.col("profession"))
+    )
