@@ -39,14 +39,14 @@ def test_titles_dump_reads_odd_rows(spark, scratch_root):
 def test_header_named_text_scan(spark, scratch_root):
     # Made-up aka rows: types with a \x02 separator and an empty field.
     header = "titleId\tordering\ttitle\tregion\tlanguage\ttypes\tattributes\tisOriginalTitle"
-    rows = ["tt0000001\t1\tA\tUS\ten\timdbDisplay\x02working\t\\N\t0", "tt0000001\t2\t\tXWW\t\\N\t\\N\t\\N\t1"]
+    rows = ["tt0000001\t1\tA\tUS\ten\tdisplay\x02working\t\\N\t0", "tt0000001\t2\t\tXWW\t\\N\t\\N\t\\N\t1"]
     path = os.path.join(scratch_root, "dumps", "akas.tsv.gz")
     _write_gz(path, [header, *rows])
     declared = tsv.read_akas_dump(spark, path)
     named = tsv.read_dump(spark, "akas", path, header_names=True)
     assert named.columns == declared.columns
     assert [tuple(r) for r in named.collect()] == [tuple(r) for r in declared.collect()] == [
-        ("tt0000001", "1", "A", "US", "en", "imdbDisplay\x02working", None, "0"),
+        ("tt0000001", "1", "A", "US", "en", "display\x02working", None, "0"),
         ("tt0000001", "2", None, "XWW", None, None, None, "1"),
     ]
 
