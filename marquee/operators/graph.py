@@ -8,6 +8,7 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from functools import reduce
 
@@ -101,52 +102,56 @@ def shared_group_pairs(pairs: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
-def connected_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
+def edge_components(edges: DataFrame) -> DataFrame:
+    """Label every node of an undirected graph with the smallest node of its component: m, label.
+
+    ``edges`` has columns a and b. Alternates two steps (Kiveris et al. 2014): each node hands its
+    smallest neighbour first to its larger neighbours, then to its smaller ones, until every
+    component is a star around its smallest node. The number of rounds grows with the logarithm of
+    the longest path, whatever the order of the ids. A node's smallest neighbour is a map-side
+    aggregate, so a node in a third of all edges is no single task's work; each round is written
+    once as a table in the checkpoint folder, and a fingerprint of the edges taken during that
+    write tells when nothing changes any more.
+    """
+    spark = edges.sparkSession
+    run = _run_folder(edges, "components")
+    links = edges.select("a", "b").where(F.col("a") != F.col("b"))
+    links = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    last, r = None, 0
+    while True:
+        seen = observation(f"components-{r}")
+        mark = F.struct(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)")).alias("h"))
+        links = _store(links, f"{run}/links-{r}", seen, mark.alias("mark"))
+        if r:
+            remove_own_folder(spark, f"{run}/links-{r - 1}")
+        mark = tuple(seen.get["mark"])
+        if mark == last or not mark[0]:
+            break
+        last, r = mark, r + 1
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
+        large = both.where(F.col("v") > F.col("u")).join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
+        small = large.join(lowest, "u").where(F.col("v") != F.col("low")).select(F.col("v").alias("u"), F.col("low").alias("v"))
+        links = small.unionByName(lowest.select("u", F.col("low").alias("v"))).distinct()
+    return links.select(F.col("u").alias("m"), F.col("v").alias("label")).unionByName(
+        links.select(F.col("v").alias("m"), F.col("v").alias("label")).distinct()
+    )
+
+
+def connected_components(pairs: DataFrame) -> DataFrame:
     """Label every member with the smallest member id of its connected component: m, label.
 
-    Labels start as the members' own ids and only decrease. Each round pushes the labels of the
-    members that changed in the previous round (all members in the first round) to the groups
-    they are in (a min per group) and on to those groups' members (a min per member), then lets
-    every member that improved jump to its new label's own label, which halves the remaining
-    distance to the component's minimum. A member whose label did not change has already
-    passed it on, so later rounds touch only the groups of changed members, typically a small
-    fraction of all rows. Min aggregates combine map-side, so a member in a third of all groups
-    is no hotter than any other. Each round's labels are written once as a Parquet table in the
-    session's checkpoint folder, counting changes during that write; rounds stop when nothing
-    changed. Earlier rounds' tables are removed as soon as the next one is written.
+    A group's members are linked to its smallest member, which connects them without pairing them.
     """
-    spark = pairs.sparkSession
-    run = _run_folder(pairs, "components")
-    pairs = _store(pairs.select("g", "m"), f"{run}/pairs")
-    labels = pairs.select("m").distinct().withColumn("label", F.col("m"))
-    changed = labels
-    for r in range(1, max_rounds + 1):
-        group_min = pairs.join(changed, on="m").groupBy("g").agg(F.min("label").alias("_gl"))
-        reached = pairs.join(group_min, on="g").groupBy("m").agg(F.min("_gl").alias("_ml"))
-        step = labels.join(reached, on="m", how="left").select(
-            "m", F.least("label", F.coalesce("_ml", "label")).alias("label"), F.col("label").alias("_old")
-        )
-        parent = labels.select(F.col("m").alias("label"), F.col("label").alias("_pl"))
-        jumped = (
-            step.where(F.col("label") < F.col("_old")).select("m", "label")
-            .join(parent, on="label", how="left")
-            .select("m", F.least("label", F.coalesce("_pl", "label")).alias("_jl"))
-        )
-        updated = step.join(jumped, on="m", how="left").select(
-            "m", F.coalesce("_jl", "label").alias("label"), (F.coalesce("_jl", "label") != F.col("_old")).alias("_changed")
-        )
-        changes = observation(f"components-{r}")
-        stored = _store(updated, f"{run}/labels-{r}", changes, F.count_if("_changed").alias("changed"))
-        if r > 1:
-            remove_own_folder(spark, f"{run}/labels-{r - 1}")
-        labels = stored.select("m", "label")
-        changed = stored.where(F.col("_changed")).select("m", "label")
-        if changes.get["changed"] == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
-def hop_distances(pairs: DataFrame, source: str, max_rounds: int = 1000) -> DataFrame:
+    pairs = _store(pairs.select("g", "m"), f"{_run_folder(pairs, 'components')}/pairs")
+    first = pairs.groupBy("g").agg(F.min("m").alias("b"))
+    labels = edge_components(pairs.select("g", F.col("m").alias("a")).join(first, "g").select("a", "b"))
+    alone = pairs.select("m").distinct().join(labels, "m", "left_anti")
+    return labels.unionByName(alone.select("m", F.col("m").alias("label")))
+
+
+def hop_distances(pairs: DataFrame, source: str) -> DataFrame:
     """Fewest links from ``source`` to every reachable member: m, distance (source has 0).
 
     Breadth-first: each round takes the groups of the members reached last round and their
@@ -161,7 +166,7 @@ def hop_distances(pairs: DataFrame, source: str, max_rounds: int = 1000) -> Data
     )
     rounds = [frontier]
     reached = frontier
-    for depth in range(1, max_rounds + 1):
+    for depth in itertools.count(1):
         groups = pairs.join(frontier.select("m"), on="m", how="left_semi").select("g").distinct()
         new = (
             pairs.join(groups, on="g", how="left_semi").select("m").distinct()
@@ -174,6 +179,4 @@ def hop_distances(pairs: DataFrame, source: str, max_rounds: int = 1000) -> Data
             break
         rounds.append(frontier)
         reached = reduce(DataFrame.unionByName, rounds)
-    else:
-        raise RuntimeError(f"search did not finish within {max_rounds} rounds")
     return reached.select("m", F.col("distance").cast("int").alias("distance"))

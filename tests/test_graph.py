@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict, deque
 
 from hypothesis import given, settings
@@ -112,3 +113,13 @@ def test_components_and_hops_match_bfs_on_random_graphs(spark, memberships, gian
     assert got == {m: min(_bfs(adj, m)) for m in adj}
     source = min(adj)
     assert {r.m: r.distance for r in hop_distances(df, source).collect()} == _bfs(adj, source)
+
+
+def test_a_long_chain_with_shuffled_ids_is_one_component(spark):
+    # Made-up memberships: person i and i + 1 share title i; the ids are in random order.
+    people = [f"p{i:05d}" for i in range(2000)]
+    random.Random(5).shuffle(people)
+    rows = [(f"t{i}", person) for i, pair in enumerate(zip(people, people[1:])) for person in pair]
+    labels = connected_components(spark.createDataFrame(rows, "g string, m string"))
+    assert labels.select("label").distinct().collect() == [("p00000",)]
+    assert labels.count() == 2000
