@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, line_quality, near_dedup, token_counts, token_store
+from marquee.llm import decontamination, line_quality, near_dedup, ngram_rules, source_mix, token_counts, token_store
 from marquee.llm.tables import read_table
 
 
@@ -59,3 +59,17 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and store the corpus; documents with their place and checksum, read back from the files."""
     return token_store.store_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with how many words a mix of sources by target weights takes of them."""
+    planned = source_mix.plan_mix(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    return planned.select(
+        "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken")
+    )
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with their counts and the verdict of rules and n-grams; good labels name trusted text."""
+    trusted = read_table(spark, folder, "labels").where("quality = 1").where(outside_hold_out())
+    return ngram_rules.judge(read_table(spark, folder, "documents"), trusted)
