@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, line_quality, near_dedup, ngram_rules, source_mix, token_counts, token_store
+from marquee.llm import decontamination, line_quality, near_dedup, ngram_rules, source_mix, token_counts, token_store, warc
 from marquee.llm.tables import read_table
 
 
@@ -73,3 +73,11 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with their counts and the verdict of rules and n-grams; good labels name trusted text."""
     trusted = read_table(spark, folder, "labels").where("quality = 1").where(outside_hold_out())
     return ngram_rules.judge(read_table(spark, folder, "documents"), trusted)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to web archives and read back: payload size and digest, and what revisits what."""
+    found = warc.archive_pages(read_table(spark, folder, "pages"), payloads=False)
+    return found.select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
+    )

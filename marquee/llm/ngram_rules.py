@@ -18,13 +18,16 @@ from marquee.llm.columns import NO_SPACE, bound, spaced_words, total
 WINDOW = 5
 
 
-def grams(words: Column, buckets: int) -> Column:
-    """Bucket numbers of all words and of all pairs of neighbouring words."""
-    pairs = F.zip_with(
-        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-        lambda a, b: F.pmod(F.hash(a, b), F.lit(buckets)),
-    )
-    return F.concat(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(buckets))), pairs)
+def joined(left: Column, right: Column, gap: int) -> Column:
+    """Hashes of each left element with the right one ``gap`` places further on."""
+    count = F.greatest(F.least(F.size(left), F.size(right) - gap), F.lit(0))
+    return F.zip_with(F.slice(left, 1, count), F.slice(right, gap + 1, count), lambda a, b: F.xxhash64(a, b))
+
+
+def hashed(rows: DataFrame) -> DataFrame:
+    """Adds the hashes of all words and of all pairs of neighbouring words."""
+    singles = rows.withColumn("singles", F.transform("words", lambda word: F.xxhash64(word)))
+    return singles.withColumn("pairs", joined(F.col("singles"), F.col("singles"), 1))
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int, prior: int, max_trusted: int) -> list[float]:
@@ -40,8 +43,8 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int, prior: int
     # The hint is safe: the ids are limited to max_trusted rows.
     marked = texts.join(F.broadcast(ids), "doc_id", "left").select(F.col("good").isNotNull().alias("good"), spaced_words(F.col("text")).alias("words"))
     counts = (
-        marked.select("good", F.explode(grams(F.col("words"), buckets)).alias("bucket"))
-        .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count_if("good").alias("good")).collect()
+        hashed(marked).select("good", F.explode(F.concat("singles", "pairs")).alias("gram"))
+        .groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.count_if("good").alias("good")).collect()
     )
     everything, good = sum(row.n for row in counts), sum(row.good for row in counts)
     weights = [0.0] * buckets
@@ -51,11 +54,12 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int, prior: int
     return weights
 
 
-def repeated_words(words: Column) -> Column:
-    """How many words stand in windows of WINDOW words that occur at least twice in the text."""
-    windows = F.when(F.size(words) >= WINDOW, F.transform(
-        F.sequence(F.lit(1), F.size(words) - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(words, i, WINDOW))
-    )).otherwise(F.expr("cast(array() as array<bigint>)"))
+def repeated_words(pairs: Column) -> Column:
+    """How many words stand in windows of WINDOW words that occur at least twice in the text.
+
+    Windows are put together from hashes of neighbouring words: two pairs, and the pair one further on.
+    """
+    windows = bound(joined(pairs, pairs, 2), lambda fours: joined(fours, pairs, 3))
 
     def covered(hashes: Column) -> Column:
         ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -88,16 +92,15 @@ def judge(
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), spaced_words(F.col("text")).alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NO_SPACE))
-    score = bound(grams(F.col("words"), buckets), lambda found: F.aggregate(
-        found, F.lit(0.0), lambda sum_, bucket: sum_ + F.get(table, bucket)
-    ) / F.greatest(F.size(found), F.lit(1)))
-    counted = rows.select(
+    weigh = lambda sum_, gram: sum_ + F.get(table, F.pmod(gram, F.lit(buckets)).cast("int"))
+    score = F.aggregate("pairs", F.aggregate("singles", F.lit(0.0), weigh), weigh) / F.greatest(F.size("singles") + F.size("pairs"), F.lit(1))
+    counted = hashed(rows).select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", "[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
         bound(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).alias("n_repeat_words"),
+        repeated_words(F.col("pairs")).alias("n_repeat_words"),
         score.alias("llr"),
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))

@@ -45,3 +45,8 @@ SPACED_WORDS = byte_table(bytes(range(0x09, 0x0E)) + b" ")
 PLAIN_WORDS = byte_table(
     bytes(range(0x00, 0x30)) + bytes(range(0x3A, 0x41)) + bytes(range(0x5B, 0x61)) + bytes(range(0x7B, 0x80))
 )
+
+
+def one_by_one(files: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that each stand for a whole file of work, up to 10,000 tasks at once."""
+    return files.repartition(max(1, min(files.count(), 10_000)), key)

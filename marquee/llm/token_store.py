@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm import files
-from marquee.llm.tables import SPACED_WORDS, scratch_path, stored
+from marquee.llm.tables import SPACED_WORDS, one_by_one, scratch_path, stored
 from marquee.llm.wavelet import WaveletFile, pack
 
 MANIFEST = "part long, shard long, path string, n_docs long, n_tokens long"
@@ -134,11 +134,7 @@ def read_shards(manifest: DataFrame) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    shards = manifest.count()
-    # Few small rows stand for much work: deal them out one by one.
-    return manifest.select("path", "start").repartition(max(1, min(shards, 10_000)), "path").mapInArrow(
-        read, "doc_id long, start long, n_tokens long, ids_crc32 long"
-    )
+    return one_by_one(manifest.select("path", "start"), "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def store_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = 2) -> DataFrame:
