@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, line_quality, near_dedup, ngram_rules, source_mix, token_counts, token_store, warc
+from marquee.llm import decontamination, line_quality, near_dedup, ngram_rules, personal_data, source_mix, token_counts, token_store, warc
 from marquee.llm.tables import read_table
 
 
@@ -81,3 +81,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the places of mail and network addresses, card and phone numbers."""
+    docs = read_table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn_field(docs))
+    count = lambda kind: F.size(F.filter("patterns", lambda span: span["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)],
+        F.sha2(personal_data.written(F.col("patterns")), 256).alias("base_sha256"),
+        personal_data.written(F.concat("patterns", "added")).alias("spans"), F.size("added").cast("long").alias("n_added"),
+    )
