@@ -2,11 +2,14 @@
 
 Jobs that cut lineage (``DataFrame.checkpoint``) or keep stored tables between runs place them
 under the folder named by the session setting ``spark.checkpoint.dir``, which on a cluster points
-at shared storage. Nothing is written to a machine-local temporary folder.
+at shared storage. Only a session without executors of its own (master ``local``) that leaves the
+setting empty gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -15,12 +18,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if sc.getCheckpointDir() is None:
+        if not configured and (sc.master == "local" or sc.master.startswith("local[")):
+            configured = tempfile.mkdtemp(prefix="marquee-")
         if not configured:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         sc.setCheckpointDir(configured)
-    if configured:
-        return configured.rstrip("/")
-    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    elif not configured:
+        configured = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    return configured.rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
