@@ -8,6 +8,7 @@ the symbols that survive are the tokens. The counts of pieces seen before come f
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ NONE = np.int32(2**31 - 1)
 SYMBOLS = 1 << 21
 
 
-@dataclass
+@dataclass(eq=False)
 class Merges:
     """A vocabulary's merges: pairs of symbols by key, their rank, the symbol they make.
 
@@ -134,7 +135,7 @@ def count_pieces(merges: Merges, pieces: list[str]) -> np.ndarray:
 class TokenCounter:
     """Counts the tokens of texts; remembers up to ``remember`` pieces."""
 
-    def __init__(self, merges: Merges, remember: int = 400_000, longest: int = 64):
+    def __init__(self, merges: Merges, remember: int = 1_000_000, longest: int = 64):
         self.merges, self.remember, self.longest = merges, remember, longest
         self.seen: dict[str, int] = {}
 
@@ -158,6 +159,12 @@ class TokenCounter:
         return counts
 
 
+@functools.lru_cache(1)
+def shared_counter(merges: Merges) -> TokenCounter:
+    """One counter for all tasks that a Python worker runs, so that they share its cache."""
+    return TokenCounter(merges)
+
+
 def pieces_of(text: str) -> list[str]:
     """The text cut before each run of spaces; a first space is put before it, as the model does."""
     if not text:
@@ -186,7 +193,7 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, chunk: int
         sent = docs.sparkSession.sparkContext.broadcast(sentencepiece_merges(file.read()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(sent.value)
+        counter = shared_counter(sent.value)
         for batch in batches:
             for start in range(0, len(batch), chunk):
                 rows = batch.slice(start, chunk)

@@ -7,6 +7,7 @@ number of ids before each comes from their sizes.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -37,7 +38,7 @@ class Encoder:
     and case is folded before the cache only where no combining mark could change the outcome.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 400_000, longest: int = 64):
+    def __init__(self, tokenizer_json: str, remember: int = 1_000_000, longest: int = 64):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share the cores already
         from tokenizers import Tokenizer
 
@@ -68,6 +69,12 @@ class Encoder:
         return out
 
 
+@functools.lru_cache(1)
+def shared_encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that they share its cache."""
+    return Encoder(tokenizer_json)
+
+
 #: A-Z to lower case, all else as it is.
 FOLDED = bytes(new if 0x41 <= old < 0x5B else old for old, new in enumerate(SPACED_WORDS))
 
@@ -83,7 +90,7 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str,
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(sent.value)
+        encoder = shared_encoder(sent.value)
         end = np.array([end_id], encoder.kind).tobytes()
         part, number = TaskContext.get().partitionId(), 0
         ids: list[bytes] = []
