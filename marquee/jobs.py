@@ -145,12 +145,13 @@ def feed_event_dedup(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def current_ratings_upsert(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The ratings table with the newest feed snapshot of each title merged in."""
-    return feed.current_ratings(Catalog.from_parquet(spark, catalog_dir).ratings, _feed_events(spark, catalog_dir))
+    newest = feed.stored_newest(spark, *table_stream_location(spark, catalog_dir, "rating_feed"))
+    return feed.current_ratings(Catalog.from_parquet(spark, catalog_dir).ratings, newest)
 
 
 def rating_history_scd2(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Validity-interval history of each title's rating from the feed."""
-    return feed.rating_history(_feed_events(spark, catalog_dir))
+    return feed.stored_history(spark, *table_stream_location(spark, catalog_dir, "rating_feed"))
 
 
 def daily_vote_gain(spark: SparkSession, catalog_dir: str) -> DataFrame:

@@ -22,6 +22,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def table_version(spark: SparkSession, path: str) -> str:
+    """A mark that changes when a stored table's file, or one of its folder's files, is replaced or added."""
+    fs, hpath = _status(spark, path)
+    files = [fs.getFileStatus(hpath)] if fs.getFileStatus(hpath).isFile() else fs.listStatus(hpath)
+    return "|".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
+
+
 def table_stream_location(spark: SparkSession, catalog_dir: str, table: str) -> tuple[str, str | None]:
     """(folder, file filter) to stream a stored table ``<catalog_dir>/<table>.parquet`` from.
 

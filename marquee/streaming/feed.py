@@ -24,6 +24,7 @@ job that drops rows on purpose: a watermarked event-time window count.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import RATING_FEED_SCHEMA
 from marquee.session import stable_key, work_path
-from marquee.sources.paths import exists, list_subfolders
+from marquee.sources.paths import exists, list_subfolders, table_version
 
 PAYLOAD = ("tconst", "averageRating", "numVotes", "computed_at")
 
@@ -44,7 +45,8 @@ def read_feed_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The feed files in ``folder`` (optionally only those matching ``file_glob``) as a stream."""
-    reader = spark.readStream.schema(RATING_FEED_SCHEMA)
+    # A file stream forgets files much older than its newest one; a backfilled file must not be lost.
+    reader = spark.readStream.schema(RATING_FEED_SCHEMA).option("maxFileAge", "36500d")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -168,6 +170,51 @@ def _newest_first() -> list[Column]:
     return [F.col("computed_at"), F.col("event_id")]
 
 
+NEWEST = "tconst string, averageRating double, numVotes int, computed_at timestamp, event_id bigint"
+HISTORY = "tconst string, valid_from timestamp, valid_to timestamp, is_current boolean, averageRating double, " \
+    "numVotes int, event_id bigint"
+
+
+def newest_snapshots(newest: DataFrame, events: DataFrame) -> DataFrame:
+    """Each title's newest snapshot, from the stored ones and further events (columns of NEWEST).
+
+    The latest computed_at wins, ties going to the larger event_id, so an older snapshot that arrives
+    late changes nothing.
+    """
+    columns = ["tconst", "averageRating", "numVotes", "computed_at", "event_id"]
+    return newest.select(*columns).unionByName(events.select(*columns)).groupBy("tconst").agg(
+        F.max_by(F.struct(*columns[1:]), F.struct("computed_at", "event_id")).alias("n")
+    ).select("tconst", "n.*")
+
+
+def merge_history(history: DataFrame, events: DataFrame) -> DataFrame:
+    """A stored history with further events in it. Only titles with new events are built anew: an event
+    closes the interval it falls into, wherever that lies; events already there change nothing."""
+    new = events.join(history.select("event_id"), "event_id", "left_anti")
+    touched = new.select("tconst").distinct()
+    old = history.join(touched, "tconst", "left_semi").withColumnRenamed("valid_from", "computed_at")
+    columns = ["tconst", "averageRating", "numVotes", "computed_at", "event_id"]
+    rebuilt = rating_history(old.select(*columns).unionByName(new.select(*columns)))
+    return history.join(touched, "tconst", "left_anti").unionByName(rebuilt)
+
+
+def merged_table(
+    spark: SparkSession, events_path: str, table_path: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """A table kept up to date by merging: its newest complete version, with the event batches after it
+    merged into a new version ``upto=<last batch>`` first. Batches merged before aren't read again."""
+    upto = _compacted_through(spark, table_path)
+    current = spark.createDataFrame([], schema) if upto is None else spark.read.schema(schema).parquet(f"{table_path}/upto={upto}")
+    last = max((int(n.split("=", 1)[1]) for n in list_subfolders(spark, events_path) if n.startswith("batch_id=")), default=None)
+    if last is None or last == upto:
+        return current
+    new = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(events_path).where(F.col("batch_id") <= last)
+    if upto is not None:
+        new = new.where(F.col("batch_id") > upto)
+    merge(current, _merge_partials(new.drop("batch_id"))).write.mode("overwrite").parquet(f"{table_path}/upto={last}")
+    return spark.read.schema(schema).parquet(f"{table_path}/upto={last}")
+
+
 def current_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """The ratings table with each title's newest feed snapshot applied (an upsert by tconst).
 
@@ -310,6 +357,26 @@ def write_hourly_counts(counts: DataFrame, table_path: str, checkpoint_path: str
     query.awaitTermination()
 
 
+def _ingest(spark: SparkSession, folder: str, file_glob: str | None) -> str:
+    """Ingest new feed files; returns the folder that holds the event table and what is made of it."""
+    version = table_version(spark, f"{folder}/{file_glob}") if file_glob else None
+    root = work_path(spark, "rating_feed", stable_key(folder, file_glob, EVENT_TABLE_FORMAT, version))
+    ingest_feed(read_feed_stream(spark, folder, file_glob), f"{root}/events", f"{root}/checkpoint")
+    return root
+
+
+def stored_newest(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+    """Ingest new feed files and merge them into the stored table of each title's newest snapshot."""
+    root = _ingest(spark, folder, file_glob)
+    return merged_table(spark, f"{root}/events", f"{root}/newest", NEWEST, newest_snapshots)
+
+
+def stored_history(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+    """Ingest new feed files and merge them into the stored rating history."""
+    root = _ingest(spark, folder, file_glob)
+    return merged_table(spark, f"{root}/events", f"{root}/history", HISTORY, merge_history)
+
+
 def ingested_events(
     spark: SparkSession, folder: str, file_glob: str | None = None, compact_after: int = 64
 ) -> DataFrame:
@@ -317,13 +384,12 @@ def ingested_events(
 
     The event table, its snapshots and the stream checkpoint live under the session's
     checkpoint folder, keyed by the feed location, so calling this again only processes files
-    not seen before. Once ``compact_after`` batches are not covered by a snapshot, a new
+    not seen before. A table stored as one file is keyed by its version too: a file that replaces it is
+    read anew. Once ``compact_after`` batches are not covered by a snapshot, a new
     snapshot is written.
     """
-    key = stable_key(folder, file_glob, EVENT_TABLE_FORMAT)
-    table = work_path(spark, "rating_feed", key, "events")
-    snapshots = work_path(spark, "rating_feed", key, "snapshots")
-    ingest_feed(read_feed_stream(spark, folder, file_glob), table, work_path(spark, "rating_feed", key, "checkpoint"))
+    root = _ingest(spark, folder, file_glob)
+    table, snapshots = f"{root}/events", f"{root}/snapshots"
     if uncompacted_batches(spark, table, snapshots) >= compact_after:
         compact_events(spark, table, snapshots)
     return delivered_events(spark, table, snapshots)

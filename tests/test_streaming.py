@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
@@ -141,3 +142,48 @@ def test_hourly_counts_job_over_stored_feed(spark, tiny_dir):
     closed = rows.where(F.col("computed_at") < F.date_trunc("hour", F.lit(latest) - F.expr("INTERVAL 2 HOURS")))
     assert counts.agg(F.sum("snapshots")).first()[0] == closed.count()
     assert counts.agg(F.max("window_end")).first()[0] <= latest
+
+
+def _feed_file(spark, folder, name, rows, days_ago=0):
+    """Write made-up feed rows (event_id, tconst, votes, day, arrival day) as one file with a given age."""
+    day = lambda n: datetime(2026, 1, n)
+    os.makedirs(folder, exist_ok=True)
+    columns = {
+        "event_id": pa.array([r[0] for r in rows], pa.int64()), "tconst": pa.array([r[1] for r in rows]),
+        "averageRating": pa.array([7.0] * len(rows)), "numVotes": pa.array([r[2] for r in rows], pa.int32()),
+        "computed_at": pa.array([day(r[3]) for r in rows], pa.timestamp("us", "UTC")),
+        "arrived_at": pa.array([day(r[4]) for r in rows], pa.timestamp("us", "UTC")),
+    }
+    path = os.path.join(folder, name)
+    pq.write_table(pa.table(columns), path)
+    then = time.time() - 86400 * days_ago
+    os.utime(path, (then, then))
+
+
+def test_backfilled_and_replaced_files_are_read(spark, tmp_path):
+    folder = str(tmp_path / "feed")
+    _feed_file(spark, folder, "a.parquet", [(1, "tt1", 10, 1, 1)])
+    assert feed.ingested_events(spark, folder).count() == 1
+    _feed_file(spark, folder, "b.parquet", [(2, "tt1", 11, 2, 2)], days_ago=30)
+    assert feed.ingested_events(spark, folder).count() == 2
+    single = str(tmp_path / "single")
+    _feed_file(spark, single, "rating_feed.parquet", [(1, "tt1", 10, 1, 1)])
+    assert feed.ingested_events(spark, single, "rating_feed.parquet").count() == 1
+    _feed_file(spark, single, "rating_feed.parquet", [(i, "tt1", i, 2, 2) for i in range(1, 5)])
+    assert feed.ingested_events(spark, single, "rating_feed.parquet").count() == 4
+
+
+def test_later_batches_merge_into_stored_tables(spark, tmp_path):
+    folder = str(tmp_path / "merge")
+    _feed_file(spark, folder, "a.parquet", [(1, "tt1", 10, 1, 1), (2, "tt1", 30, 5, 5), (3, "tt2", 7, 2, 2)])
+    assert {(r.tconst, r.numVotes) for r in feed.stored_newest(spark, folder).collect()} == {("tt1", 30), ("tt2", 7)}
+    assert feed.stored_history(spark, folder).count() == 3
+    # A late older snapshot, a repeated delivery and a newer snapshot.
+    _feed_file(spark, folder, "b.parquet", [(4, "tt1", 20, 3, 9), (1, "tt1", 10, 1, 9), (5, "tt2", 8, 6, 9)])
+    for _ in range(2):
+        assert {(r.tconst, r.numVotes) for r in feed.stored_newest(spark, folder).collect()} == {("tt1", 30), ("tt2", 8)}
+        rows = feed.stored_history(spark, folder).orderBy("tconst", "valid_from").collect()
+        day = lambda t: t and t.day
+        assert [(r.event_id, day(r.valid_from), day(r.valid_to), r.is_current) for r in rows] == [
+            (1, 1, 3, False), (4, 3, 5, False), (2, 5, None, True), (3, 2, 6, False), (5, 6, None, True)
+        ]
