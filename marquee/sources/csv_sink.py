@@ -38,4 +38,4 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     empty string, mirroring how they were written.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.options(**CSV_OPTIONS).option("nullValue", None).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("nullValue", None).schema(schema).csv(path)

@@ -2,9 +2,10 @@
 staging them once as Parquet tables.
 
 Dumps have a header row, tabs between fields, ``\\N`` for NULL and no quoting: a double quote is
-an ordinary character, so a title that starts with one is read intact. Tables are bound to their
-declared schema by position (the header is skipped, not used), which needs no inference pass and
-no job to read the header. An unparsable number or an empty field reads as NULL.
+an ordinary character, so a title that starts with one is read intact. Titles, ratings and credits are
+bound to their declared schema by position, which needs no job to read the header. The other tables are
+all text and named from their header, so the order of a dump's columns doesn't matter. An unparsable
+number or an empty field reads as NULL.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from marquee.session import observation
 
 NULL_TOKEN = "\\N"
 
+HEADER_NAMED = ("akas", "crew", "people", "episodes")
+
 # Reader options shared by every dump; quote "" turns quoting off.
 DUMP_READ_OPTIONS = {
     "sep": "\t",
@@ -31,17 +34,17 @@ DUMP_READ_OPTIONS = {
 
 
 def read_dump(
-    spark: SparkSession, table: str, path: str, header_names: bool = False, quote: str = ""
+    spark: SparkSession, table: str, path: str, header_names: bool | None = None, quote: str = ""
 ) -> DataFrame:
     """Read one catalog dump (file, folder or glob; gzip is decompressed transparently).
 
-    By default the table's declared schema is used. ``header_names=True`` instead names the
-    columns from the header and reads them all as text, with no type inference. ``quote`` can
+    With ``header_names`` (the default for HEADER_NAMED tables) the columns are found by their names in
+    the header and read as text; otherwise the declared schema is laid over them in order. ``quote`` can
     turn quote handling back on (``'"'``), which makes a field starting with ``"`` swallow tabs.
     """
     reader = spark.read.options(**{**DUMP_READ_OPTIONS, "quote": quote})
-    if header_names:
-        return reader.option("inferSchema", "false").csv(path)
+    if table in HEADER_NAMED if header_names is None else header_names:
+        return reader.option("inferSchema", "false").csv(path).select(*TABLE_SCHEMAS[table].fieldNames())
     return reader.schema(TABLE_SCHEMAS[table]).option("enforceSchema", "true").csv(path)
 
 

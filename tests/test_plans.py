@@ -50,7 +50,7 @@ def test_loading_tables_runs_no_job(spark, tiny_dir, scratch_root):
     from marquee.sources.tsv import write_dump
 
     dumps = {}
-    for name in ("titles", "akas"):
+    for name in ("titles", "principals"):
         dumps[name] = os.path.join(scratch_root, "load-dumps", name)
         write_dump(Catalog.from_parquet(spark, tiny_dir).table(name), dumps[name])
     tracker = spark.sparkContext.statusTracker()
@@ -58,7 +58,7 @@ def test_loading_tables_runs_no_job(spark, tiny_dir, scratch_root):
     parquet = Catalog.from_parquet(spark, tiny_dir)
     frames = [parquet.table(name) for name in CATALOG_TABLES]
     text = Catalog.from_tsv(spark, dumps)
-    frames += [text.titles, text.akas]
+    frames += [text.titles, text.principals]
     assert all(df.columns for df in frames)
     assert set(tracker.getJobIdsForGroup(None)) == before
 

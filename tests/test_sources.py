@@ -86,3 +86,19 @@ def test_csv_export_errors_propagate(spark, scratch_root):
     df = spark.createDataFrame([("a",)], "c string")
     with pytest.raises(Exception):
         csv_sink.export_csv(df, os.path.join(blocker, "inside"))
+
+
+def test_text_tables_are_named_from_their_header(spark, scratch_root):
+    # A made-up crew dump whose columns stand in another order.
+    path = os.path.join(scratch_root, "reordered.tsv.gz")
+    _write_gz(path, ["tconst\twriters\tdirectors", "tt1\tnm2\tnm1"])
+    assert [tuple(r) for r in tsv.read_crew_dump(spark, path).collect()] == [("tt1", "nm1", "nm2")]
+    tsv.stage_catalog_tables(spark, {"crew": path}, os.path.join(scratch_root, "reordered"), ("crew",))
+    assert spark.read.parquet(os.path.join(scratch_root, "reordered", "crew.parquet")).first().directors == "nm1"
+
+
+def test_exported_line_breaks_come_back(spark, scratch_root):
+    path = os.path.join(scratch_root, "line-breaks")
+    rows = [("a\nb", "1"), ("c", 'd "e"\n')]
+    csv_sink.export_csv(spark.createDataFrame(rows, "x string, y string"), path)
+    assert sorted(tuple(r) for r in csv_sink.read_csv_text(spark, path, ["x", "y"]).collect()) == rows
