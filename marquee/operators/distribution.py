@@ -52,7 +52,8 @@ def equal_width_histogram(df: DataFrame, columns: Sequence[str], bins: int = 30)
         .otherwise(guess)
     )
     counts = (
-        values.join(bounds, on="column_name")
+        # One row per column, whatever the number of values.
+        values.join(F.broadcast(bounds), on="column_name")
         .groupBy("column_name", settled.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     )
     grid = bounds.select("column_name", "_lo", "_step", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -90,7 +91,7 @@ def gaussian_kde_curve(df: DataFrame, columns: Sequence[str], points: int = 200)
     z = (grid_x - F.col("x")) / F.col("_h")
     kernel = F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
     contributions = (
-        distinct_values.join(stats, on="column_name")
+        distinct_values.join(F.broadcast(stats), on="column_name")
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .groupBy("column_name", "point", "_n", "_h", "_g0", "_dg")
         .agg(F.sum(F.col("_m") * kernel).alias("_k"))

@@ -50,7 +50,7 @@ def title_features(cat: Catalog) -> DataFrame:
         F.coalesce(F.col("titleType"), F.lit("unknown")).alias("titleType"),
         list_items("genres").alias("genre_list"),
         F.col("startYear").cast("double").alias("startYear"),
-        F.log1p(F.least(F.col("runtimeMinutes"), F.lit(1000)).cast("double")).alias("log_runtime"),
+        F.log1p(F.col("runtimeMinutes").cast("double")).alias("log_runtime"),
         F.col("isAdult").cast("double").alias("isAdult"),
         F.coalesce(F.col("endYear") - F.col("startYear"), F.lit(0)).cast("double").alias("span"),
         F.col("runtimeMinutes").isNotNull().cast("double").alias("has_runtime"),
@@ -92,22 +92,19 @@ def rating_prediction(
     """Predicted rating in [1, 10] for every cleaned title, from a model trained on rated titles
     whose id does not end in 0 (those are held out for measuring it).
 
-    Feature stages are fitted once; only the regression is tuned. Its regularisation strength is
+    Feature stages are fitted once, on the training titles; only the regression is tuned. Its regularisation strength is
     chosen on a validation split of the training titles, so when the features carry little
     signal the model shrinks towards the mean rating instead of fitting noise. The per-title
     features and training vectors are kept in memory (spilling to disk if needed) only while the
     stages and candidates are fitted; the returned predictions recompute features lazily.
     """
     per_title = title_features(cat).persist(StorageLevel.MEMORY_AND_DISK)
-    features = feature_pipeline().fit(per_title)
     labels = cat.ratings.where(F.col("averageRating").isNotNull()).select(
         "tconst", F.col("averageRating").alias("label")
     )
-    training = (
-        features.transform(per_title).select("tconst", "features")
-        .join(labels, "tconst").where(~_held_out(F.col("tconst")))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    rated = per_title.join(labels, "tconst").where(~_held_out(F.col("tconst")))
+    features = feature_pipeline().fit(rated)
+    training = features.transform(rated).select("tconst", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     regression = LinearRegression(labelCol="label", elasticNetParam=0.0, standardization=True, maxIter=50)
     search = TrainValidationSplit(
         estimator=regression,

@@ -108,6 +108,15 @@ def _kind(df: DataFrame, column: str) -> str:
     return "fractional"
 
 
+def _number(value: str) -> str:
+    """SQL for the number that a text is as a whole, white space around it aside; else NULL.
+
+    Only text that looks like a number is cast; a failed cast is far costlier than a match.
+    """
+    text = f"trim(BOTH ' \t\r\n' FROM {value})"
+    return f"CASE WHEN {text} RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$' THEN try_cast({text} AS DOUBLE) END"
+
+
 def long_profile_values(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """Rows (table_name, column_name, kind, present, txt, num), one per value of each column.
 
@@ -119,9 +128,7 @@ def long_profile_values(df: DataFrame, table_name: str, columns: Sequence[str])
     for c in columns:
         q = _q(c)
         if kinds[c] == "text":
-            # Only text that starts like a number is cast; a failed cast is far costlier than a match.
-            txt = q
-            num = f"CASE WHEN trim({q}) RLIKE '^[+-]?[.]?[0-9]' THEN try_cast(trim({q}) AS DOUBLE) END"
+            txt, num = q, _number(q)
         else:
             txt, num = "CAST(NULL AS STRING)", f"CAST({q} AS DOUBLE)"
         parts.append(f"{_text_literal(c)}, {_text_literal(kinds[c])}, {q} IS NOT NULL, {txt}, {num}")
@@ -129,33 +136,29 @@ def long_profile_values(df: DataFrame, table_name: str, columns: Sequence[str])
     return df.selectExpr(f"{_text_literal(table_name)} AS table_name", stacked)
 
 
-def _as_text(value: str, kind: str) -> str:
-    return (
-        f"CASE {kind} WHEN 'text' THEN {value}_txt "
-        f"WHEN 'integer' THEN CAST(CAST({value}_num AS BIGINT) AS STRING) "
-        f"ELSE CAST({value}_num AS STRING) END"
-    )
-
-
 def profile_stats(cat: Catalog, columns: Mapping[str, Sequence[str]] = PROFILED_COLUMNS) -> DataFrame:
     """Non-NULL count, mean, sample standard deviation, min and max of each profiled column.
 
     Number columns: statistics of their values, min and max shown as decimal text. Text columns:
-    min and max in binary text order; mean and standard deviation over the values whose trimmed
-    text parses as a number (NULL if none). All tables' values are unpivoted into one long table
-    and summarised by one aggregate, whatever the number of columns.
+    min and max in binary text order; mean and standard deviation over the values that are a number
+    as a whole (NULL if none). Each table is one aggregate without groups, whose single row is then
+    laid out as a row per column.
     """
-    long = _union([long_profile_values(cat.table(t), t, cols) for t, cols in columns.items()])
-    return long.groupBy("table_name", "column_name", "kind").agg(
-        F.count_if("present").alias("non_null"),
-        F.avg("num").alias("mean"),
-        F.stddev_samp("num").alias("stddev"),
-        F.min("txt").alias("lo_txt"), F.max("txt").alias("hi_txt"),
-        F.min("num").alias("lo_num"), F.max("num").alias("hi_num"),
-    ).selectExpr(
-        "table_name", "column_name", "non_null", "mean", "stddev",
-        f"{_as_text('lo', 'kind')} AS min", f"{_as_text('hi', 'kind')} AS max",
-    )
+    tables = []
+    for table, names in columns.items():
+        df = cat.table(table)
+        found, rows = [], []
+        for i, name in enumerate(names):
+            value = _q(name)
+            number = _number(value) if _kind(df, name) == "text" else f"CAST({value} AS DOUBLE)"
+            found += [
+                f"count({value}) AS n{i}", f"avg({number}) AS m{i}", f"stddev_samp({number}) AS s{i}",
+                f"CAST(min({value}) AS STRING) AS lo{i}", f"CAST(max({value}) AS STRING) AS hi{i}",
+            ]
+            rows.append(f"{_text_literal(name)}, n{i}, m{i}, s{i}, lo{i}, hi{i}")
+        laid_out = f"stack({len(names)}, {', '.join(rows)}) AS (column_name, non_null, mean, stddev, min, max)"
+        tables.append(df.selectExpr(*found).selectExpr(f"{_text_literal(table)} AS table_name", laid_out))
+    return _union(tables)
 
 
 def profile_quartiles(

@@ -84,6 +84,7 @@ def duplicate_person_names(cat: Catalog) -> DataFrame:
     )
     return (
         keyed.groupBy("name_key")
-        .agg(F.count_distinct("nconst").alias("people"), F.sort_array(F.collect_set("nconst")).alias("nconsts"))
+        .agg(F.sort_array(F.collect_set("nconst")).alias("nconsts"))
+        .select("name_key", F.size("nconsts").cast("long").alias("people"), "nconsts")
         .where(F.col("people") >= 2)
     )
