@@ -192,3 +192,13 @@ def title_rating_drift(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def feed_arrival_delays(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per arrival day, how late the rating feed's deliveries arrived."""
     return feed.arrival_delays(Catalog.from_parquet(spark, catalog_dir).rating_feed)
+
+
+weighted_movie_chart = catalog_job(ratings.weighted_movie_chart)
+performer_age_by_decade = catalog_job(people.performer_age_by_decade)
+
+
+def votes_gained_by_month(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Votes gained per title type and month, from the rating feed."""
+    cat = Catalog.from_parquet(spark, catalog_dir)
+    return feed.votes_gained_by_month(cat.rating_feed, cat.titles)

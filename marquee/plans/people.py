@@ -306,3 +306,19 @@ def people_by_profession(cat: Catalog) -> DataFrame:
         professions.groupBy("profession").agg(F.count(F.lit(1)).alias("people"))
         .orderBy(F.col("people").desc(), F.col("profession"))
     )
+
+
+def performer_age_by_decade(cat: Catalog) -> DataFrame:
+    """Mean age of actors and actresses in the movies of each decade. A credit counts once per movie,
+    person and category; birth years that aren't four digits and ages outside 0 to 120 are left out."""
+    movies = clean_titles(cat.titles).where((F.col("titleType") == "movie") & F.col("startYear").isNotNull())
+    credits = cat.principals.where(F.col("category").isin("actor", "actress")).select("tconst", "nconst", "category").distinct()
+    born = F.regexp_extract("birthYear", r"^\s*([0-9]{4})\s*$", 1)
+    people = cat.people.select("nconst", born.alias("born")).where(F.col("born") != "")
+    aged = (
+        credits.join(movies.select("tconst", "startYear"), "tconst").join(people, "nconst")
+        .select(decade("startYear").alias("decade"), "category", (F.col("startYear") - F.col("born").cast("int")).alias("age"))
+    )
+    return aged.where(F.col("age").between(0, 120)).groupBy("decade", "category").agg(
+        F.count("age").alias("credits"), F.avg("age").alias("mean_age")
+    )

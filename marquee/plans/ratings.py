@@ -3,7 +3,7 @@ or most voted titles per year or genre combination."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
@@ -174,3 +174,18 @@ def approx_vote_quantiles_by_type(
     return per_type.select("titleType", F.posexplode(qs).alias("_i", "quantile"), "_values").select(
         "titleType", "quantile", F.element_at("_values", F.col("_i") + 1).cast("int").alias("value")
     )
+
+
+def weighted_movie_chart(cat: Catalog, top_n: int = 250, prior_votes: int = 1000) -> DataFrame:
+    """The best movies by a rating that counts ``prior_votes`` votes at the mean rating of all movies
+    beside a movie's own, so that a handful of votes can't top the chart. Ties go to more votes, then
+    to the smaller id."""
+    movies = rated_titles(cat, (F.col("titleType") == "movie") & F.col("averageRating").isNotNull() & F.col("numVotes").isNotNull())
+    typical = movies.select(exact_mean(F.sum(tenths("averageRating")), F.count("averageRating"))).scalar()
+    weighted = (F.col("numVotes") * F.col("averageRating") + prior_votes * typical) / (F.col("numVotes") + prior_votes)
+    best = movies.withColumn("weighted_rating", weighted).orderBy(F.desc("weighted_rating"), F.desc("numVotes"), "tconst").limit(top_n)
+    # The window runs over the chart's rows only.
+    place = F.row_number().over(Window.orderBy(F.desc("weighted_rating"), F.desc("numVotes"), "tconst"))
+    return best.select(
+        place.alias("rank"), "tconst", "primaryTitle", "startYear", "averageRating", "numVotes", "weighted_rating"
+    )

@@ -406,3 +406,14 @@ def late_drop_window_counts(
     write_hourly_counts(hourly_counts_stream(feed, allowed_lateness, window), table,
                         work_path(spark, "rating_feed", key, "hourly_checkpoint"))
     return spark.read.schema("window_start timestamp, window_end timestamp, snapshots bigint").parquet(table)
+
+
+def votes_gained_by_month(feed_rows: DataFrame, titles: DataFrame) -> DataFrame:
+    """Votes gained per title type and UTC month, from each title's daily vote counts.
+
+    A gain belongs to the month of its later day; a title's first day has none. Titles without a type
+    and feed titles that ``titles`` lacks share one group.
+    """
+    gains = daily_vote_gain(feed_rows).where(F.col("vote_gain").isNotNull())
+    monthly = gains.groupBy("tconst", F.trunc("day", "month").alias("month")).agg(F.sum("vote_gain").alias("gain"))
+    return monthly.join(titles.select("tconst", "titleType"), "tconst", "left").groupBy("titleType", "month").agg(F.sum("gain").alias("vote_gain"))
