@@ -11,6 +11,7 @@ import functools
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ from marquee.llm.wavelet import WaveletFile, pack
 MANIFEST = "part long, shard long, path string, n_docs long, n_tokens long"
 #: Marks that can join a letter before them into one character.
 MARKS = re.compile("[̀-ͯ]")
-#: Places where a letter or digit ends and a full stop or comma begins.
-ENDS = re.compile(rb"([a-z0-9])([.,])")
+#: Places where a letter or digit ends and a sign begins; an apostrophe can belong to the letters after it.
+ENDS = re.compile(rb"([a-z0-9])([^a-z0-9\x80-\xff\s'])")
 
 
 class Encoder:
@@ -61,7 +62,7 @@ class Encoder:
         seen, split = self.seen, [self._words(text) for text in texts]
         new = list(set().union(*split) - seen.keys())
         encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        seen.update((word, np.array(e.ids, self.kind).tobytes()) for word, e in zip(new, encoded))
+        seen.update((word, array(self.kind.char, e.ids).tobytes()) for word, e in zip(new, encoded))
         out = [b"".join(map(seen.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > self.longest:
