@@ -9,6 +9,9 @@ from the texts, are similar enough.
 Documents with equal sets are one class from the start. Within a band's bucket, members are compared
 with one pivot first. Whoever is then connected needs no further comparison, and only members of
 different components are compared one by one, so large groups of copies never form all their pairs.
+Members that stay apart are told apart by bitmaps: each shingle flips one bit of its document's
+bitmap, so two sets differ in at least as many shingles as their bitmaps in bits. That bound loses
+no link, and it spares most texts a comparison.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import SPACED_WORDS, stored
@@ -31,7 +34,9 @@ WIDTH = 256
 #: At similarity 0.8 a pair's signatures differ in the lowest bit of a tenth of their coordinates, give or
 #: take 5. Pairs that differ in more than this many, six deviations above, aren't compared.
 MOST_DIFFERENT_BITS = 54
-SIGNATURES = "doc_id long, n_shingles long, set_key binary, bands array<long>, bits array<long>"
+#: Bits of the bitmap that tells sets apart.
+FLIPS = 1024
+SIGNATURES = "doc_id long, n_shingles long, set_key binary, bands array<long>, bits array<long>, flips array<long>"
 
 
 @functools.cache
@@ -90,19 +95,26 @@ def signature(found: np.ndarray) -> np.ndarray:
     return lowest
 
 
+def flipped(found: np.ndarray) -> np.ndarray:
+    """A bitmap in which every shingle of a set has flipped the bit that its hash names."""
+    times = np.bincount((found >> np.uint64(64 - FLIPS.bit_length() + 1)).astype(np.int64), minlength=FLIPS)
+    return np.packbits((times & 1).astype(bool)).view(np.int64)
+
+
 def sign(docs: DataFrame) -> DataFrame:
-    """Set size, fingerprint of the set, band hashes and low signature bits of every row."""
+    """Set size, fingerprint of the set, band hashes, low signature bits and bitmap of every row."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odd = np.random.default_rng(3).integers(1, 1 << 62, (BANDS, ROWS), np.uint64) | np.uint64(1)
         for batch in batches:
             sizes, keys, signatures, filled = [], [], np.zeros((len(batch), WIDTH), np.int32), np.zeros(len(batch), bool)
+            flips = np.zeros((len(batch), FLIPS // 64), np.int64)
             for i, text in enumerate(batch.column(1)):
                 found = shingles(text.as_py())
                 sizes.append(len(found))
                 keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 if len(found):
-                    signatures[i], filled[i] = signature(found), True
+                    signatures[i], flips[i], filled[i] = signature(found), flipped(found), True
             parts = signatures[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64)
             bands = _mixed((_mixed(parts + np.uint64(1)) * odd).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
             bits = np.packbits((signatures & 1).astype(bool), 1).view(np.int64)
@@ -110,8 +122,9 @@ def sign(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                  pa.ListArray.from_arrays(counts(BANDS), pa.array(bands[filled].ravel())),
-                 pa.ListArray.from_arrays(counts(WIDTH // 64), pa.array(bits[filled].ravel()))],
-                names=["doc_id", "n_shingles", "set_key", "bands", "bits"],
+                 pa.ListArray.from_arrays(counts(WIDTH // 64), pa.array(bits[filled].ravel())),
+                 pa.ListArray.from_arrays(counts(FLIPS // 64), pa.array(flips[filled].ravel()))],
+                names=["doc_id", "n_shingles", "set_key", "bands", "bits", "flips"],
             )
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -162,16 +175,24 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         "candidates",
     )
 
-    def likely(left: DataFrame, right: DataFrame, *unless) -> DataFrame:
-        """Pairs from the same bucket whose set sizes and signature bits allow a link."""
-        a = left.select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "bits", "group")])
-        b = right.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "bits", "group")])
-        apart = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(WIDTH // 64)), F.lit(0))
+    flips = heads.select(F.col("doc_id").alias("id"), "flips").dropDuplicates(["id"])
+
+    def likely(left: DataFrame, right: DataFrame) -> DataFrame:
+        """Pairs from the same bucket whose set sizes, signature bits and bitmaps, if there, allow a link."""
+        columns = [c for c in ("id", "n", "bits", "group", "flips") if c in left.columns]
+        a = left.select("bucket", *[F.col(c).alias(f"{c}_a") for c in columns])
+        b = right.select("bucket", *[F.col(c).alias(f"{c}_b") for c in columns])
+
+        def different(column: str, width: int) -> Column:
+            return sum((F.bit_count(F.col(f"{column}_a")[i].bitwiseXOR(F.col(f"{column}_b")[i])) for i in range(width // 64)), F.lit(0))
+
         fits = (
             (F.col("group_a") != F.col("group_b"))
             & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            & (apart <= MOST_DIFFERENT_BITS)
+            & (different("bits", WIDTH) <= MOST_DIFFERENT_BITS)
         )
+        if "flips" in columns:
+            fits &= (100 + percent) * different("flips", FLIPS) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
         pairs = a.join(b, "bucket").where(fits)
         return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
@@ -183,7 +204,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         grouped = buckets.join(labels.select(F.col("m").alias("id"), "label"), "id", "left").withColumn("group", F.coalesce("label", "id"))
         groups = grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("size"), F.max("id").alias("centre"))
         largest = groups.groupBy("bucket").agg(F.max(F.struct("size", "group", "centre")).alias("main"), F.count(F.lit(1)).alias("groups"))
-        mixed = stored(grouped.join(largest.where("groups > 1").drop("groups"), "bucket"), "buckets")
+        mixed = grouped.join(largest.where("groups > 1").drop("groups"), "bucket")
+        mixed = stored(mixed.join(flips, "id"), "buckets")
         # Members of the bucket's largest component need no look at each other. The others are compared
         # with one of its members first, then, as far as they are still apart, with everyone.
         apart = mixed.where(F.col("group") != F.col("main.group"))

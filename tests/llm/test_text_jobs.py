@@ -279,3 +279,13 @@ def test_pipeline_runs_over_odd_rows(spark, data_root):
             assert out.columns == docs.columns
         assert 0 < out.count()
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_bitmaps_never_differ_in_more_bits_than_sets_in_shingles():
+    random = np.random.default_rng(5)
+    for size in (1, 40, 3000):
+        a, b = (np.unique(random.integers(0, 1 << 63, size, np.uint64) << np.uint64(1)) for _ in range(2))
+        b = np.union1d(a[: size // 2], b)
+        apart = np.bitwise_count((near_dedup.flipped(a) ^ near_dedup.flipped(b)).view(np.uint64)).sum()
+        assert apart <= len(np.setxor1d(a, b))
+    assert not (near_dedup.flipped(a) ^ near_dedup.flipped(a)).any()
