@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.catalog import Catalog
 from marquee.plans import (
-    cleaning, episodes, network, people, prediction, profiling, quality, ratings, regions, report, titles,
+    cleaning, documents, episodes, network, people, prediction, profiling, quality, quarantine, ratings, regions, report,
+    similar, titles,
 )
 from marquee.session import stable_key, work_path
 from marquee.sources import csv_sink
@@ -202,3 +203,15 @@ def votes_gained_by_month(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Votes gained per title type and month, from the rating feed."""
     cat = Catalog.from_parquet(spark, catalog_dir)
     return feed.votes_gained_by_month(cat.rating_feed, cat.titles)
+
+
+# Whole-catalog products.
+title_documents = catalog_job(documents.title_documents)
+similar_titles = catalog_job(similar.similar_titles)
+report_previews = catalog_job(report.report_previews)
+
+
+def quarantine_bad_rows(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Set rows with impossible values aside under the session's work folder and store the others there."""
+    out = work_path(spark, "checked", stable_key(catalog_dir))
+    return quarantine.quarantine_bad_rows(Catalog.from_parquet(spark, catalog_dir), out)

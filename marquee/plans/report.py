@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.catalog import CATALOG_TABLES, Catalog
 from marquee.plans import episodes, people, profiling, ratings, regions, titles
@@ -138,3 +139,26 @@ def catalog_report(
     result = spark.createDataFrame(manifest, "question string, output_path string, row_count bigint")
     export_csv(result.coalesce(1), f"{root}/manifest")
     return result
+
+
+def report_previews(cat: Catalog, table_rows: int = 5, answer_rows: int = 10, parallelism: int = 8) -> DataFrame:
+    """First rows and row count of every table, raw and cleaned, and of every question's answer.
+
+    One row per shown row: stage (raw, cleaned or answer), section, row_number, row_json and the
+    section's total_rows. Sorted answers show their first rows; an empty section shows none. Only the
+    shown rows, a few hundred in all, pass through the driver.
+    """
+    after, asked = cleaned(cat, episodes=True), cleaned(cat, episodes=False)
+    sections = [(stage, name, c.table(name), table_rows) for stage, c in (("raw", cat), ("cleaned", after)) for name in CATALOG_TABLES]
+    sections += [("answer", name, ask(asked), answer_rows) for name, ask in QUESTIONS.items()]
+
+    def show(section: tuple[str, str, DataFrame, int]) -> list[tuple[str, str, int, str, int]]:
+        stage, name, df, n = section
+        shown = df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")).limit(n).collect()
+        total = df.count() if len(shown) == n else len(shown)
+        return [(stage, name, i, r.row, total) for i, r in enumerate(shown, 1)]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = [row for shown in pool.map(show, sections) for row in shown]
+    schema = "stage string, section string, row_number int, row_json string, total_rows bigint"
+    return cat.titles.sparkSession.createDataFrame(rows, schema)
