@@ -11,8 +11,9 @@ import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.catalog import Catalog
+from marquee.catalog import TABLE_SCHEMAS, Catalog
 from marquee.plans import (
     cleaning, documents, episodes, network, people, prediction, profiling, quality, quarantine, ratings, regions, report,
     similar, titles,
@@ -20,6 +21,7 @@ from marquee.plans import (
 from marquee.session import stable_key, work_path
 from marquee.sources import csv_sink
 from marquee.sources.paths import table_stream_location
+from marquee.sources.snapshots import refresh_from_dumps
 from marquee.streaming import feed
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -215,3 +217,18 @@ def quarantine_bad_rows(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Set rows with impossible values aside under the session's work folder and store the others there."""
     out = work_path(spark, "checked", stable_key(catalog_dir))
     return quarantine.quarantine_bad_rows(Catalog.from_parquet(spark, catalog_dir), out)
+
+
+def daily_dump_refresh(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Apply three days' full dumps of titles and ratings to the stored tables, oldest first.
+
+    ``<table>.parquet`` is the first day's dump, ``<table>_day2.parquet`` and ``<table>_day3.parquet`` the
+    next two. Returns how many rows each day inserted, updated, deleted and left alone, per table.
+    """
+    summaries = []
+    for table in ("titles", "ratings"):
+        read = spark.read.schema(TABLE_SCHEMAS[table]).parquet
+        dumps = [read(f"{catalog_dir.rstrip('/')}/{table}{day}.parquet") for day in ("", "_day2", "_day3")]
+        root = work_path(spark, "snapshots", stable_key(catalog_dir), table)
+        summaries.append(refresh_from_dumps(spark, root, dumps, ["tconst"]).select(F.lit(table).alias("table_name"), "*"))
+    return summaries[0].unionByName(summaries[1])

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pyarrow.parquet as pq
+
+from marquee import jobs
 from marquee.sources.snapshots import read_version, refresh_from_dumps
 
 
@@ -21,3 +25,18 @@ def test_refresh_from_dumps(spark):
     # Replaying the same days gives the same summary.
     again = [tuple(r) for r in refresh_from_dumps(spark, root, [day1, day2], ["k"]).orderBy("version").collect()]
     assert again == summary
+
+
+def test_three_days_of_titles_and_ratings(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    got = {tuple(r) for r in jobs.daily_dump_refresh(spark, folder).collect()}
+    want = set()
+    for table in ("titles", "ratings"):
+        old = {}
+        for version, day in enumerate(("", "_day2", "_day3"), 1):
+            new = {r["tconst"]: r for r in pq.read_table(f"{folder}/{table}{day}.parquet").to_pylist()}
+            same = sum(new[k] == old[k] for k in new.keys() & old.keys())
+            updated = len(new.keys() & old.keys()) - same
+            want.add((table, version, len(new.keys() - old.keys()), updated, len(old.keys() - new.keys()), same, len(new)))
+            old = new
+    assert got == want
