@@ -1,15 +1,14 @@
 """Quality rules: simple counts per document, and how likely its word n-grams are in trusted text.
 
-Words and word pairs are hashed into a fixed number of buckets. Each bucket's share in trusted
-documents against its share in the whole corpus gives a weight, the logarithm of their ratio. A
-document is dropped if the mean weight of its n-grams falls below a threshold: it is made of what
-trusted text avoids.
+Every distinct word and word pair of the corpus has a weight: the logarithm of its share in trusted
+documents against its share in the whole corpus. A document is dropped if the mean weight of its
+n-grams falls below a threshold: it is made of what trusted text avoids. The weights are a table as
+large as the corpus's vocabulary, which documents meet in a join, so they stay as sharp on a large
+corpus as on a small one.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,28 +29,37 @@ def hashed(rows: DataFrame) -> DataFrame:
     return singles.withColumn("pairs", joined(F.col("singles"), F.col("singles"), 1))
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int, prior: int, max_trusted: int) -> list[float]:
-    """The log-likelihood ratio of each bucket, from the n-grams of all documents.
+def text_key() -> Column:
+    """Tells rows apart by id and text, also where ids repeat or are missing."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
+def grams(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per word and per pair of neighbouring words, as a hash."""
+    return hashed(rows).select(*columns, F.explode(F.concat("singles", "pairs")).alias("gram"))
+
 
-    ``trusted`` has the doc_id of trusted documents; at most ``max_trusted`` are used, those with the
-    smallest hash. ``prior`` n-grams in expected proportion are added to each bucket. The driver gets
-    one row per bucket.
+def gram_weights(docs: DataFrame, trusted: DataFrame, prior: int) -> DataFrame:
+    """The log-likelihood ratio of each distinct n-gram (gram, weight), in millionths.
+
+    ``trusted`` has the doc_id of trusted documents. ``prior`` n-grams in expected proportion are added
+    to each count, so rare n-grams weigh little. Whole numbers add up to the same sum in any order.
     """
-    ids = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
-    ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).withColumn("good", F.lit(True))
+    ids = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct().withColumn("good", F.lit(True))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    # The hint is safe: the ids are limited to max_trusted rows.
-    marked = texts.join(F.broadcast(ids), "doc_id", "left").select(F.col("good").isNotNull().alias("good"), spaced_words(F.col("text")).alias("words"))
-    counts = (
-        hashed(marked).select("good", F.explode(F.concat("singles", "pairs")).alias("gram"))
-        .groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.count_if("good").alias("good")).collect()
-    )
-    everything, good = sum(row.n for row in counts), sum(row.good for row in counts)
-    weights = [0.0] * buckets
-    for row in counts:
-        expected = row.n * good / everything
-        weights[row.bucket] = math.log((row.good + prior) / (expected + prior))
-    return weights
+    marked = texts.join(ids, "doc_id", "left").select(F.col("good").isNotNull().alias("good"), spaced_words(F.col("text")).alias("words"))
+    n_grams = F.greatest(2 * F.size("words") - 1, F.lit(0)).cast("long")
+    sums = marked.agg(F.sum(n_grams).alias("n"), F.sum(F.when(F.col("good"), n_grams)).alias("good")).first()
+    share = (sums.good or 0) / (sums.n or 1)
+    counts = grams(marked, "good").groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.count_if("good").alias("good"))
+    ratio = (F.col("good") + prior) / (F.col("n") * share + prior)
+    return counts.select("gram", F.round(F.log(ratio) * 1_000_000).cast("long").alias("weight"))
+
+
+def mean_weights(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """The mean weight of each text's n-grams (key, llr); texts without words have no row."""
+    found = grams(docs.select(text_key().alias("key"), spaced_words(F.col("text")).alias("words")), "key").join(weights, "gram")
+    return found.groupBy("key").agg((F.sum("weight") / F.count(F.lit(1)) / 1_000_000).alias("llr"))
 
 
 def repeated_words(pairs: Column) -> Column:
@@ -77,7 +85,7 @@ def repeated_words(pairs: Column) -> Column:
 
 def judge(
     docs: DataFrame, trusted: DataFrame, threshold: float = -0.15, min_words: int = 10, max_repeated_percent: int = 20,
-    buckets: int = 1 << 16, prior: int = 10, max_trusted: int = 20_000,
+    prior: int = 10,
 ) -> DataFrame:
     """Counts and verdict for every row of ``docs`` (doc_id, text; further columns are ignored):
 
@@ -86,22 +94,17 @@ def judge(
     or too many repeated ones), ``llr`` (mean weight, 0 without words) and ``kept``. Missing and empty
     texts have no words and fail. Without trusted documents every weight is 0 and the counts decide.
     """
-    weights = bucket_weights(docs, trusted, buckets, prior, max_trusted)
-    # A literal that the optimizer folds into one array, shared by all rows.
-    table = F.split(F.lit(",".join(f"{weight:.4g}" for weight in weights)), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), spaced_words(F.col("text")).alias("words"))
+    rows = docs.select(text_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), spaced_words(F.col("text")).alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NO_SPACE))
-    weigh = lambda sum_, gram: sum_ + F.get(table, F.pmod(gram, F.lit(buckets)).cast("int"))
-    score = F.aggregate("pairs", F.aggregate("singles", F.lit(0.0), weigh), weigh) / F.greatest(F.size("singles") + F.size("pairs"), F.lit(1))
     counted = hashed(rows).select(
-        "doc_id",
+        "key", "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", "[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
         bound(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("pairs")).alias("n_repeat_words"),
-        score.alias("llr"),
     )
+    scored = counted.join(mean_weights(docs, gram_weights(docs, trusted, prior)), "key", "left").drop("key").withColumn("llr", F.coalesce("llr", F.lit(0.0)))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-    return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))
+    return scored.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))

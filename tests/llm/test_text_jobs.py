@@ -267,6 +267,25 @@ def test_rules_match_brute_force(spark):
     assert ngram_rules.judge(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def test_every_ngram_of_the_corpus_has_its_own_weight(spark):
+    texts = prose(9, 600, words=20_000) + ODD_TEXTS
+    docs = documents(spark, texts)
+    docs = docs.unionByName(docs.where("doc_id = 3"))
+    counts, good = defaultdict(int), defaultdict(int)
+    split = [WORDS.findall(text or "") for text in texts]
+    grams = [[*words, *zip(words, words[1:])] for words in split]
+    for i, found in [*enumerate(grams), (3, grams[3])]:
+        for gram in found:
+            counts[gram] += 1
+            good[gram] += i < 300
+    share = sum(good.values()) / sum(counts.values())
+    weight = {gram: np.log((good[gram] + 10) / (n * share + 10)) for gram, n in counts.items()}
+    rows = ngram_rules.judge(docs, docs.select("doc_id").where("doc_id < 300")).collect()
+    assert len(rows) == len(texts) + 1
+    for r in rows:
+        assert r.llr == pytest.approx(np.mean([weight[gram] for gram in grams[r.doc_id]] or [0]), abs=2e-6)
+
+
 def test_pipeline_runs_over_odd_rows(spark, data_root):
     import corpus_pipeline
 
