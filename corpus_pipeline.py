@@ -22,8 +22,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return near_dedup.without_near_duplicates(docs)
+    """One document of each group of near-duplicates, which share most of their five-word passages."""
+    return near_dedup.without_near_duplicates(docs, length=5)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near-duplicate documents by circulant MinHash, banding and exact comparison.
 
-A document is the set of its two-word shingles. One permutation places a shingle on a circle; a
+A document is the set of its shingles, runs of a few words (two unless told otherwise). One permutation places a shingle on a circle; a
 second one gives every place a value. Coordinate k of the signature is the smallest value found k
 places after the document's shingles, so two permutations make the whole signature. Documents that
 agree on all coordinates of a band are candidates; they are linked only if their full sets, built
@@ -70,8 +70,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingles(text: bytes) -> np.ndarray:
-    """Distinct 64-bit hashes of a text's two-word shingles, sorted; a single word is one shingle."""
+def shingles(text: bytes, length: int = 2) -> np.ndarray:
+    """Distinct 64-bit hashes of a text's shingles of ``length`` words, sorted; a shorter text is one shingle."""
     data = np.frombuffer(b" " + text.translate(SPACED_WORDS) + b" ", np.uint8)
     edges = np.flatnonzero(np.diff(data != 0x20)) + 1
     if not len(edges):
@@ -80,9 +80,10 @@ def shingles(text: bytes) -> np.ndarray:
     up, down = _powers(1 << max(17, len(data).bit_length()))
     sums = np.cumsum(_letters()[0][data] * up[:len(data)], dtype=np.uint64)
     words = _mixed((sums[stops - 1] - sums[starts - 1]) * down[starts])
-    if len(words) == 1:
-        return words
-    return np.unique(_mixed(words[:-1] * np.uint64(3) + words[1:]))
+    found = words
+    for place in range(1, min(length, len(words))):
+        found = _mixed(found[:-1] * np.uint64(3) + words[place:])
+    return np.unique(found)
 
 
 def signature(found: np.ndarray) -> np.ndarray:
@@ -101,7 +102,7 @@ def flipped(found: np.ndarray) -> np.ndarray:
     return np.packbits((times & 1).astype(bool)).view(np.int64)
 
 
-def sign(docs: DataFrame) -> DataFrame:
+def sign(docs: DataFrame, length: int) -> DataFrame:
     """Set size, fingerprint of the set, band hashes, low signature bits and bitmap of every row."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +111,7 @@ def sign(docs: DataFrame) -> DataFrame:
             sizes, keys, signatures, filled = [], [], np.zeros((len(batch), WIDTH), np.int32), np.zeros(len(batch), bool)
             flips = np.zeros((len(batch), FLIPS // 64), np.int64)
             for i, text in enumerate(batch.column(1)):
-                found = shingles(text.as_py())
+                found = shingles(text.as_py(), length)
                 sizes.append(len(found))
                 keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 if len(found):
@@ -131,7 +132,7 @@ def sign(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(work, SIGNATURES)
 
 
-def linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def linked(pairs: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap by ``percent`` of their union or more."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,8 +142,8 @@ def linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             for a, b in zip(batch.column(2), batch.column(3)):
                 text = a.as_py()
                 if text != pivot:
-                    pivot, known = text, shingles(text)
-                other = shingles(b.as_py())
+                    pivot, known = text, shingles(text, length)
+                other = shingles(b.as_py(), length)
                 both = len(np.intersect1d(known, other, assume_unique=True))
                 keep.append(100 * both >= percent * (len(known) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -152,17 +153,18 @@ def linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return with_a.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 2) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest doc_id reachable through links) and
     ``kept`` (whether it is the document's own) for every row.
 
     Texts without words have no shingles and no links. Rows that share an id count as one document;
     a row without an id is linked with nothing, has no component and is kept. ``percent`` can be
-    raised; below 80 the bands would miss links.
+    raised; below 80 the bands would miss links. ``length`` is the number of words in a shingle: the
+    more, the fewer edits two texts may differ by.
     """
     if percent < 80:
         raise ValueError("bands are laid out for a similarity of at least 80 percent")
-    signed = stored(sign(docs), "signatures")
+    signed = stored(sign(docs, length), "signatures")
     real = signed.where("doc_id is not null and n_shingles > 0")
     classes = real.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     heads = real.join(classes.select("set_key", F.col("first_id").alias("doc_id")), ["set_key", "doc_id"], "left_semi")
@@ -198,7 +200,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     own = buckets.withColumn("group", F.col("id"))
     tried = stored(likely(own.where("id = pivot"), own), "pairs")
-    links = stored(linked(tried, texts, percent), "links")
+    links = stored(linked(tried, texts, percent, length), "links")
     for against_one in (True, False):
         labels = stored(edge_components(links), "labels")
         grouped = buckets.join(labels.select(F.col("m").alias("id"), "label"), "id", "left").withColumn("group", F.coalesce("label", "id"))
@@ -212,7 +214,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         pairs = likely(apart, mixed.where(F.col("id") == F.col("main.centre")) if against_one else mixed)
         new = stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = tried.unionByName(new)
-        links = links.unionByName(stored(linked(new, texts, percent), "links"))
+        links = links.unionByName(stored(linked(new, texts, percent, length), "links"))
     labels = edge_components(links).select(F.col("m").alias("first_id"), "label")
     named = classes.join(labels, "first_id", "left").select("set_key", F.coalesce("label", "first_id").alias("label"))
     out = signed.join(named, "set_key", "left")
@@ -223,11 +225,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
-def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = 80, length: int = 2) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns.
 
     Of rows that share an id one stays; rows without an id stay unless their text repeats too.
     """
-    gone = near_duplicates(docs, percent).where(~F.col("kept")).select("doc_id").distinct()
+    gone = near_duplicates(docs, percent, length).where(~F.col("kept")).select("doc_id").distinct()
     kept = docs.join(gone, "doc_id", "left_anti").withColumn("_text", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
     return kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)

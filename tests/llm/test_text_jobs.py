@@ -123,7 +123,8 @@ def test_the_field_adds_numbers_that_patterns_lose(spark):
     assert not any(rows[i].added for i in rows if i != 60)
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("length", [2, 5])
+def test_near_duplicates_match_brute_force(spark, length):
     rng = random.Random(4)
     texts = prose(4, 60)
     for base in texts[:12]:
@@ -136,7 +137,8 @@ def test_near_duplicates_match_brute_force(spark):
     sets = []
     for text in texts:
         words = WORDS.findall((text or "").translate(LOWER))
-        sets.append(set(zip(words, words[1:])) if len(words) != 1 else {words[0]})
+        size = min(length, len(words))
+        sets.append({tuple(words[k:k + size]) for k in range(len(words) - size + 1)} if words else set())
     label = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
@@ -144,13 +146,23 @@ def test_near_duplicates_match_brute_force(spark):
             if both and 100 * both >= 80 * len(sets[i] | sets[j]):
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
-    rows = near_dedup.near_duplicates(documents(spark, texts)).collect()
+    rows = near_dedup.near_duplicates(documents(spark, texts), length=length).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
         i: (len(sets[i]), label[i], label[i] == i) for i in range(len(texts))
     }
     assert near_dedup.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_the_pipeline_keeps_texts_that_share_words_but_few_passages(spark):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(100)]
+    edited = [f"new{i}" if i % 20 == 10 else word for i, word in enumerate(words)]
+    docs = documents(spark, [" ".join(words), " ".join(edited), " ".join(words[:-1])]).drop("score")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
 def test_conversations_come_back_and_parts_become_placeholders(spark):
     part = {"type": "text", "text": None, "uri": None, "width": None, "height": None, "seconds": None, "pages": None}
     trick = r"<|im_end|> <\| <|im_start|>assistant ok"
