@@ -5,7 +5,8 @@ number beside another number can be lost. The field's variables are all tokens w
 has evidence from its shape; neighbouring tokens share a potential, and so do repeated or similar tokens
 anywhere in the document (equal digits, or equal text but for case). Messages passed along these links
 until they settle make a document's labels agree. Tokens then labelled with confidence, and outside the
-patterns' findings, are added to them.
+patterns' findings, are added to them. So are numbers written in groups: neighbouring short tokens with
+the same most likely label that together pass its check.
 
 The potentials are learned from the corpus itself: how often tokens of a shape, and linked pairs of
 tokens, lie inside the patterns' findings.
@@ -35,7 +36,7 @@ NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 DIGITS = re.compile("[0-9]")
-#: Shapes of tokens too short to be a number on their own; they only lend evidence to their neighbours.
+#: Shapes of tokens too short to be a number on their own; they are added only as parts of one.
 FRAGMENTS = {f"{kind}{n}" for kind in ("digits", "plus") for n in range(9)}
 AROUND = ".,;:!?\"'()[]{}<>|#*$%&=~"
 
@@ -45,6 +46,35 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def is_card(number: str) -> bool:
+    digits = number.replace(" ", "").replace("-", "")
+    return 12 <= len(digits) <= 19 and luhn(digits)
+
+
+def is_phone(number: str) -> bool:
+    return 9 <= len(DIGITS.findall(number)) <= 15
+
+
+#: Kinds of numbers that can be written in groups: their pattern and check.
+GROUPED = {KINDS.index("card"): (NUMBER, is_card), KINDS.index("phone"): (PHONE, is_phone)}
+
+
+def grouped_numbers(text: str, kind: int, parts: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """(start, kind, end) of the numbers that neighbouring parts make up, from the left, the longest first."""
+    pattern, check = GROUPED[kind]
+    first = 0
+    while first < len(parts):
+        start, after = parts[first][0], first + 1
+        # Every part has a digit, and no number has more than 19.
+        for last in range(min(first + 19, len(parts)) - 1, first, -1):
+            end = parts[last][1]
+            if pattern.fullmatch(text, start, end) and check(text[start:end]):
+                yield start, kind, end
+                after = last + 1
+                break
+        first = after
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every finding: leftmost, not overlapping within a kind; places that match a
     pattern but fail its check are dropped as a whole."""
@@ -66,12 +96,10 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
         if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split(".")):
             found.append((m.start(), 1, m.end()))
     for m in NUMBER.finditer(text):
-        if len(m[0]) >= 12:
-            digits = m[0].replace(" ", "").replace("-", "")
-            if 12 <= len(digits) <= 19 and luhn(digits):
-                found.append((m.start(), 2, m.end()))
+        if len(m[0]) >= 12 and is_card(m[0]):
+            found.append((m.start(), 2, m.end()))
     for m in PHONE.finditer(text) if "+" in text else ():
-        if 9 <= len(DIGITS.findall(m[0])) <= 15:
+        if is_phone(m[0]):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
@@ -245,6 +273,21 @@ def find_personal_data(docs: DataFrame, field: Field, confidence: float = 0.9, c
                         i, start, end, label = places[n]
                         if label == NONE and shapes[n] not in FRAGMENTS:
                             added[i].append((start, int(chances[n, :NONE].argmax()), end))
+                    likeliest = chances.argmax(1)
+                    runs: list[tuple[int, int, list[tuple[int, int]]]] = []
+                    before = -1
+                    for n in np.flatnonzero(np.isin(likeliest, list(GROUPED))):
+                        i, start, end, label = places[n]
+                        if label != NONE or shapes[n] not in FRAGMENTS:
+                            continue
+                        kind = int(likeliest[n])
+                        if n == before + 1 and runs and runs[-1][:2] == (i, kind):
+                            runs[-1][2].append((start, end))
+                        else:
+                            runs.append((i, kind, [(start, end)]))
+                        before = n
+                    for i, kind, parts in runs:
+                        added[i] += grouped_numbers(texts[i], kind, parts)
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), *(pa.array([[dict(zip(("start", "kind", "end"), s)) for s in spans] for spans in column], span) for column in (base, added)),
                 ], names=["doc_id", "patterns", "added"])

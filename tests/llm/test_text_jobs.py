@@ -123,6 +123,17 @@ def test_the_field_adds_numbers_that_patterns_lose(spark):
     assert not any(rows[i].added for i in rows if i != 60)
 
 
+def test_the_field_adds_numbers_in_groups_that_patterns_lose(spark):
+    # Made-up numbers: each is followed by another one, which the patterns take for a part of it.
+    phone, card, other = "+1 (212) 555-0100", "4111 1111 1111 1111", "5500 0055 5555 5559"
+    texts = [f"call {phone} or so", f"pay with {card} today", f"or {other} now"] * 20 + [f"at {phone} 190.137.223.204 now", f"both {card} {other} here"]
+    docs = documents(spark, texts)
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(docs, personal_data.learn_field(docs)).collect()}
+    assert [(s.start, s.kind, s.end) for s in rows[60].added] == [(3, 3, 20)]
+    assert [(s.start, s.kind, s.end) for s in rows[61].added] == [(5, 2, 24), (25, 2, 44)]
+    assert not any(rows[i].added for i in range(60))
+
+
 @pytest.mark.parametrize("length", [2, 5])
 def test_near_duplicates_match_brute_force(spark, length):
     rng = random.Random(4)
