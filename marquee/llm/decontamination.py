@@ -5,7 +5,7 @@ possible occurrence: a shift table says how far that pair is from the end of any
 words of a clean text are never looked at. A pair that can end a pattern selects a bucket of
 patterns by its hash, the first word narrows it, and comparing the words confirms an occurrence.
 
-Patterns go to the tasks in blocks of bounded size. With several blocks every document is searched
+The benchmark lies in shared storage in blocks of bounded size, and a task reads one. With several blocks every document is searched
 for each block, and the findings of a document are put together afterwards.
 """
 
@@ -17,8 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import PLAIN_WORDS
+from marquee.llm import files
+from marquee.llm.tables import PLAIN_WORDS, scratch_path
 
+#: How many blocks of benchmark text a task writes at most, about.
+BLOCKS_A_TASK = 64
 FINDINGS = "doc_id long, text_key long, n_words long, hit_spans array<struct<start:int,stop:int>>, items array<string>"
 
 
@@ -86,21 +89,44 @@ def merged_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def item_blocks(items: DataFrame, block_bytes: int) -> list[list[tuple[str, bytes]]]:
-    """The items in blocks of at most ``block_bytes`` of text (a longer item is a block of its own).
-
-    Only one item at a time comes to the driver beyond the block being built.
+def item_blocks(items: DataFrame, block_bytes: int) -> list[str]:
+    """Writes the items to shared storage in blocks of at most ``block_bytes`` of text (a longer item is a
+    block of its own) and returns the blocks' addresses; no text comes to the driver.
     """
-    blocks: list[list[tuple[str, bytes]]] = [[]]
-    size = 0
-    rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).where("text is not null")
-    for item, text in rows.toLocalIterator():
-        if blocks[-1] and size + len(text) > block_bytes:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((item or "", bytes(text)))
-        size += len(text)
-    return blocks
+    folder = scratch_path(items.sparkSession, "benchmark")
+    rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.col("text").cast("binary").alias("text")).where("text is not null")
+
+    def save(block: list[tuple[str, bytes]]) -> str:
+        names, texts = zip(*block)
+        table = pa.table({"item": pa.array(names, pa.string()), "text": pa.array(texts, pa.binary())})
+        address, out = files.create(folder, "items.arrow")
+        with out, pa.ipc.new_stream(out, table.schema) as writer:
+            writer.write_table(table)
+        return address
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block: list[tuple[str, bytes]] = []
+        size = 0
+        for batch in batches:
+            for item, text in zip(batch.column(0), batch.column(1)):
+                item, text = item.as_py(), text.as_py()
+                if block and size + len(text) > block_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([save(block)])], names=["address"])
+                    block, size = [], 0
+                block.append((item, text))
+                size += len(text)
+        if block:
+            yield pa.RecordBatch.from_arrays([pa.array([save(block)])], names=["address"])
+
+    total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    # Only a task's last block can be nearly empty, so a task fills many.
+    tasks = total // (BLOCKS_A_TASK * block_bytes) + 1
+    return [row.address for row in rows.repartition(tasks).mapInArrow(write, "address string").collect()]
+
+
+def read_block(address: str) -> Iterator[tuple[str, bytes]]:
+    table = pa.ipc.open_stream(files.read_bytes(address)).read_all()
+    return zip(table["item"].to_pylist(), table["text"].to_pylist())
 
 
 def find_items(docs: DataFrame, items: DataFrame, window: int = 10, block_bytes: int = 4 << 20) -> DataFrame:
@@ -111,17 +137,13 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, block_bytes:
     and empty texts have no words and no findings; an item without an id is reported as ''. Repeated
     rows are each reported. Without items nothing is found.
     """
-    spark = docs.sparkSession
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text")
     )
-    blocks = item_blocks(items, block_bytes)
-
-    def search(block: list[tuple[str, bytes]]) -> DataFrame:
-        sent = spark.sparkContext.broadcast(block)
 
+    def search(block: str | None) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables = pattern_tables(sent.value, window)
+            tables = pattern_tables(read_block(block) if block else [], window)
             kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
             for batch in batches:
                 counts, spans, found = [], [], []
@@ -143,7 +165,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, block_bytes:
 
         return texts.mapInArrow(find, FINDINGS)
 
-    parts = [search(block) for block in blocks]
+    parts = [search(block) for block in item_blocks(items, block_bytes) or [None]]
     return (parts[0] if len(parts) == 1 else _together(parts)).drop("text_key")
 
 

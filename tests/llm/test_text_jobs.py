@@ -67,6 +67,15 @@ def test_benchmark_passages_match_brute_force(spark):
     assert decontamination.without_contaminated(documents(spark, texts), table.limit(0)).count() == len(texts)
 
 
+def test_benchmark_text_stays_off_the_driver(spark):
+    items = [(str(i), text) for i, text in enumerate([*prose(10, 40), "", "long " * 200])]
+    blocks = decontamination.item_blocks(spark.createDataFrame([*items, (None, None)], "item_id string, text string"), 600)
+    assert len(blocks) > 5 and all(isinstance(block, str) for block in blocks)
+    read = [list(decontamination.read_block(block)) for block in blocks]
+    assert all(len(block) == 1 or sum(len(text) for _, text in block) <= 600 for block in read)
+    assert sorted((item, text.decode()) for block in read for item, text in block) == sorted(items)
+
+
 def test_line_quality_on_held_out_labels(spark, small_dir):
     scored = jobs.quality_scores(spark, small_dir)
     labels = read_table(spark, small_dir, "labels").select("doc_id", "quality")
