@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, line_quality, near_dedup, ngram_rules, personal_data, source_mix, token_counts, token_store, warc
+from marquee.llm import (
+    decontamination, filter_audit, line_quality, near_dedup, ngram_rules, page_text, personal_data, source_mix, token_counts, token_store, warc, whitening,
+)
 from marquee.llm.tables import read_table
 
 
@@ -93,3 +95,19 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(personal_data.written(F.col("patterns")), 256).alias("base_sha256"),
         personal_data.written(F.concat("patterns", "added")).alias("spans"), F.size("added").cast("long").alias("n_added"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in 16 whitened coordinates; entries are taken in steps of 1/64."""
+    vectors = read_table(spark, folder, "embeddings")
+    return whitening.whiten(vectors.select("vec_id", whitening.whole_steps(F.col("embedding")).alias("x")))
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order."""
+    return filter_audit.filter_effects(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(read_table(spark, folder, "pages"))
