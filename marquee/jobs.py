@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import TABLE_SCHEMAS, Catalog
 from marquee.plans import (
-    cleaning, documents, episodes, network, people, prediction, profiling, quality, quarantine, ratings, regions, report,
-    similar, titles,
+    cleaning, documents, duplicates, episodes, network, people, prediction, profiling, quality, quarantine, ratings, regions,
+    report, search, series, similar, titles,
 )
 from marquee.session import stable_key, work_path
 from marquee.sources import csv_sink
-from marquee.sources.paths import table_stream_location
+from marquee.sources.paths import exists, table_stream_location, table_version
 from marquee.sources.snapshots import refresh_from_dumps
 from marquee.streaming import feed
 
@@ -232,3 +232,24 @@ def daily_dump_refresh(spark: SparkSession, catalog_dir: str) -> DataFrame:
         root = work_path(spark, "snapshots", stable_key(catalog_dir), table)
         summaries.append(refresh_from_dumps(spark, root, dumps, ["tconst"]).select(F.lit(table).alias("table_name"), "*"))
     return summaries[0].unionByName(summaries[1])
+
+
+# Likely duplicates, search, and series over the years.
+duplicate_titles = catalog_job(duplicates.duplicate_titles)
+rival_series = catalog_job(series.rival_series)
+series_survival = catalog_job(series.series_survival)
+
+
+def title_search(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The ten best titles for each of a few phrases, from a word index that is written once per version
+    of the tables."""
+    versions = [table_version(spark, f"{catalog_dir.rstrip('/')}/{table}.parquet") for table in ("titles", "akas", "ratings")]
+    index = work_path(spark, "search", stable_key(catalog_dir, *versions))
+    if not exists(spark, f"{index}/totals/_SUCCESS"):
+        search.write_index(Catalog.from_parquet(spark, catalog_dir), index)
+    return search.search(spark, index, search.PHRASES)
+
+
+def rating_after_30_days(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Each title's rating when the rating feed first showed it and 30 days later."""
+    return feed.rating_after(Catalog.from_parquet(spark, catalog_dir).rating_feed)

@@ -417,3 +417,22 @@ def votes_gained_by_month(feed_rows: DataFrame, titles: DataFrame) -> DataFrame:
     gains = daily_vote_gain(feed_rows).where(F.col("vote_gain").isNotNull())
     monthly = gains.groupBy("tconst", F.trunc("day", "month").alias("month")).agg(F.sum("vote_gain").alias("gain"))
     return monthly.join(titles.select("tconst", "titleType"), "tconst", "left").groupBy("titleType", "month").agg(F.sum("gain").alias("vote_gain"))
+
+
+def rating_after(feed_rows: DataFrame, days: int = 30) -> DataFrame:
+    """Each title's rating when the feed first showed it and the latest one up to ``days`` later.
+
+    Both are found with aggregates over the title's rows, so a title with most of the feed is no single
+    task's work. At equal times the larger event_id counts, then more votes, then the higher rating. Titles
+    whose period isn't over at the newest snapshot of all have no row yet.
+    """
+    rows = feed_rows.where("averageRating is not null").select("tconst", "averageRating", "numVotes", "computed_at", "event_id")
+    order = ["event_id", "numVotes", "averageRating"]
+    firsts = rows.groupBy("tconst").agg(F.min("computed_at").alias("first_at")).withColumn("until", F.col("first_at") + F.make_dt_interval(F.lit(days)))
+    old_enough = firsts.where(F.col("until") <= rows.select(F.max("computed_at")).scalar())
+    return rows.join(old_enough, "tconst").where(F.col("computed_at") <= F.col("until")).groupBy("tconst", "first_at").agg(
+        F.max_by("averageRating", F.when(F.col("computed_at") == F.col("first_at"), F.struct(*order))).alias("first_rating"),
+        F.max_by(F.struct("computed_at", "averageRating", "numVotes"), F.struct("computed_at", *order)).alias("later"),
+    ).select(
+        "tconst", "first_at", "first_rating", F.col("later.computed_at").alias("rated_at"), F.col("later.averageRating").alias("rating"), "later.numVotes"
+    )
