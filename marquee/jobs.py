@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import TABLE_SCHEMAS, Catalog
 from marquee.plans import (
-    cleaning, documents, duplicates, episodes, network, people, prediction, profiling, quality, quarantine, ratings, regions,
+    cleaning, documents, duplicates, episodes, network, people, prediction, profiling, quality, quarantine, ratings, reach, regions,
     report, search, series, similar, titles,
 )
 from marquee.session import stable_key, work_path
@@ -134,6 +134,9 @@ people_by_profession = catalog_job(people.people_by_profession)
 co_star_pairs = catalog_job(network.co_star_pairs)
 collaboration_components = catalog_job(network.collaboration_components)
 degrees_of_separation = catalog_job(network.degrees_of_separation)
+person_influence = catalog_job(network.person_influence)
+recurring_casts = catalog_job(network.recurring_casts)
+collaboration_communities = catalog_job(network.collaboration_communities)
 
 
 # Rating feed (Structured Streaming).
@@ -253,3 +256,16 @@ def title_search(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def rating_after_30_days(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Each title's rating when the rating feed first showed it and 30 days later."""
     return feed.rating_after(Catalog.from_parquet(spark, catalog_dir).rating_feed)
+
+
+def vote_surges(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Days on which a title's votes suddenly grew far faster than usual for it, from the rating feed."""
+    return feed.vote_surges(feed.stored_daily_votes(spark, *table_stream_location(spark, catalog_dir, "rating_feed")))
+
+
+def monthly_reach(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """About how many titles of each type gained votes over any span of months, from stored summaries."""
+    cat = Catalog.from_parquet(spark, catalog_dir)
+    summaries = work_path(spark, "monthly_reach", stable_key(catalog_dir))
+    reach.update_summaries(spark, summaries, reach.active_titles(cat.rating_feed, cat.titles))
+    return reach.reach_of_spans(spark, summaries)

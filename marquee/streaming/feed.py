@@ -436,3 +436,47 @@ def rating_after(feed_rows: DataFrame, days: int = 30) -> DataFrame:
     ).select(
         "tconst", "first_at", "first_rating", F.col("later.computed_at").alias("rated_at"), F.col("later.averageRating").alias("rating"), "later.numVotes"
     )
+
+
+DAILY_VOTES = "tconst string, day date, votes int"
+
+
+def stored_daily_votes(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+    """Stream new feed files into a stored table of each title's largest vote count per UTC day: tconst, day, votes.
+
+    Every micro-batch writes its own maxima to its own partition, so a batch replayed after a failure
+    replaces them. Maxima don't depend on the order or number of deliveries, and no row is too late.
+    """
+    version = table_version(spark, f"{folder}/{file_glob}") if file_glob else None
+    root = work_path(spark, "rating_feed", stable_key(folder, file_glob, "daily-votes", version))
+    by_day = lambda rows, column: rows.groupBy("tconst", "day").agg(F.max(column).alias("votes"))
+    query = (
+        read_feed_stream(spark, folder, file_glob).where("numVotes is not null").withColumn("day", utc_day("computed_at")).writeStream
+        .foreachBatch(lambda batch, batch_id: write_batch(by_day(batch, "numVotes"), f"{root}/days", batch_id))
+        .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    if not exists(spark, f"{root}/days"):
+        return spark.createDataFrame([], DAILY_VOTES)
+    return by_day(spark.read.schema(f"{DAILY_VOTES}, batch_id bigint").parquet(f"{root}/days"), "votes").select("tconst", "day", "votes")
+
+
+def vote_surges(daily_votes: DataFrame, times: float = 5.0, after: int = 3) -> DataFrame:
+    """Days on which a title gained votes more than ``times`` as fast as usual for it.
+
+    A day's gain is compared per calendar day since the title's previous day. Usual is the size of all
+    earlier gains and losses per day since its first one, or one vote a day if that is more. Titles are judged
+    after ``after`` earlier gains; later days never change what was found before.
+    """
+    by_day = Window.partitionBy("tconst").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    gains = daily_votes.select(
+        "*", (F.col("votes").cast("long") - F.lag("votes").over(by_day)).alias("gain"), F.datediff("day", F.lag("day").over(by_day)).alias("days"),
+        F.datediff(F.lag("day").over(by_day), F.min("day").over(earlier)).alias("known_days"),
+    )
+    judged = gains.select("*", F.sum(F.abs("gain")).over(earlier).alias("moved"), F.count("gain").over(earlier).alias("gains")).where(F.col("gains") >= after)
+    # Compared as products of whole numbers, so no rounding decides.
+    faster = (F.col("gain") * F.col("known_days") > times * F.col("moved") * F.col("days")) & (F.col("gain") > times * F.col("days"))
+    return judged.where(faster).select(
+        "tconst", "day", "votes", (F.col("gain") / F.col("days")).alias("gain_per_day"), (F.col("moved") / F.col("known_days")).alias("usual_gain")
+    )
