@@ -141,7 +141,7 @@ collaboration_communities = catalog_job(network.collaboration_communities)
 
 # Rating feed (Structured Streaming).
 def _feed_events(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    return feed.ingested_events(spark, *table_stream_location(spark, catalog_dir, "rating_feed"))
+    return feed.stored_events(spark, *table_stream_location(spark, catalog_dir, "rating_feed"))
 
 
 def feed_event_dedup(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -151,8 +151,9 @@ def feed_event_dedup(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def current_ratings_upsert(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The ratings table with the newest feed snapshot of each title merged in."""
-    newest = feed.stored_newest(spark, *table_stream_location(spark, catalog_dir, "rating_feed"))
-    return feed.current_ratings(Catalog.from_parquet(spark, catalog_dir).ratings, newest)
+    version = table_version(spark, f"{catalog_dir.rstrip('/')}/ratings.parquet")
+    ratings_table = Catalog.from_parquet(spark, catalog_dir).ratings
+    return feed.stored_ratings(spark, ratings_table, version, *table_stream_location(spark, catalog_dir, "rating_feed"))
 
 
 def rating_history_scd2(spark: SparkSession, catalog_dir: str) -> DataFrame:

@@ -1,22 +1,17 @@
 """The rating feed: snapshots of a title's rating, delivered at least once and often late.
 
-Ingestion is one streaming query. Each micro-batch is reduced to one row per event_id (its
-payload, earliest arrival and number of deliveries in that batch) and written to a Parquet table
-partitioned by ``batch_id``. The write replaces that batch's partition, so a batch replayed after
-a failure overwrites its own output instead of adding to it. Together with the stream's
-checkpoint, every delivery is counted once, even if the job is stopped and restarted. Every so
-many batches the merged events are written as a snapshot; readers then read the snapshot and
-only the batches after it, so reading does not slow down as batches accumulate.
-
-Everything else reads that table. Partials of one event from different batches merge with
-min/sum, an aggregate that combines map-side, so no streaming state grows with the number of
-events and no row is ever dropped for being late. The readers:
-
-* ``delivered_events`` - each event once, with its first arrival and delivery count;
-* ``current_ratings`` - the ratings table merged with the newest snapshot of each title;
-* ``rating_history`` - validity intervals of each title's rating (type 2 history);
-* ``daily_vote_gain`` - per title and day, the top vote count and its gain over the previous day;
-* ``rating_drift`` - stored ratings beside the feed's newest snapshot.
+Each stored table is filled by a stream of its own, which merges every micro-batch into the parts of
+the table that it touches (``marquee.sources.parted``). A batch that is replayed after a failure finds
+itself merged already; together with the stream's checkpoint, every delivery counts once. No row is
+dropped for being late, and no streaming state grows with the number of events. The tables:
+
+* ``stored_events`` - each event once, with its first arrival and delivery count;
+* ``stored_ratings`` - the ratings table with the newest snapshot of each title merged in;
+* ``stored_history`` - validity intervals of each title's rating (type 2 history);
+* ``stored_daily_votes`` - each title's largest vote count per day.
+
+Over the events: ``daily_vote_gain``, per title and day, the top vote count and its gain over the previous
+day, and ``rating_drift``, stored ratings beside the feed's newest snapshot.
 
 ``arrival_delays`` profiles how late deliveries arrive, and ``hourly_counts_stream`` is the one
 job that drops rows on purpose: a watermarked event-time window count.
@@ -25,32 +20,36 @@ job that drops rows on purpose: a watermarked event-time window count.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.catalog import RATING_FEED_SCHEMA
 from marquee.session import stable_key, work_path
-from marquee.sources.paths import exists, list_subfolders, table_version
+from marquee.sources.parted import PartedTable
+from marquee.sources.paths import exists, table_version
 
 PAYLOAD = ("tconst", "averageRating", "numVotes", "computed_at")
 
-# Layout version of the stored event table; part of its folder name, so a changed layout
-# starts a fresh table instead of resuming one it cannot read.
-EVENT_TABLE_FORMAT = "events-v2"
+# Layout version of the stored tables; part of their folder name, so a changed layout
+# starts fresh tables instead of resuming ones it cannot read.
+TABLE_FORMAT = "parts-v1"
 
 
 def read_feed_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The feed files in ``folder`` (optionally only those matching ``file_glob``) as a stream."""
+    """The feed files in ``folder`` (optionally only those matching ``file_glob``) as a stream; a
+    micro-batch takes all files that are new, or as many as one of the limits allows."""
     # A file stream forgets files much older than its newest one; a backfilled file must not be lost.
     reader = spark.readStream.schema(RATING_FEED_SCHEMA).option("maxFileAge", "36500d")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)
 
 
@@ -80,111 +79,32 @@ def write_batch(partials: DataFrame, table_path: str, batch_id: int) -> None:
     )
 
 
-def ingest_feed(feed: DataFrame, table_path: str, checkpoint_path: str) -> None:
-    """Run the ingestion stream until every available feed file is processed."""
-    query = (
-        feed.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch_partials(batch), table_path, batch_id))
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-EVENT_COLUMNS = "event_id bigint, tconst string, averageRating double, numVotes int, computed_at timestamp, " \
+EVENTS = "event_id bigint, tconst string, averageRating double, numVotes int, computed_at timestamp, " \
     "first_arrived_at timestamp, deliveries bigint"
-EVENT_TABLE_SCHEMA = EVENT_COLUMNS + ", batch_id bigint"
+RATINGS = "tconst string, averageRating double, numVotes int, updated_at timestamp, event_id bigint"
+HISTORY = "tconst string, valid_from timestamp, valid_to timestamp, is_current boolean, averageRating double, " \
+    "numVotes int, event_id bigint"
 
 
-def _merge_partials(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("event_id").agg(
+def merge_events(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each event once: the payload of its first delivery, its earliest arrival over all deliveries, and
+    their number. ``batch`` has feed rows."""
+    return stored.unionByName(batch_partials(batch)).groupBy("event_id").agg(
         F.min(_first_delivery("first_arrived_at")).alias("first"),
         F.sum("deliveries").alias("deliveries"),
     ).select("event_id", *[f"first.{c}" for c in PAYLOAD], "first.first_arrived_at", "deliveries")
 
 
-def _compacted_through(spark: SparkSession, snapshots_path: str) -> int | None:
-    """The last batch the newest complete snapshot covers, or None if there is none."""
-    done = [
-        int(name.split("=", 1)[1]) for name in list_subfolders(spark, snapshots_path)
-        if name.startswith("upto=") and exists(spark, f"{snapshots_path}/{name}/_SUCCESS")
-    ]
-    return max(done) if done else None
-
-
-def delivered_events(spark: SparkSession, table_path: str, snapshots_path: str | None = None) -> DataFrame:
-    """Each event once: the payload of its first delivery, its earliest arrival over all
-    deliveries, and its number of deliveries. Empty if nothing has been ingested yet.
-
-    With ``snapshots_path``, the newest compacted snapshot stands in for every batch it covers,
-    and only later batches are read from the event table (a partition filter on batch_id).
-    """
-    parts = []
-    upto = _compacted_through(spark, snapshots_path) if snapshots_path else None
-    if upto is not None:
-        parts.append(spark.read.schema(EVENT_COLUMNS).parquet(f"{snapshots_path}/upto={upto}"))
-    if exists(spark, table_path):
-        batches = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table_path)
-        if upto is not None:
-            batches = batches.where(F.col("batch_id") > upto)
-        parts.append(batches.drop("batch_id"))
-    if not parts:
-        parts.append(spark.createDataFrame([], EVENT_COLUMNS))
-    return _merge_partials(reduce(DataFrame.unionByName, parts))
-
-
-def compact_events(spark: SparkSession, table_path: str, snapshots_path: str) -> int | None:
-    """Write the merged events of every batch so far as a snapshot ``upto=<last batch>``.
-
-    Nothing is deleted: readers switch to the new snapshot and skip the batches it covers. The
-    snapshot only takes batches up to the last one seen when it starts, so a batch committed
-    meanwhile is read from the event table, never counted twice. Returns the batch covered.
-    """
-    if not exists(spark, table_path):
-        return None
-    last = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table_path).agg(F.max("batch_id")).first()[0]
-    if last is None or last == _compacted_through(spark, snapshots_path):
-        return last
-    upto = _compacted_through(spark, snapshots_path)
-    parts = []
-    if upto is not None:
-        parts.append(spark.read.schema(EVENT_COLUMNS).parquet(f"{snapshots_path}/upto={upto}"))
-    batches = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table_path).where(F.col("batch_id") <= last)
-    if upto is not None:
-        batches = batches.where(F.col("batch_id") > upto)
-    parts.append(batches.drop("batch_id"))
-    _merge_partials(reduce(DataFrame.unionByName, parts)).write.mode("overwrite").parquet(
-        f"{snapshots_path}/upto={last}"
-    )
-    return last
-
-
-def uncompacted_batches(spark: SparkSession, table_path: str, snapshots_path: str) -> int:
-    """How many batch partitions the newest snapshot does not cover (from folder names only)."""
-    upto = _compacted_through(spark, snapshots_path)
-    ids = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, table_path) if n.startswith("batch_id=")]
-    return sum(1 for i in ids if upto is None or i > upto)
-
-
-def _newest_first() -> list[Column]:
-    return [F.col("computed_at"), F.col("event_id")]
-
-
-NEWEST = "tconst string, averageRating double, numVotes int, computed_at timestamp, event_id bigint"
-HISTORY = "tconst string, valid_from timestamp, valid_to timestamp, is_current boolean, averageRating double, " \
-    "numVotes int, event_id bigint"
-
+def merge_ratings(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Current ratings with the newest snapshot of each title merged in.
 
-def newest_snapshots(newest: DataFrame, events: DataFrame) -> DataFrame:
-    """Each title's newest snapshot, from the stored ones and further events (columns of NEWEST).
-
-    The latest computed_at wins, ties going to the larger event_id, so an older snapshot that arrives
-    late changes nothing.
+    The latest computed_at wins, ties going to the larger event_id, whatever order events arrive in; its
+    values replace the stored ones as they are, NULLs included. A rating that no event touched loses to any.
     """
-    columns = ["tconst", "averageRating", "numVotes", "computed_at", "event_id"]
-    return newest.select(*columns).unionByName(events.select(*columns)).groupBy("tconst").agg(
-        F.max_by(F.struct(*columns[1:]), F.struct("computed_at", "event_id")).alias("n")
-    ).select("tconst", "n.*")
+    snapshots = events.select("tconst", "averageRating", "numVotes", F.col("computed_at").alias("updated_at"), "event_id")
+    return stored.unionByName(snapshots).groupBy("tconst").agg(
+        F.max_by(F.struct("averageRating", "numVotes", "updated_at", "event_id"), F.struct("updated_at", "event_id")).alias("newest")
+    ).select("tconst", "newest.*")
 
 
 def merge_history(history: DataFrame, events: DataFrame) -> DataFrame:
@@ -198,23 +118,6 @@ def merge_history(history: DataFrame, events: DataFrame) -> DataFrame:
     return history.join(touched, "tconst", "left_anti").unionByName(rebuilt)
 
 
-def merged_table(
-    spark: SparkSession, events_path: str, table_path: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    """A table kept up to date by merging: its newest complete version, with the event batches after it
-    merged into a new version ``upto=<last batch>`` first. Batches merged before aren't read again."""
-    upto = _compacted_through(spark, table_path)
-    current = spark.createDataFrame([], schema) if upto is None else spark.read.schema(schema).parquet(f"{table_path}/upto={upto}")
-    last = max((int(n.split("=", 1)[1]) for n in list_subfolders(spark, events_path) if n.startswith("batch_id=")), default=None)
-    if last is None or last == upto:
-        return current
-    new = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(events_path).where(F.col("batch_id") <= last)
-    if upto is not None:
-        new = new.where(F.col("batch_id") > upto)
-    merge(current, _merge_partials(new.drop("batch_id"))).write.mode("overwrite").parquet(f"{table_path}/upto={last}")
-    return spark.read.schema(schema).parquet(f"{table_path}/upto={last}")
-
-
 def current_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """The ratings table with each title's newest feed snapshot applied (an upsert by tconst).
 
@@ -223,7 +126,7 @@ def current_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:
     Titles no event touched keep their values and have a NULL ``updated_at``.
     """
     newest = events.groupBy("tconst").agg(
-        F.max_by(F.struct("averageRating", "numVotes", "computed_at"), F.struct(*_newest_first())).alias("_w")
+        F.max_by(F.struct("averageRating", "numVotes", "computed_at"), F.struct("computed_at", "event_id")).alias("_w")
     ).select(
         "tconst",
         F.col("_w.averageRating").alias("_rating"),
@@ -357,55 +260,69 @@ def write_hourly_counts(counts: DataFrame, table_path: str, checkpoint_path: str
     query.awaitTermination()
 
 
-def _ingest(spark: SparkSession, folder: str, file_glob: str | None) -> str:
-    """Ingest new feed files; returns the folder that holds the event table and what is made of it."""
-    version = table_version(spark, f"{folder}/{file_glob}") if file_glob else None
-    root = work_path(spark, "rating_feed", stable_key(folder, file_glob, EVENT_TABLE_FORMAT, version))
-    ingest_feed(read_feed_stream(spark, folder, file_glob), f"{root}/events", f"{root}/checkpoint")
-    return root
+def merge_stream(
+    feed: DataFrame, table: PartedTable, combine: Callable[[DataFrame, DataFrame], DataFrame], checkpoint_path: str
+) -> None:
+    """Merge every available feed file into a stored table, one micro-batch after the other."""
+    query = (
+        feed.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id, combine))
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
-def stored_newest(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
-    """Ingest new feed files and merge them into the stored table of each title's newest snapshot."""
-    root = _ingest(spark, folder, file_glob)
-    return merged_table(spark, f"{root}/events", f"{root}/newest", NEWEST, newest_snapshots)
+def _feed_root(spark: SparkSession, folder: str, file_glob: str | None, *purpose: str) -> str:
+    """Where a job keeps its tables and checkpoints for a feed. A feed stored as one file is keyed by its
+    version too: a file that replaces it is read anew."""
+    version = table_version(spark, f"{folder}/{file_glob}") if file_glob else None
+    return work_path(spark, "rating_feed", stable_key(folder, file_glob, version, *purpose))
 
 
-def stored_history(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
-    """Ingest new feed files and merge them into the stored rating history."""
-    root = _ingest(spark, folder, file_glob)
-    return merged_table(spark, f"{root}/events", f"{root}/history", HISTORY, merge_history)
+def stored_events(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+    """Merge new feed files into the stored table of events and read it: one row per event."""
+    root = _feed_root(spark, folder, file_glob, TABLE_FORMAT, "events")
+    table = PartedTable(spark, f"{root}/table", EVENTS, "event_id")
+    merge_stream(read_feed_stream(spark, folder, file_glob), table, merge_events, f"{root}/checkpoint")
+    return table.read()
 
 
-def ingested_events(
-    spark: SparkSession, folder: str, file_glob: str | None = None, compact_after: int = 64
-) -> DataFrame:
-    """Ingest any new feed files in ``folder`` into the event table, then read each event once.
+def stored_ratings(spark: SparkSession, ratings: DataFrame, ratings_version: str, folder: str, file_glob: str | None = None) -> DataFrame:
+    """Merge new feed files into the stored ratings table and read it: tconst, averageRating, numVotes, updated_at.
 
-    The event table, its snapshots and the stream checkpoint live under the session's
-    checkpoint folder, keyed by the feed location, so calling this again only processes files
-    not seen before. A table stored as one file is keyed by its version too: a file that replaces it is
-    read anew. Once ``compact_after`` batches are not covered by a snapshot, a new
-    snapshot is written.
+    The table starts as ``ratings``, once per ``ratings_version``; titles that no event touched keep those values
+    and have no updated_at.
     """
-    root = _ingest(spark, folder, file_glob)
-    table, snapshots = f"{root}/events", f"{root}/snapshots"
-    if uncompacted_batches(spark, table, snapshots) >= compact_after:
-        compact_events(spark, table, snapshots)
-    return delivered_events(spark, table, snapshots)
+    root = _feed_root(spark, folder, file_glob, TABLE_FORMAT, "ratings", ratings_version)
+    table = PartedTable(spark, f"{root}/table", RATINGS, "tconst")
+    untouched = ratings.select("tconst", "averageRating", "numVotes", F.lit(None).cast("timestamp").alias("updated_at"), F.lit(None).cast("long").alias("event_id"))
+    table.merge(untouched, -1, lambda _, rows: rows)
+    merge_stream(read_feed_stream(spark, folder, file_glob), table, lambda old, rows: merge_ratings(old, batch_partials(rows)), f"{root}/checkpoint")
+    return table.read().drop("event_id")
+
+
+def stored_history(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+    """Merge new feed files into the stored rating history and read it."""
+    root = _feed_root(spark, folder, file_glob, TABLE_FORMAT, "history")
+    table = PartedTable(spark, f"{root}/table", HISTORY, "tconst")
+    merge_stream(read_feed_stream(spark, folder, file_glob), table, lambda old, rows: merge_history(old, batch_partials(rows)), f"{root}/checkpoint")
+    return table.read()
 
 
 def late_drop_window_counts(
     spark: SparkSession, folder: str, file_glob: str | None = None,
-    allowed_lateness: str = "2 hours", window: str = "1 hour", max_files_per_trigger: int | None = 1,
+    allowed_lateness: str = "2 hours", window: str = "1 hour", max_bytes_per_trigger: int = 64 << 30,
 ) -> DataFrame:
-    """Run the watermarked hourly count stream over the feed files and read the final windows."""
-    key = stable_key(folder, file_glob, allowed_lateness, window)
-    table = work_path(spark, "rating_feed", key, "hourly_counts")
-    feed = read_feed_stream(spark, folder, file_glob, max_files_per_trigger)
-    write_hourly_counts(hourly_counts_stream(feed, allowed_lateness, window), table,
-                        work_path(spark, "rating_feed", key, "hourly_checkpoint"))
-    return spark.read.schema("window_start timestamp, window_end timestamp, snapshots bigint").parquet(table)
+    """Run the watermarked hourly count stream over the feed files and read the final windows.
+
+    Rows are late only against earlier micro-batches. These hold up to ``max_bytes_per_trigger`` of files, so
+    that all tasks have work.
+    """
+    root = _feed_root(spark, folder, file_glob, allowed_lateness, window)
+    feed = read_feed_stream(spark, folder, file_glob, max_bytes_per_trigger=max_bytes_per_trigger)
+    write_hourly_counts(hourly_counts_stream(feed, allowed_lateness, window), f"{root}/hourly_counts", f"{root}/hourly_checkpoint")
+    return spark.read.schema("window_start timestamp, window_end timestamp, snapshots bigint").parquet(f"{root}/hourly_counts")
 
 
 def votes_gained_by_month(feed_rows: DataFrame, titles: DataFrame) -> DataFrame:
@@ -447,8 +364,7 @@ def stored_daily_votes(spark: SparkSession, folder: str, file_glob: str | None =
     Every micro-batch writes its own maxima to its own partition, so a batch replayed after a failure
     replaces them. Maxima don't depend on the order or number of deliveries, and no row is too late.
     """
-    version = table_version(spark, f"{folder}/{file_glob}") if file_glob else None
-    root = work_path(spark, "rating_feed", stable_key(folder, file_glob, "daily-votes", version))
+    root = _feed_root(spark, folder, file_glob, "daily-votes")
     by_day = lambda rows, column: rows.groupBy("tconst", "day").agg(F.max(column).alias("votes"))
     query = (
         read_feed_stream(spark, folder, file_glob).where("numVotes is not null").withColumn("day", utc_day("computed_at")).writeStream
