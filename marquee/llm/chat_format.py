@@ -47,16 +47,29 @@ def expanded_tokens(part: Column, patch: int = 28, per_second: int = 25, per_pag
     )
 
 
-def visited(part: Column) -> Column:
-    """What a part becomes: its piece of the message, and its attachment if it has one.
+ATTACHED = ("image", "audio", "document")
 
-    A part of another type, or of none, is taken as text.
+
+def attachment(part: Column) -> Column:
+    """What the record says about a part's attachment; NULL for text."""
+    return F.when(part["type"].isin(*ATTACHED), F.struct(part["type"].alias("type"), part["uri"].alias("uri"), expanded_tokens(part).alias("tokens")))
+
+
+def message_text(parts: Column) -> Column:
+    """A message from its parts: text, escaped, with a placeholder for every other part.
+
+    A part of another type, or of none, is taken as text. Texts that follow each other are escaped as one, so a
+    control string can't be smuggled in through several parts.
     """
-    attached = part["type"].isin("image", "audio", "document")
-    return F.struct(
-        F.when(attached, F.concat(F.lit("<|"), part["type"], F.lit("|>"))).otherwise(escaped(F.coalesce(part["text"], F.lit("")))).alias("piece"),
-        F.when(attached, F.struct(part["type"].alias("type"), part["uri"].alias("uri"), expanded_tokens(part).alias("tokens"))).alias("attachment"),
-    )
+
+    def visit(state: Column, part: Column) -> Column:
+        attached = part["type"].isin(*ATTACHED)
+        return F.when(attached, F.struct(
+            F.concat(state["written"], escaped(state["open"]), F.lit("<|"), part["type"], F.lit("|>")).alias("written"), F.lit("").alias("open")
+        )).otherwise(F.struct(state["written"].alias("written"), F.concat(state["open"], F.coalesce(part["text"], F.lit(""))).alias("open")))
+
+    start = F.struct(F.lit("").alias("written"), F.lit("").alias("open"))
+    return F.aggregate(parts, start, visit, lambda state: F.concat(state["written"], escaped(state["open"])))
 
 
 def format_conversations(messages: DataFrame) -> DataFrame:
@@ -69,13 +82,11 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     format demands, so its length is bounded by a row's.
     """
     # Each message is put together before rows meet, so that only finished text is gathered.
-    parts = F.transform(F.coalesce("parts", F.expr(f"cast(array() as array<{PART}>)")), visited)
-    turns = messages.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("seen")).select(
-        "conv_id",
-        F.struct(
-            "turn", "role", F.array_join("seen.piece", "").alias("content"), F.array_compact("seen.attachment").alias("attachments")
-        ).alias("message"),
-    )
+    parts = F.coalesce("parts", F.expr(f"cast(array() as array<{PART}>)"))
+    turns = messages.select("conv_id", F.struct(
+        "turn", F.coalesce("role", F.lit("")).alias("role"), message_text(parts).alias("content"),
+        F.array_compact(F.transform(parts, attachment)).alias("attachments"),
+    ).alias("message"))
     together = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list("message")).alias("messages"))
     segment = lambda text, trained: F.struct(text.alias("text"), trained.alias("trained"))
     return together.select(
