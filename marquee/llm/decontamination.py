@@ -204,5 +204,5 @@ def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) ->
     """
     key = F.xxhash64("doc_id", "text")
     found = find_items(docs.select(key.alias("doc_id"), "text"), items, window)
-    dirty = found.where(F.size("hit_spans") > 0).select(F.col("doc_id").alias("_row")).distinct()
-    return docs.withColumn("_row", key).join(dirty, "_row", "left_anti").select(*docs.columns)
+    dirty = found.where(F.size("hit_spans") > 0).select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.select(F.struct("*").alias("doc"), key.alias("row_key")).join(dirty, "row_key", "left_anti").select("doc.*")

@@ -152,21 +152,29 @@ def score_texts(model: LineModel, texts: list[bytes]) -> np.ndarray:
     return np.clip(np.bincount(chains.doc, good * weights) / np.bincount(chains.doc, weights), 0, 1)
 
 
-def score_documents(docs: DataFrame, model: LineModel, chunk: int = 256) -> DataFrame:
-    """All columns of ``docs`` and ``quality_score`` (0 to 1, higher is better).
+def score_documents(docs: DataFrame, model: LineModel, chunk: int = 256, column: str = "quality_score") -> DataFrame:
+    """All columns of ``docs`` and the score (0 to 1, higher is better) as one more ``column``.
 
     Missing and empty texts are scored as one empty line; repeated rows get equal scores.
     """
     fields = docs.schema.jsonValue()["fields"]
     names = [field["name"] for field in fields]
-    if "quality_score" in names:
-        raise ValueError("the documents already have a column quality_score")
+    if column.lower() in map(str.lower, names):
+        raise ValueError(f"the documents already have a column {column}")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), chunk):
                 rows = batch.slice(start, chunk)
                 scores = score_texts(model, [(text.as_py() or "").encode() for text in rows.column(names.index("text"))])
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(scores, pa.float64())], names=[*names, "quality_score"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(scores, pa.float64())], names=[*names, column])
 
-    return docs.mapInArrow(score, docs.withColumn("quality_score", F.lit(0.0)).schema)
+    return docs.mapInArrow(score, docs.withColumn(column, F.lit(0.0)).schema)
+
+
+def without_low_quality(docs: DataFrame, model: LineModel, least: float = 0.5) -> DataFrame:
+    """The documents that score at least ``least``, with all their columns."""
+    column = "quality_score"
+    while column in map(str.lower, docs.columns):
+        column += "_"
+    return score_documents(docs, model, column=column).where(F.col(column) >= least).select(*docs.columns)

@@ -231,5 +231,6 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80, length: int = 2)
     Of rows that share an id one stays; rows without an id stay unless their text repeats too.
     """
     gone = near_duplicates(docs, percent, length).where(~F.col("kept")).select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti").withColumn("_text", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
-    return kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    repeats = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_key")
+    kept = docs.select(F.struct("*").alias("doc"), "doc_id", repeats).join(gone, "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id", "text_key"]).select("doc.*")

@@ -42,34 +42,35 @@ def _uniform(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 40)) / float(1 << 40)
 
 
+def _planned(docs: DataFrame, seed: int) -> DataFrame:
+    """Each row of ``docs`` as ``doc`` and its plan as ``mix``, so that no names of theirs can clash."""
+    sized = docs.select(F.struct("*").alias("doc"), "source", "doc_id", F.size(spaced_words(F.col("text"))).cast("long").alias("size"))
+    targets = source_targets(sized.select("source", "size")).withColumnRenamed("source", "target_source")
+    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    # A source's documents are ordered in groups of bounded size, however many it has.
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.ceil(F.col("source_docs") / GROUP))
+    placed = joined.withColumn("group", group).withColumn("rate", rate)
+    place = F.row_number().over(Window.partitionBy("source", "group").orderBy(F.desc("size"), F.xxhash64(F.lit(seed), "doc_id"), "doc_id"))
+    part = F.col("rate") - F.floor("rate")
+    start = _uniform(F.lit(seed), F.coalesce("source", F.lit("")), F.col("source").isNull(), "group")
+    once_more = F.floor(F.col("place") * part + start) - F.floor((F.col("place") - 1) * part + start)
+    copies = (F.floor("rate") + once_more).cast("int")
+    return placed.withColumn("place", place).select("doc", F.struct("size", "source_size", "target", copies.alias("copies")).alias("mix"))
+
+
 def plan_mix(docs: DataFrame, seed: int = 1) -> DataFrame:
     """All columns of ``docs`` and, under ``mix``: size, source_size, target and copies.
 
     Missing and empty texts have size 0 and count as documents of their source; rows without a source
     form one of their own; repeated rows are drawn one by one.
     """
-    if "mix" in docs.columns:
+    if "mix" in map(str.lower, docs.columns):
         raise ValueError("the documents already have a column mix")
-    sized = docs.withColumn("mix", F.size(spaced_words(F.col("text"))).cast("long"))
-    targets = source_targets(sized.select("source", F.col("mix").alias("size"))).withColumnRenamed("source", "_source")
-    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    # A source's documents are ordered in groups of bounded size, however many it has.
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.ceil(F.col("source_docs") / GROUP))
-    placed = joined.withColumn("_group", group).withColumn("_rate", rate)
-    place = F.row_number().over(Window.partitionBy("source", "_group").orderBy(F.desc("mix"), F.xxhash64(F.lit(seed), "doc_id"), "doc_id"))
-    part = F.col("_rate") - F.floor("_rate")
-    start = _uniform(F.lit(seed), F.coalesce("source", F.lit("")), F.col("source").isNull(), "_group")
-    drawn = placed.withColumn("_place", place).withColumn(
-        "_once_more", F.floor(F.col("_place") * part + start) - F.floor((F.col("_place") - 1) * part + start)
-    )
-    copies = (F.floor("_rate") + F.col("_once_more")).cast("int")
-    return drawn.withColumn(
-        "mix", F.struct(F.col("mix").alias("size"), "source_size", "target", copies.alias("copies"))
-    ).select(*docs.columns, "mix")
+    return _planned(docs, seed).select("doc.*", "mix")
 
 
 def mixed(docs: DataFrame, seed: int = 1) -> DataFrame:
     """The mix itself: every document as often as planned, with its own columns."""
-    planned = plan_mix(docs, seed).where("mix.copies > 0")
-    return planned.withColumn("mix", F.explode(F.sequence(F.lit(1), "mix.copies"))).drop("mix")
+    planned = _planned(docs, seed).where("mix.copies > 0")
+    return planned.select("doc", F.explode(F.sequence(F.lit(1), "mix.copies"))).select("doc.*")
