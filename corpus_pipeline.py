@@ -8,7 +8,6 @@ Stages before the last return the columns of documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.llm import decontamination, line_quality, near_dedup, source_mix, token_store
 from marquee.llm.jobs import outside_hold_out, tokenizer_file
@@ -18,7 +17,7 @@ from marquee.llm.tables import read_table, stored
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose lines are more likely good than bad; labels of two thirds of the ids are learned from."""
     model = line_quality.train(docs, read_table(spark, folder, "labels").where(outside_hold_out()))
-    return line_quality.score_documents(docs, model).where(F.col("quality_score") >= 0.5).select(*docs.columns)
+    return line_quality.without_low_quality(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
