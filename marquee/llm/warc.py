@@ -13,7 +13,7 @@ import hashlib
 import io
 import json
 from collections.abc import Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -47,31 +47,43 @@ def record(record_id: str, url: str | None, payload: bytes | None, length: int,
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def _headers(stream: BinaryIO) -> dict[str, str]:
-    found = {}
-    while (line := stream.readline().rstrip(b"\r\n")):
-        name, _, value = line.decode("utf-8", "replace").partition(":")
-        found[name.strip().lower()] = value.strip()
+class Record(NamedTuple):
+    """A record as it stands in the archive: its head (version and fields, with the line ends) and its block."""
+
+    head: bytes
+    block: bytes
+
+    def fields(self) -> dict[str, str]:
+        """Fields by name in lower case; of repeated ones the first."""
+        return _fields(self.head.partition(b"\n")[2])
+
+
+def _fields(lines: bytes) -> dict[str, str]:
+    found: dict[str, str] = {}
+    for line in lines.splitlines():
+        name, colon, value = line.decode("utf-8", "replace").partition(":")
+        if colon:
+            found.setdefault(name.strip().lower(), value.strip())
     return found
 
 
-def records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The records of an inflated archive: headers and block. A cut-off archive is an error."""
+def records(stream: BinaryIO) -> Iterator[Record]:
+    """The records of an inflated archive. A cut-off archive is an error."""
     while (line := stream.readline()):
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"no WARC record begins with {line[:40]!r}")
-        headers = _headers(stream)
-        length = int(headers["content-length"])
+        head = [line]
+        while line.strip():
+            line = stream.readline()
+            head.append(line)
+        record = Record(b"".join(head), b"")
+        length = int(record.fields()["content-length"])
         block = stream.read(length)
         if len(block) < length:
             raise EOFError("the archive ends within a record")
-        yield headers, block
-
-
-def raw_record(headers: dict[str, str], block: bytes) -> bytes:
-    return b"WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in headers.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+        yield record._replace(block=block)
 
 
 def with_revisits(pages: DataFrame, least: int) -> DataFrame:
@@ -122,7 +134,8 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite archives with a gzip member for each record and an index beside each.
 
     ``archives`` has ``path``; returns ``path``, ``index_path`` and ``n_records`` of the new files. The
-    input may be one stream, members, or several streams one after another.
+    input may be one stream, members, or several streams one after another. Records stay as they are, byte for
+    byte.
     """
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,10 +144,10 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                 path, out = files.create(folder, "records.warc.gz")
                 index, offset = [], 0
                 with files.open_stream(source) as raw, gzip.GzipFile(fileobj=raw) as inflated, out:
-                    for headers, block in records(io.BufferedReader(inflated, 1 << 20)):
-                        member = gzip.compress(raw_record(headers, block), 6, mtime=0)
+                    for found in records(io.BufferedReader(inflated, 1 << 20)):
+                        member = gzip.compress(found.head + found.block + b"\r\n\r\n", 6, mtime=0)
                         out.write(member)
-                        index.append(json.dumps({"id": headers.get("warc-record-id"), "offset": offset, "length": len(member)}))
+                        index.append(json.dumps({"id": found.fields().get("warc-record-id"), "offset": offset, "length": len(member)}))
                         offset += len(member)
                 index_path, sidecar = files.create(folder, "records.index")
                 with sidecar:
@@ -145,19 +158,34 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     return stored(spread.mapInArrow(rewrite, "path string, index_path string, n_records long"), "archives")
 
 
+def _sha1(written: str) -> str | None:
+    """A SHA-1 given as sha1: and its base 32 or hexadecimal form, in hex; other digests are none."""
+    kind, _, value = written.partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
 def read_record(data: bytes) -> dict:
-    """A record from its gzip member, as a row of RECORDS; a revisit has its original's size and digest."""
-    [(headers, block)] = records(io.BytesIO(gzip.decompress(data)))
-    http, _, payload = block.partition(b"\r\n\r\n")
-    revisit = headers["warc-type"] == "revisit"
-    named = lambda name: headers[name].removeprefix("<urn:page:").removesuffix(">") if name in headers else None
+    """A record from its gzip member, as a row of RECORDS.
+
+    A revisit has its original's size and digest, as far as it states them. Of a record that holds an HTTP
+    message, the payload is the message's body, else the whole block.
+    """
+    [found] = records(io.BytesIO(gzip.decompress(data)))
+    fields = found.fields()
+    http, _, payload = found.block.partition(b"\r\n\r\n")
+    if not fields.get("content-type", "").startswith("application/http"):
+        http, payload = b"", found.block
+    revisit = fields["warc-type"] == "revisit"
+    named = lambda name: fields[name].strip("<>").removeprefix("urn:page:") if name in fields else None
     if revisit:
-        size = int(_headers(io.BytesIO(http))["content-length"])
-        digest = base64.b32decode(headers["warc-payload-digest"].removeprefix("sha1:")).hex()
+        length = _fields(http).get("content-length", "")
+        size, digest = int(length) if length.isdecimal() else None, _sha1(fields.get("warc-payload-digest", ""))
     else:
         size, digest = len(payload), hashlib.sha1(payload).hexdigest()
     return {
-        "record_id": named("warc-record-id") or None, "url": headers.get("warc-target-uri"), "record_type": headers["warc-type"],
+        "record_id": named("warc-record-id") or None, "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"],
         "refers_to": named("warc-refers-to"), "payload_bytes": size, "payload_digest": digest, "payload": None if revisit else payload,
     }
 
