@@ -27,8 +27,13 @@ from marquee.llm.wavelet import WaveletFile, pack
 MANIFEST = "part long, shard long, path string, n_docs long, n_tokens long"
 #: Marks that can join a letter before them into one character.
 MARKS = re.compile("[̀-ͯ]")
-#: Places where a letter or digit ends and a sign begins; an apostrophe can belong to the letters after it.
-ENDS = re.compile(rb"([a-z0-9])([^a-z0-9\x80-\xff\s'])")
+#: Signs that are parted from letters before them; an apostrophe can belong to the letters after it.
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Words of small Latin letters: normalising changes nothing in them and they aren't parted.
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
+#: How byte-level vocabularies write each byte: visible Latin-1 characters as they are, others from U+0100 on.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {byte: 0x100 + i for i, byte in enumerate(sorted(set(range(256)) - VISIBLE))}
 
 
 class Encoder:
@@ -36,7 +41,9 @@ class Encoder:
 
     Such a tokenizer gives a word the same ids wherever it stands, so the ids of words seen before
     come from a bounded cache. Words aren't parted at white space other than spaces and line ends,
-    and case is folded before the cache only where no combining mark could change the outcome.
+    and case is folded before the cache only where no combining mark could change the outcome. New words of
+    plain letters go straight to the tokenizer's model if that gives what the whole tokenizer does. Any other
+    kind of tokenizer raises a ValueError.
     """
 
     def __init__(self, tokenizer_json: str, remember: int = 1_000_000, longest: int = 64):
@@ -44,15 +51,52 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.remember, self.longest = remember, longest
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.seen: dict[bytes, bytes] = {}
+        whole = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        if whole("Some words,  É1\n more") != [i for word in ("some", "words", ",", "é", "1", "more") for i in whole(word)]:
+            raise ValueError("the tokenizer must drop white space, ignore case and part words from signs")
+        tried = ["the", "tokenizers", "x", "straße", "éàüöøÿß", "qzjxkvwpfy", "internationalisation"]
+        self.direct = [self._plain(word) for word in tried] == [whole(word) for word in tried]
+
+    def _plain(self, word: str) -> list[int]:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return [token.id for token in self.model.tokenize(word)]
+
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        """Put the ids of new words into the cache; returns all words that were added.
+
+        A plain word with signs after it is put together from the word and the signs.
+        """
+        seen, kind = self.seen, self.kind.char
+        added, others, joint = [], set(), []
+        for word in words:
+            text = word.decode()
+            stem = text.rstrip(SIGNS)
+            if not self.direct or not PLAIN.fullmatch(stem):
+                others.add(text)
+                continue
+            plain = stem.encode()
+            if plain not in seen:
+                seen[plain] = array(kind, self._plain(stem)).tobytes()
+                added.append(plain)
+            if len(stem) < len(text):
+                joint.append((word, plain, text[len(stem):]))
+                others.add(text[len(stem):])
+        fresh = [text for text in others if text.encode() not in seen]
+        encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
+        seen.update((text.encode(), array(kind, e.ids).tobytes()) for text, e in zip(fresh, encoded))
+        seen.update((word, seen[plain] + seen[signs.encode()]) for word, plain, signs in joint)
+        return [*added, *(text.encode() for text in fresh), *(word for word, _, _ in joint)]
 
     def _words(self, text: str) -> list[bytes]:
         data = text.encode()
         if b"<|" not in data and not MARKS.search(text):
-            data = ENDS.sub(rb"\1 \2", data.translate(FOLDED))
+            data = data.translate(FOLDED)
         return data.replace(b"\n", b" ").split(b" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -60,13 +104,11 @@ class Encoder:
         if len(self.seen) > self.remember:
             self.seen = {}
         seen, split = self.seen, [self._words(text) for text in texts]
-        new = list(set().union(*split) - seen.keys())
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        seen.update((word, array(self.kind.char, e.ids).tobytes()) for word, e in zip(new, encoded))
+        added = self._learn(list(set().union(*split) - seen.keys()))
         out = [b"".join(map(seen.__getitem__, words)) for words in split]
-        for word in new:
+        for word in added:
             if len(word) > self.longest:
-                del seen[word]
+                seen.pop(word, None)
         return out
 
 
@@ -80,7 +122,7 @@ def shared_encoder(tokenizer_json: str) -> Encoder:
 FOLDED = bytes(new if 0x41 <= old < 0x5B else old for old, new in enumerate(SPACED_WORDS))
 
 
-def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str, shard_tokens: int = 1 << 22, chunk: int = 256) -> DataFrame:
+def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str, shard_tokens: int = 1 << 22, chunk: int = 1024) -> DataFrame:
     """Write the ids of all texts under ``folder``, in ascending order of doc_id, and return the
     manifest: ``part``, ``shard``, ``path``, ``n_docs``, ``n_tokens``, ``start`` (ids before it).
 
