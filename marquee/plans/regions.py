@@ -110,7 +110,7 @@ def localized_display_title(cat: Catalog, preferred_type: str = "display") -> Da
     Among the title's akas in that region (region and title present), prefer those whose types
     mention ``preferred_type``, then the lowest ordering by numeric value, then the title text in
     binary order. The choice is a ``min`` over a struct, an ordinary aggregate that combines
-    map-side, so no per-group sort is needed.
+    map-side, so one row per title and region leaves each map task.
     """
     akas = cat.akas.where(F.col("region").isNotNull() & F.col("title").isNotNull())
     preference = F.struct(
