@@ -11,13 +11,15 @@ with one pivot first. Whoever is then connected needs no further comparison, and
 different components are compared one by one, so large groups of copies never form all their pairs.
 Members that stay apart are told apart by bitmaps: each shingle flips one bit of its document's
 bitmap, so two sets differ in at least as many shingles as their bitmaps in bits. That bound loses
-no link, and it spares most texts a comparison.
+no link, and it spares most texts a comparison. A large bucket is divided into cells by set size and at
+random, so that many tasks share its comparisons.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +38,8 @@ WIDTH = 256
 MOST_DIFFERENT_BITS = 54
 #: Bits of the bitmap that tells sets apart.
 FLIPS = 1024
+#: Members of a bucket for each random part that it is divided into.
+CELL = 1000
 SIGNATURES = "doc_id long, n_shingles long, set_key binary, bands array<long>, bits array<long>, flips array<long>"
 
 
@@ -153,6 +157,21 @@ def linked(pairs: DataFrame, texts: DataFrame, percent: int, length: int) -> Dat
     return with_a.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def size_class(size: Column, percent: int) -> Column:
+    """Sets of which one has at least ``percent`` of the other's size are in the same class or in neighbouring ones."""
+    # The steps are a little wider than that ratio, so rounding can't put two such sets further apart.
+    return F.floor(F.log(size) / (math.log(100 / percent) + 0.01))
+
+
+def with_cells(left: DataFrame, right: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Adds ``cell`` to members of buckets (id, n, parts): a row on the right is in one cell, a row on the left in
+    every cell that can hold a set of similar size. Buckets of one part are one cell."""
+    kind, divided = size_class(F.col("n"), percent), F.col("parts") > 1
+    cells = F.when(divided, F.sequence((kind - 1) * F.col("parts"), (kind + 2) * F.col("parts") - 1)).otherwise(F.array(F.lit(0).cast("long")))
+    cell = F.when(divided, kind * F.col("parts") + F.pmod(F.xxhash64("id"), F.col("parts"))).otherwise(F.lit(0).cast("long"))
+    return left.withColumn("cell", F.explode(cells)), right.withColumn("cell", cell)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 2) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest doc_id reachable through links) and
     ``kept`` (whether it is the document's own) for every row.
@@ -170,7 +189,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 2) -> Data
     heads = real.join(classes.select("set_key", F.col("first_id").alias("doc_id")), ["set_key", "doc_id"], "left_semi")
     spread = heads.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits")
     pivots = spread.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    buckets = stored(spread.join(pivots.drop("size"), "bucket").distinct(), "buckets")
+    pivots = pivots.select("bucket", "pivot", F.ceil(F.col("size") / CELL).alias("parts"))
+    buckets = stored(spread.join(pivots, "bucket").distinct(), "buckets")
     wanted = buckets.select(F.col("id").alias("doc_id")).distinct()
     texts = stored(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).join(wanted, "doc_id", "left_semi"),
@@ -182,8 +202,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 2) -> Data
     def likely(left: DataFrame, right: DataFrame) -> DataFrame:
         """Pairs from the same bucket whose set sizes, signature bits and bitmaps, if there, allow a link."""
         columns = [c for c in ("id", "n", "bits", "group", "flips") if c in left.columns]
-        a = left.select("bucket", *[F.col(c).alias(f"{c}_a") for c in columns])
-        b = right.select("bucket", *[F.col(c).alias(f"{c}_b") for c in columns])
+        left, right = with_cells(left, right, percent)
+        a = left.select("bucket", "cell", *[F.col(c).alias(f"{c}_a") for c in columns])
+        b = right.select("bucket", "cell", *[F.col(c).alias(f"{c}_b") for c in columns])
 
         def different(column: str, width: int) -> Column:
             return sum((F.bit_count(F.col(f"{column}_a")[i].bitwiseXOR(F.col(f"{column}_b")[i])) for i in range(width // 64)), F.lit(0))
@@ -195,7 +216,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 2) -> Data
         )
         if "flips" in columns:
             fits &= (100 + percent) * different("flips", FLIPS) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
-        pairs = a.join(b, "bucket").where(fits)
+        pairs = a.join(b, ["bucket", "cell"]).where(fits)
         return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
     own = buckets.withColumn("group", F.col("id"))
@@ -211,7 +232,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 2) -> Data
         # Members of the bucket's largest component need no look at each other. The others are compared
         # with one of its members first, then, as far as they are still apart, with everyone.
         apart = mixed.where(F.col("group") != F.col("main.group"))
-        pairs = likely(apart, mixed.where(F.col("id") == F.col("main.centre")) if against_one else mixed)
+        pairs = likely(mixed.where(F.col("id") == F.col("main.centre")), apart) if against_one else likely(apart, mixed)
         new = stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = tried.unionByName(new)
         links = links.unionByName(stored(linked(new, texts, percent, length), "links"))
