@@ -161,8 +161,10 @@ def pattern_labels(tokens: Tokens, spans: list[tuple[int, int, int]]) -> list[in
     for start, end in tokens.places:
         while first < len(spans) and spans[first][2] <= start:
             first += 1
-        inside = (kind for a, kind, b in spans[first:first + 8] if a < end and b > start)
-        labels.append(next(inside, NONE))
+        at = first
+        while at < len(spans) and spans[at][0] < end and spans[at][2] <= start:
+            at += 1
+        labels.append(spans[at][1] if at < len(spans) and spans[at][0] < end else NONE)
     return labels
 
 
@@ -184,8 +186,12 @@ class Field:
     shapes: dict[str, np.ndarray]
     pairs: np.ndarray
 
-    def marginals(self, shapes: list[str], links: np.ndarray, rounds: int = 20) -> np.ndarray:
-        """Each variable's chances of the labels, by passing messages along the links in both directions."""
+    def marginals(self, shapes: list[str], links: np.ndarray, documents: np.ndarray, rounds: int = 20) -> np.ndarray:
+        """Each variable's chances of the labels, by passing messages along the links in both directions.
+
+        ``documents`` has the number of the document that each variable lies in. A document's messages stop
+        once they have settled, so its chances don't depend on the other documents.
+        """
         unseen = np.log(np.array([0.01] * NONE + [1 - 0.01 * NONE]))
         own = np.array([self.shapes.get(form, unseen) for form in shapes])
         if len(links):
@@ -193,15 +199,19 @@ class Field:
             pairs = np.exp(np.concatenate([self.pairs[links[:, 2]], self.pairs[links[:, 2]].transpose(0, 2, 1)]))
             back = np.roll(np.arange(len(source)), len(links))
             messages = np.zeros((len(source), LABELS))
+            document = documents[source]
+            active = np.ones(documents.max() + 1, bool)
             for _ in range(rounds):
                 belief = own + self._gathered(target, messages, len(own))
                 sent = belief[source] - messages[back]
                 sent = np.exp(sent - sent.max(1, keepdims=True))
                 new = np.log(np.einsum("nl,nlk->nk", sent, pairs))
                 new = 0.5 * messages + 0.5 * (new - new.max(1, keepdims=True))
-                settled = np.abs(new - messages).max() < 1e-3
-                messages = new
-                if settled:
+                moved = np.zeros_like(active)
+                moved[document[np.abs(new - messages).max(1) >= 1e-3]] = True
+                messages = np.where(active[document, None], new, messages)
+                active &= moved
+                if not active.any():
                     break
             own = own + self._gathered(target, messages, len(own))
         chance = np.exp(own - own.max(1, keepdims=True))
@@ -268,7 +278,7 @@ def find_personal_data(docs: DataFrame, field: Field, confidence: float = 0.9, c
                     places += [(i, *place, label) for place, label in zip(tokens.places, labels)]
                     shapes += tokens.shapes
                 if shapes:
-                    chances = field.marginals(shapes, np.array(links, np.int64).reshape(-1, 3))
+                    chances = field.marginals(shapes, np.array(links, np.int64).reshape(-1, 3), np.array([place[0] for place in places]))
                     for n in np.flatnonzero(chances[:, :NONE].max(1) >= confidence):
                         i, start, end, label = places[n]
                         if label == NONE and shapes[n] not in FRAGMENTS:
