@@ -197,26 +197,33 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 2) -> Data
         "candidates",
     )
 
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     flips = heads.select(F.col("doc_id").alias("id"), "flips").dropDuplicates(["id"])
 
     def likely(left: DataFrame, right: DataFrame) -> DataFrame:
         """Pairs from the same bucket whose set sizes, signature bits and bitmaps, if there, allow a link."""
-        columns = [c for c in ("id", "n", "bits", "group", "flips") if c in left.columns]
+        every_pair = "in_main" in right.columns and "in_main" in left.columns
+        widths = {"bits": WIDTH // 64, "flips": FLIPS // 64} if "flips" in left.columns and "flips" in right.columns else {"bits": WIDTH // 64}
+
+        def side(rows: DataFrame, name: str) -> DataFrame:
+            # Plain numbers are compared several times faster than elements of arrays.
+            numbers = [F.coalesce(F.col(c)[i], F.lit(0)).alias(f"{c}{i}_{name}") for c, width in widths.items() for i in range(width)]
+            columns = ["id", "n", "group", *(["in_main"] if every_pair else [])]
+            found = rows.select("bucket", "cell", *[F.col(c).alias(f"{c}_{name}") for c in columns], *numbers)
+            # Few bytes can mean many pairs, so the cells stay spread over all tasks.
+            return found.repartition(tasks, "bucket", "cell").hint("merge") if every_pair else found
+
+        def different(column: str) -> Column:
+            return sum((F.bit_count(F.col(f"{column}{i}_a").bitwiseXOR(F.col(f"{column}{i}_b"))) for i in range(widths[column])), F.lit(0))
+
         left, right = with_cells(left, right, percent)
-        a = left.select("bucket", "cell", *[F.col(c).alias(f"{c}_a") for c in columns])
-        b = right.select("bucket", "cell", *[F.col(c).alias(f"{c}_b") for c in columns])
-
-        def different(column: str, width: int) -> Column:
-            return sum((F.bit_count(F.col(f"{column}_a")[i].bitwiseXOR(F.col(f"{column}_b")[i])) for i in range(width // 64)), F.lit(0))
-
-        fits = (
-            (F.col("group_a") != F.col("group_b"))
-            & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            & (different("bits", WIDTH) <= MOST_DIFFERENT_BITS)
-        )
-        if "flips" in columns:
-            fits &= (100 + percent) * different("flips", FLIPS) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
-        pairs = a.join(b, ["bucket", "cell"]).where(fits)
+        fits = (F.col("group_a") != F.col("group_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        if every_pair:
+            fits &= F.col("in_main_b") | (F.col("id_a") < F.col("id_b"))
+        fits &= different("bits") <= MOST_DIFFERENT_BITS
+        if "flips" in widths:
+            fits &= (100 + percent) * different("flips") <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+        pairs = side(left, "a").join(side(right, "b"), ["bucket", "cell"]).where(fits)
         return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
     own = buckets.withColumn("group", F.col("id"))
@@ -228,11 +235,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 2) -> Data
         groups = grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("size"), F.max("id").alias("centre"))
         largest = groups.groupBy("bucket").agg(F.max(F.struct("size", "group", "centre")).alias("main"), F.count(F.lit(1)).alias("groups"))
         mixed = grouped.join(largest.where("groups > 1").drop("groups"), "bucket")
-        mixed = stored(mixed.join(flips, "id"), "buckets")
+        mixed = stored(mixed.join(flips, "id").withColumn("in_main", F.col("group") == F.col("main.group")), "buckets")
         # Members of the bucket's largest component need no look at each other. The others are compared
         # with one of its members first, then, as far as they are still apart, with everyone.
-        apart = mixed.where(F.col("group") != F.col("main.group"))
-        pairs = likely(mixed.where(F.col("id") == F.col("main.centre")), apart) if against_one else likely(apart, mixed)
+        apart = mixed.where(~F.col("in_main"))
+        centres = mixed.where(F.col("id") == F.col("main.centre")).drop("in_main")
+        pairs = likely(centres, apart) if against_one else likely(apart, mixed)
         new = stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = tried.unionByName(new)
         links = links.unionByName(stored(linked(new, texts, percent, length), "links"))
