@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict, deque
+from itertools import combinations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -91,6 +93,25 @@ def test_shared_group_pairs_match_brute_force(spark, memberships, min_shared):
     assert got == want
 
 
+def test_members_of_small_groups_meet_in_one_join(spark):
+    pairs = shared_group_pairs(_pairs(spark), 2)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
+
+
+@pytest.mark.parametrize("wide", [1, 3, 5])
+@pytest.mark.parametrize("min_shared", [1, 2, 3])
+def test_pairs_in_wide_and_small_groups_count_together(spark, wide, min_shared):
+    rng = random.Random(wide)
+    casts = {g: rng.sample(range(12), rng.choice([2, 3, 4, 8])) for g in range(25)}
+    df = spark.createDataFrame([(g, m) for g, cast in casts.items() for m in cast], "g long, m long")
+    want = defaultdict(list)
+    for g, cast in casts.items():
+        for pair in combinations(sorted(cast), 2):
+            want[pair].append(g)
+    got = {(r.a, r.b): (r.shared, r.groups) for r in shared_group_pairs(df, min_shared, wide, with_groups=True).collect()}
+    assert got == {pair: (len(groups), groups) for pair, groups in want.items() if len(groups) >= min_shared}
+
+
 @settings(max_examples=10, deadline=None)
 @given(
     memberships=st.lists(st.tuples(st.integers(0, 30), st.integers(0, 40)), min_size=1, max_size=80),
