@@ -41,14 +41,12 @@ def recurring_sets(pairs: DataFrame, min_size: int = 3, min_shared: int = 3) ->
     """
     run = _run_folder(pairs, "itemsets")
     pairs = _store(pairs.select("g", "m"), f"{run}/pairs")
-    alike = shared_group_pairs(pairs, min_shared)
+    alike = shared_group_pairs(pairs, min_shared, with_groups=True)
     busy = pairs.groupBy("m").agg(F.count(F.lit(1)).alias("n"))
     place = lambda side: busy.select(F.col("m").alias(side), F.struct("n", "m").alias(f"{side}_place"))
-    ordered = alike.join(place("a"), "a").join(place("b"), "b").select(
-        F.least("a_place", "b_place")["m"].alias("m"), F.greatest("a_place", "b_place")["m"].alias("other")
+    others = alike.join(place("a"), "a").join(place("b"), "b").select(
+        F.least("a_place", "b_place")["m"].alias("m"), F.greatest("a_place", "b_place")["m"].alias("other"), "groups"
     )
-    held = pairs.join(ordered, "m").join(pairs.withColumnRenamed("m", "other"), ["g", "other"], "left_semi")
-    others = held.groupBy("m", "other").agg(F.sort_array(F.collect_list("g")).alias("groups"))
     tables = others.groupBy("m").agg(F.sort_array(F.collect_list(F.struct("other", "groups"))).alias("others")).where(F.size("others") >= min_size - 1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -88,6 +88,11 @@ def test_recurring_casts(spark, folder):
         assert {people: shared for people, (_, shared) in got.items()} == expected
 
 
+def test_recurring_sets_do_not_walk_all_groups_of_a_member(spark):
+    pairs = spark.createDataFrame([(g, m) for g in range(5) for m in range(4)], "g long, m long")
+    assert "LeftSemi" not in recurring_sets(pairs)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_recurring_sets_of_any_size(spark):
     rng = random.Random(2)
     casts = {i: {0, *rng.sample(range(1, 9), rng.randint(1, 6))} for i in range(40)}
