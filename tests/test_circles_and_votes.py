@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from marquee.operators.communities import modularity_communities
 from marquee.operators.influence import weighted_pagerank
 from marquee.operators.itemsets import recurring_sets
 from marquee.plans import reach
+from marquee.session import checkpoint_root
 from marquee.streaming import feed
 
 
@@ -143,6 +145,20 @@ def test_communities_are_no_worse_than_components(spark, tiny_dir):
     assert _modularity(casts, found) >= _modularity(casts, whole)
 
 
+def test_links_between_communities_get_fewer(spark):
+    # Two casts that always work together, with one title in common, and one title too large to pair everybody.
+    casts = {g: {g % 2 * 4 + i for i in range(4) if i != g % 3} for g in range(24)} | {50: {0, 4}, 51: set(range(20, 30)) | {4}}
+    pairs = spark.createDataFrame([(g, m) for g, cast in casts.items() for m in cast], "g long, m long")
+    folders = lambda: {os.path.dirname(str(path)) for path in Path(checkpoint_root(spark)).glob("marquee/iterations/communities-*/links*")}
+    before = folders()
+    labels = {r.m: r.label for r in modularity_communities(pairs, nearest=5).collect()}
+    (run,) = folders() - before
+    assert [labels[m] for m in (*range(8), *range(20, 30))] == [0] * 4 + [4] * 4 + [20] * 10
+    (last,) = Path(run).glob("links-*")
+    # What is left is the one title that both casts share.
+    assert [{labels[r.a.c], labels[r.b.c]} for r in spark.read.parquet(str(last)).collect()] == [{0, 4}]
+
+
 def _days(folder):
     days = defaultdict(dict)
     for row in _rows(folder, "rating_feed", "tconst", "numVotes", "computed_at"):
