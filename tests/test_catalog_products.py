@@ -6,12 +6,13 @@ import os
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from marquee import jobs
 from marquee.catalog import Catalog
-from marquee.plans import quarantine
+from marquee.plans import quarantine, similar
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -126,3 +127,17 @@ def test_previews(spark, folder):
         assert [r.row_number for r in part] == list(range(1, min(part[0].total_rows, 10 if stage == "answer" else 5) + 1))
         if stage == "raw":
             assert part[0].total_rows == pq.read_metadata(f"{folder}/{section}.parquet").num_rows
+
+
+def test_similar_titles_never_shuffle_pairs(spark, folder):
+    plan = jobs.similar_titles(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(\w+#\d+, \w+#\d+", plan)
+
+
+def test_partners_add_up_across_batches():
+    def batch(numbers, weights, others):
+        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(weights), pa.array(others, pa.list_(pa.int32()))], ["number", "weight", "others"])
+
+    batches = [batch([0, 1], [0.5, 0.5], [[0, 2], [3, 1, 2]]), batch([1], [0.25], [[1, 2]]), batch([1, 4], [0.125, 1.0], [[1, 3], [4]])]
+    rows = [tuple(r.values()) for found in similar._best_partners(1)(iter(batches)) for r in found.to_pylist()]
+    assert rows == [(0, 1, 2, 0.5), (1, 1, 2, 0.75)]
