@@ -9,10 +9,11 @@ from collections import defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.catalog import Catalog
-from marquee.plans import quarantine, similar
+from marquee.plans import quarantine, report, similar
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -141,3 +142,17 @@ def test_partners_add_up_across_batches():
     batches = [batch([0, 1], [0.5, 0.5], [[0, 2], [3, 1, 2]]), batch([1], [0.25], [[1, 2]]), batch([1, 4], [0.125, 1.0], [[1, 3], [4]])]
     rows = [tuple(r.values()) for found in similar._best_partners(1)(iter(batches)) for r in found.to_pylist()]
     assert rows == [(0, 1, 2, 0.5), (1, 1, 2, 0.75)]
+
+
+def test_previews_compute_an_answer_once(spark, data_root, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def noted(_):
+        seen.add(1)
+        return True
+
+    monkeypatch.setattr(report, "QUESTIONS", {"numbers": lambda cat: spark.range(0, 20, 1, 1).where(noted("id"))})
+    rows = report.report_previews(Catalog.from_parquet(spark, f"{data_root}/sf0.001")).where("stage = 'answer'").collect()
+    assert [(r.row_number, r.total_rows) for r in rows] == [(i, 20) for i in range(1, 11)]
+    assert seen.value == 20
