@@ -204,3 +204,12 @@ def test_a_running_series_never_counts_as_ended(spark):
 def test_words_of_any_script(spark):
     table = spark.createDataFrame([("ＡＢ-c'd  Straße_2 ไทย हिन्दी",)], "t string")
     assert table.select(search.words(F.col("t"))).first()[0] == re.split(" ", "ab c d strasse 2 ไทย हिन्दी")
+
+
+def test_alike_texts_are_compared_before_they_move(spark):
+    names = spark.createDataFrame([(1, "harbor lights"), (1, "harbour lights"), (1, "hidden storm")], "year int, name string")
+    alike = alike_texts(names, ["year"], "name")
+    assert {(r.a, r.b, r.distance) for r in alike.collect()} == {("harbor lights", "harbour lights", 1), ("harbour lights", "harbor lights", 1)}
+    # The plan lists the last step first.
+    plan = alike._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("levenshtein")
