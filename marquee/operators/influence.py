@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ def weighted_pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float
     does, and end when no rank changes by more than ``tolerance`` of itself; what is left to change is about as
     much. They start from the number of groups, which ranks come close to. Members without links share the rank
     that nobody hands them, which is known beforehand.
+
+    Memberships are kept for the run in two orders, by member and by group, so rounds only move ranks.
     """
     run = _run_folder(pairs, "influence")
     sizes = pairs.groupBy("g").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -37,9 +40,14 @@ def weighted_pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float
     alone = state.where("groups is null").select("m", F.lit(base).alias("rank"))
     state = state.where("groups is not null").select("*", (base + damping * F.col("groups") / max(seen.get["ends"] or 0, 1)).alias("rank"), F.lit(0.0).alias("before"))
     step = 1.0
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_member = links.repartition(parts, "m").persist(StorageLevel.MEMORY_AND_DISK)
+    by_group = links.select("g", "m").repartition(parts, "g").persist(StorageLevel.MEMORY_AND_DISK)
     for turn in range(max_rounds if linked else 0):
-        sums = links.join(state.select("m", (F.col("rank") / F.col("groups")).alias("part")), "m").groupBy("g").agg(F.sum("part").alias("sum"))
-        given = links.join(sums, "g").groupBy("m").agg(F.sum(F.col("weight") * F.col("sum")).alias("given"))
+        part = (F.col("rank") / F.col("groups")).alias("part")
+        sums = by_member.join(state.select("m", part), "m").groupBy("g").agg(F.sum("part").alias("sum"), F.first("weight").alias("weight"))
+        handed = sums.select("g", (F.col("weight") * F.col("sum")).alias("handed"))
+        given = by_group.join(handed, "g").groupBy("m").agg(F.sum("handed").alias("given"))
         # A group's sum holds the member's own part, which isn't handed back to it.
         plain = base + damping * (F.col("given") - F.col("rank") / F.col("groups") * F.col("own"))
         rank = step * (plain - F.col("before")) + F.col("before")
@@ -53,4 +61,6 @@ def weighted_pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float
         if changed.get["most"] <= tolerance:
             break
         step = 1 / (1 - damping**2 / 2) if turn == 0 else 1 / (1 - damping**2 * step / 4)
+    by_member.unpersist()
+    by_group.unpersist()
     return state.select("m", "rank").unionByName(alone)

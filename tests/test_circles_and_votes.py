@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marquee import jobs
+from marquee.operators import influence
 from marquee.operators.communities import modularity_communities
 from marquee.operators.influence import weighted_pagerank
 from marquee.operators.itemsets import recurring_sets
@@ -221,3 +222,17 @@ def test_a_new_month_leaves_other_summaries_alone(spark, scratch_root):
     # A month whose titles have all changed type or gone is brought up to date too.
     assert reach.update_summaries(spark, path, table([("a", "movie", 1), ("c", None, 2)])) == [dt.date(2026, m, 1) for m in (1, 2, 3)]
     assert reaches() == {("movie", 1, 1): 1, (None, 2, 2): 1}
+
+
+def test_influence_rounds_reuse_kept_memberships(spark, monkeypatch):
+    plans, store = [], influence._store
+
+    def noted(df, path, *rest):
+        if "/round-" in path:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, path, *rest)
+
+    monkeypatch.setattr(influence, "_store", noted)
+    credits = spark.createDataFrame([("t1", "a"), ("t1", "b"), ("t2", "b"), ("t2", "c"), ("t2", "d"), ("t3", "e")], "g string, m string")
+    assert abs(sum(r["rank"] for r in influence.weighted_pagerank(credits).collect()) - 1) < 1e-3
+    assert plans and all(plan.count("InMemoryTableScan") == 2 for plan in plans)
