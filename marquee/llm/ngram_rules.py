@@ -2,14 +2,14 @@
 
 Every distinct word and word pair of the corpus has a weight: the logarithm of its share in trusted
 documents against its share in the whole corpus. A document is dropped if the mean weight of its
-n-grams falls below a threshold: it is made of what trusted text avoids. The weights are a table as
-large as the corpus's vocabulary, which documents meet in a join, so they stay as sharp on a large
-corpus as on a small one.
+n-grams falls below a threshold: it is made of what trusted text avoids. The weights of frequent
+n-grams are sent to the documents; the other n-grams are shuffled once, to be counted and weighed
+together. So weights stay as sharp on a large corpus as on a small one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import NO_SPACE, bound, spaced_words, total
@@ -39,27 +39,42 @@ def grams(rows: DataFrame, *columns: str) -> DataFrame:
     return hashed(rows).select(*columns, F.explode(F.concat("singles", "pairs")).alias("gram"))
 
 
-def gram_weights(docs: DataFrame, trusted: DataFrame, prior: int) -> DataFrame:
-    """The log-likelihood ratio of each distinct n-gram (gram, weight), in millionths.
+def weight(n: Column, good: Column, share: float, prior: int) -> Column:
+    """The log-likelihood ratio of an n-gram, in millionths: whole numbers add up to the same sum in any order."""
+    return F.round(F.log((good + prior) / (n * share + prior)) * 1_000_000).cast("long")
+
+
+def mean_weights(docs: DataFrame, trusted: DataFrame, prior: int, sampled: int = 16, most_frequent: int = 1 << 20) -> DataFrame:
+    """The mean weight of each text's n-grams (key, llr); texts without words have no row.
 
     ``trusted`` has the doc_id of trusted documents. ``prior`` n-grams in expected proportion are added
-    to each count, so rare n-grams weigh little. Whole numbers add up to the same sum in any order.
+    to each count, so rare n-grams weigh little. Every n-gram is counted in all documents. One text in
+    ``sampled`` only tells which n-grams are frequent, at most ``most_frequent``: their weights go to the
+    documents, while the other n-grams are shuffled to be counted and weighed in one place.
     """
     ids = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct().withColumn("good", F.lit(True))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marked = texts.join(ids, "doc_id", "left").select(F.col("good").isNotNull().alias("good"), spaced_words(F.col("text")).alias("words"))
-    n_grams = F.greatest(2 * F.size("words") - 1, F.lit(0)).cast("long")
-    sums = marked.agg(F.sum(n_grams).alias("n"), F.sum(F.when(F.col("good"), n_grams)).alias("good")).first()
+    texts = docs.select(text_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    in_sample = F.pmod("key", F.lit(sampled)) == 0
+    sizes = texts.select("doc_id", in_sample.alias("in_sample"), F.greatest(2 * F.size(spaced_words(F.col("text"))) - 1, F.lit(0)).cast("long").alias("n"))
+    sums = sizes.join(ids, "doc_id", "left").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("good"), F.col("n"))).alias("good"), F.sum(F.when(F.col("in_sample"), F.col("n"))).alias("sample")
+    ).first()
     share = (sums.good or 0) / (sums.n or 1)
-    counts = grams(marked, "good").groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.count_if("good").alias("good"))
-    ratio = (F.col("good") + prior) / (F.col("n") * share + prior)
-    return counts.select("gram", F.round(F.log(ratio) * 1_000_000).cast("long").alias("weight"))
-
-
-def mean_weights(docs: DataFrame, weights: DataFrame) -> DataFrame:
-    """The mean weight of each text's n-grams (key, llr); texts without words have no row."""
-    found = grams(docs.select(text_key().alias("key"), spaced_words(F.col("text")).alias("words")), "key").join(weights, "gram")
-    return found.groupBy("key").agg((F.sum("weight") / F.count(F.lit(1)) / 1_000_000).alias("llr"))
+    marked = texts.join(ids, "doc_id", "left").select("key", F.col("good").isNotNull().alias("good"), spaced_words(F.col("text")).alias("words"))
+    found = grams(marked, "key", "good")
+    # The hints are safe: no more than most_frequent n-grams can each have that part of the sample.
+    frequent = F.broadcast(
+        grams(texts.where(in_sample).select(spaced_words(F.col("text")).alias("words")))
+        .groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") * most_frequent >= (sums.sample or 0)).select("gram")
+    )
+    counts = found.join(frequent, "gram").groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.count_if("good").alias("good"))
+    weights = F.broadcast(counts.select("gram", weight(F.col("n"), F.col("good"), share, prior).alias("weight")))
+    same = Window.partitionBy("gram")
+    rare = found.join(frequent, "gram", "left_anti").select(
+        "key", weight(F.count(F.lit(1)).over(same), F.count_if("good").over(same), share, prior).alias("weight")
+    )
+    weighed = found.join(weights, "gram").select("key", "weight").unionByName(rare)
+    return weighed.groupBy("key").agg((F.sum("weight") / F.count(F.lit(1)) / 1_000_000).alias("llr"))
 
 
 def repeated_words(pairs: Column) -> Column:
@@ -105,6 +120,6 @@ def judge(
         bound(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("pairs")).alias("n_repeat_words"),
     )
-    scored = counted.join(mean_weights(docs, gram_weights(docs, trusted, prior)), "key", "left").drop("key").withColumn("llr", F.coalesce("llr", F.lit(0.0)))
+    scored = counted.join(mean_weights(docs, trusted, prior), "key", "left").drop("key").withColumn("llr", F.coalesce("llr", F.lit(0.0)))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     return scored.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))

@@ -318,6 +318,18 @@ def test_every_ngram_of_the_corpus_has_its_own_weight(spark):
         assert r.llr == pytest.approx(np.mean([weight[gram] for gram in grams[r.doc_id]] or [0]), abs=2e-6)
 
 
+def test_weights_do_not_depend_on_which_ngrams_are_frequent(spark):
+    docs = documents(spark, prose(10, 80) + ODD_TEXTS)
+    trusted = docs.select("doc_id").where("doc_id < 40")
+    # None is frequent, some are, all that the sampled texts hold are.
+    none, some, many = (
+        sorted(map(tuple, ngram_rules.mean_weights(docs, trusted, 10, sampled, most_frequent).collect()))
+        for sampled, most_frequent in ((1, 1), (1, 500), (2, 1 << 30))
+    )
+    assert len(none) == 80 + len(ODD_TEXTS) - 3
+    assert none == some == many
+
+
 def test_pipeline_runs_over_odd_rows(spark, data_root):
     import corpus_pipeline
 
